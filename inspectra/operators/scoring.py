@@ -93,3 +93,26 @@ def gap_table(eligible: DataFrame, flagged: DataFrame) -> DataFrame:
     return (eligible.join(marks, eligible["permit"] == marks["_fp"], "left")
             .select("permit", F.round("weighted", 1).alias("x"), F.round("latest", 0).alias("y"),
                     F.col("_fp").isNotNull().alias("flagged")))
+
+
+PROFILE_COLUMNS = ["permit", "establishment_name", "address", "zip", "lat", "lon", "n", "latest",
+                   "weighted", "mean", "worst", "first_date", "last_date"]
+
+
+def establishment_profiles(rollup: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Published profile per scored permit.
+
+    Identity comes from the dimension (``''`` when unknown); coordinates are
+    rounded to 5 decimals and scores to 1.
+    """
+    dim = establishments.select(F.col("permit").alias("_p"), F.col("establishment_name").alias("_name"),
+                                F.col("address").alias("_addr"), F.col("zip").alias("_zip"),
+                                F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    j = rollup.join(dim, rollup["permit"] == dim["_p"], "left")
+    return j.select(
+        "permit", F.coalesce("_name", F.lit("")).alias("establishment_name"),
+        F.coalesce("_addr", F.lit("")).alias("address"), F.coalesce("_zip", F.lit("")).alias("zip"),
+        F.round("_lat", 5).alias("lat"), F.round("_lon", 5).alias("lon"), "n",
+        F.round("latest", 1).alias("latest"), F.round("weighted", 1).alias("weighted"),
+        F.round("mean", 1).alias("mean"), F.round("worst", 1).alias("worst"),
+        "first_date", "last_date")
