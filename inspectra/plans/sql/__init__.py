@@ -21,6 +21,11 @@ def _load(name: str) -> str:
 FACTS_CTE = _load("facts_cte")
 
 
+def half_up(expr: str, places: int) -> str:
+    """Decimal half-up rounding of a double's shortest text form, as Spark's ``round`` does."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DOUBLE)"
+
+
 def with_facts(body: str) -> str:
     """A statement over the shared facts/visits/rollup definitions."""
     return FACTS_CTE + "\n" + body
@@ -67,10 +72,10 @@ HEADLINE_SQL = with_facts("""
 SELECT (SELECT count(*) FROM visits) AS visits, (SELECT count(*) FROM visits WHERE score > 0) AS scored,
        count(DISTINCT permit) AS permits, count(category) AS citations,
        min(inspection_date) AS first_date, max(inspection_date) AS last_date FROM facts""")
-YEARLY_TREND_SQL = with_facts("""
+YEARLY_TREND_SQL = with_facts(f"""
 SELECT CAST(year(inspection_date) AS INTEGER) AS year, count(*) AS n,
        quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.5) AS median,
-       quantile_cont(score, 0.75) AS q3, round(avg(score), 2) AS mean
+       quantile_cont(score, 0.75) AS q3, {half_up("avg(score)", 2)} AS mean
 FROM scored WHERE inspection_date >= DATE '2005-01-01' GROUP BY 1 HAVING count(*) > 200""")
 SCORE_DISTRIBUTION_SQL = with_facts("""
 SELECT b.band, CAST(b.lower AS DOUBLE) AS lower, CAST(b.upper AS DOUBLE) AS upper,
@@ -108,16 +113,50 @@ SELECT raw_source_file AS source_file, count(*) AS row_count, count(*) FILTER (W
        max(inspection_date) FILTER (WHERE reason = 'valid') AS last_date,
        count(DISTINCT permit) FILTER (WHERE reason = 'valid') AS permits
 FROM lines GROUP BY raw_source_file""")
-ESTABLISHMENT_PROFILES_SQL = with_facts("""
+ESTABLISHMENT_PROFILES_SQL = with_facts(f"""
 SELECT r.permit, coalesce(d.establishment_name, '') AS establishment_name, coalesce(d.address, '') AS address,
-       coalesce(d.zip, '') AS zip, round(d.lat, 5) AS lat, round(d.lon, 5) AS lon, r.n,
-       round(r.latest, 1) AS latest, round(r.weighted, 1) AS weighted, round(r.mean, 1) AS mean,
-       round(r.worst, 1) AS worst, r.first_date, r.last_date
+       coalesce(d.zip, '') AS zip, {half_up("d.lat", 5)} AS lat, {half_up("d.lon", 5)} AS lon, r.n,
+       {half_up("r.latest", 1)} AS latest, {half_up("r.weighted", 1)} AS weighted, {half_up("r.mean", 1)} AS mean,
+       {half_up("r.worst", 1)} AS worst, r.first_date, r.last_date
 FROM rollup r LEFT JOIN establishment_dim d ON d.permit = r.permit""")
-GAP_TABLE_SQL = with_facts("""
-SELECT e.permit, round(e.weighted, 1) AS x, round(e.latest, 0) AS y, t.permit IS NOT NULL AS flagged
+GAP_TABLE_SQL = with_facts(f"""
+SELECT e.permit, {half_up("e.weighted", 1)} AS x, {half_up("e.latest", 0)} AS y, t.permit IS NOT NULL AS flagged
 FROM eligible e LEFT JOIN (SELECT permit FROM eligible ORDER BY gap DESC, permit LIMIT 12) t
 ON t.permit = e.permit""")
 CODE_MAP_SQL = """
 SELECT CAST(CAST(trunc(TRY_CAST(code AS DOUBLE)) AS BIGINT) AS VARCHAR) AS code, explanation, category
 FROM violation_codes WHERE TRY_CAST(code AS DOUBLE) IS NOT NULL"""
+
+# Header positions per sheet and field: the keyword rules as a table, matched
+# against each normalised header cell; the lowest rule priority, then the
+# lowest position, wins.
+RESOLVED_COLUMNS_SQL = """
+WITH sheets AS (
+  SELECT source_file, sheet_name, any_value(header) AS header FROM report_rows GROUP BY 1, 2),
+cells AS (
+  SELECT source_file, sheet_name, i - 1 AS pos, regexp_replace(lower(header[i]), '[^a-z0-9]', '', 'g') AS h
+  FROM sheets, generate_series(1, len(header)) AS t(i)),
+rules(field, prio, k1, k2, x1, x2) AS (VALUES
+  ('permit', 1, 'permit', NULL, NULL, NULL), ('permit', 2, 'est', 'number', NULL, NULL),
+  ('date', 1, 'inspection', 'date', NULL, NULL), ('date', 2, 'date', NULL, 'open', NULL),
+  ('inspection_type', 1, 'inspection', 'type', NULL, NULL),
+  ('score', 1, 'score', NULL, NULL, NULL),
+  ('violations', 1, 'violation', NULL, NULL, NULL),
+  ('zip', 1, 'zip', NULL, NULL, NULL), ('zip', 2, 'city', NULL, NULL, NULL),
+  ('address', 1, 'premise', 'address', NULL, NULL), ('address', 2, 'address', NULL, NULL, NULL),
+  ('food_or_retail', 1, 'rfinsp', NULL, NULL, NULL),
+  ('est_type', 1, 'esttype', NULL, NULL, NULL), ('est_type', 2, 'type', NULL, 'inspection', 'est'),
+  ('name', 1, 'premise', 'name', NULL, NULL)),
+hits AS (
+  SELECT c.source_file, c.sheet_name, r.field, r.prio, c.pos FROM cells c JOIN rules r
+    ON contains(c.h, r.k1) AND (r.k2 IS NULL OR contains(c.h, r.k2))
+   AND (r.x1 IS NULL OR NOT contains(c.h, r.x1)) AND (r.x2 IS NULL OR NOT contains(c.h, r.x2)))
+SELECT source_file, sheet_name, field, CAST(arg_min(pos, prio * 100000 + pos) AS INTEGER) AS pos
+FROM hits GROUP BY source_file, sheet_name, field"""
+
+# Media-catalogue URLs that look like inspection spreadsheets.
+REPORT_URLS_SQL = """
+SELECT DISTINCT source_url FROM media_urls
+WHERE regexp_matches(lower(source_url), '\\.(xlsx|xls|csv)$')
+  AND regexp_matches(lower(source_url), '(inspection|establishments|premise|foodservice|food[_-]?scores|scores)')
+  AND NOT regexp_matches(lower(source_url), '(codes|poster|guideline|form|sheet-|template)')"""
