@@ -160,3 +160,21 @@ SELECT DISTINCT source_url FROM media_urls
 WHERE regexp_matches(lower(source_url), '\\.(xlsx|xls|csv)$')
   AND regexp_matches(lower(source_url), '(inspection|establishments|premise|foodservice|food[_-]?scores|scores)')
   AND NOT regexp_matches(lower(source_url), '(codes|poster|guideline|form|sheet-|template)')"""
+
+# Landed-file status: the digest of the previous non-empty landing of the same
+# name (in modification order, then id) equals the last accepted digest.
+LANDING_STATUS_SQL = """
+WITH f AS (
+  SELECT file_id, name, modified, md5(content) AS md5, octet_length(content) = 0 AS empty FROM landed_files),
+judged AS (
+  SELECT file_id, name, modified, md5,
+         CASE WHEN lag(md5) OVER (PARTITION BY name ORDER BY modified, file_id) IS NULL THEN 'new'
+              WHEN lag(md5) OVER (PARTITION BY name ORDER BY modified, file_id) <> md5 THEN 'changed'
+              ELSE 'unchanged' END AS status
+  FROM f WHERE NOT empty
+  UNION ALL SELECT file_id, name, modified, md5, 'empty' FROM f WHERE empty)
+SELECT file_id, name, md5, status, status IN ('new', 'changed') AS accepted,
+       CASE WHEN status IN ('new', 'changed') THEN
+         regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 1) || '_' || strftime(modified, '%Y%m%d%H%M%S')
+         || regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 2) END AS version_name
+FROM judged"""

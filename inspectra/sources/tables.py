@@ -107,3 +107,26 @@ class Tables:
     @property
     def boundary_features(self) -> DataFrame:
         return self.read("boundary_features")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream of its files, with a fixed schema.
+
+    A table stored as one file is streamed from its folder, restricted to
+    that file's name; a folder table is streamed as new part files arrive.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
