@@ -2,7 +2,10 @@
 
 ``Inspections`` builds the facts -> visits -> rollup chain once per job and
 hands the same lazy DataFrames to every output that needs them, so Spark can
-reuse exchanges within a plan.
+reuse exchanges within a plan. Jobs that derive many outputs from the facts
+(publishing, audits) ask for ``materialise=True``: the facts are then
+written once to the session's checkpoint folder and every output reads that
+copy instead of recomputing the cleaning, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -12,14 +15,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, scoring, visits
+from ..session import checkpoint_root
 from ..sources import Tables
 
 
 class Inspections:
     """Lazy facts, visits and score rollups over the tables in ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, half_life_days: float = scoring.HALF_LIFE_DAYS):
+    def __init__(self, spark: SparkSession, base: str, half_life_days: float = scoring.HALF_LIFE_DAYS,
+                 materialise: bool = False):
         self.spark = spark
+        self.materialise = materialise
         self.tables = Tables(spark, base)
         self.half_life_days = half_life_days
 
@@ -38,7 +44,11 @@ class Inspections:
     @cached_property
     def facts_ord(self) -> DataFrame:
         """Facts with the report-order column ``_ord``."""
-        return cleaning.facts_with_order(self.raw, self.codes, self.establishments)
+        facts = cleaning.facts_with_order(self.raw, self.codes, self.establishments)
+        if self.materialise:
+            checkpoint_root(self.spark)
+            facts = facts.checkpoint(eager=True)
+        return facts
 
     @cached_property
     def facts(self) -> DataFrame:

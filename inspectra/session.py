@@ -9,6 +9,7 @@ their own.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,14 +49,21 @@ def build_session(master: str = "local[*]", app: str = "inspectra",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises if it is unset: state written to a machine-local folder would not
-    survive the loss of an executor on a cluster.
+    On a cluster it must be set (to a shared folder): state written to a
+    machine-local folder would not survive the loss of an executor, so an
+    unset folder raises. A local-mode session, where driver and executors
+    share one machine, gets a fresh temporary folder instead.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            spark.sparkContext.setCheckpointDir(d)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="inspectra-checkpoint-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
