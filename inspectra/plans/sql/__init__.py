@@ -178,3 +178,20 @@ SELECT file_id, name, md5, status, status IN ('new', 'changed') AS accepted,
          regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 1) || '_' || strftime(modified, '%Y%m%d%H%M%S')
          || regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 2) END AS version_name
 FROM judged"""
+
+# The eight nearest places (profiles with coordinates) to every probe, by
+# brute force over all pairs: a statement of the answer for small tables.
+NEAREST_PLACES_SQL = with_facts(f"""
+, places AS (
+  SELECT r.permit, {half_up("d.lat", 5)} AS lat, {half_up("d.lon", 5)} AS lon
+  FROM rollup r JOIN establishment_dim d ON d.permit = r.permit
+  WHERE d.lat IS NOT NULL AND d.lon IS NOT NULL),
+pairs AS (
+  SELECT p.probe_id, pl.permit,
+         2 * 3958.8 * asin(sqrt(least(1.0, pow(sin((radians(pl.lat) - radians(p.lat)) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(pl.lat)) * pow(sin((radians(pl.lon) - radians(p.lon)) / 2), 2))))
+           AS miles
+  FROM probe_points p CROSS JOIN places pl)
+SELECT probe_id, CAST(rank AS INTEGER) AS rank, permit, miles FROM (
+  SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY miles, permit) AS rank FROM pairs)
+WHERE rank <= 8""")
