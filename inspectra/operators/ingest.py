@@ -48,7 +48,12 @@ def top_rejected_codes(raw: DataFrame, codes: DataFrame, k: int = TOP_REJECTED)
     cat = bounded_broadcast(codes.select(F.col("code").alias("_code")))
     tokens = history_code_tokens(raw)
     rejected = tokens.join(cat, tokens["code"] == cat["_code"], "left_anti")
-    counts = rejected.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    return rank_codes(rejected, k)
+
+
+def rank_codes(tokens: DataFrame, k: int = TOP_REJECTED) -> DataFrame:
+    """The ``k`` commonest values of ``code`` (ties by code text) with their count and the total."""
+    counts = tokens.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     order = [F.col("n").desc(), F.col("code").asc()]
     top = counts.orderBy(*order).limit(k)

@@ -6,8 +6,9 @@ Each takes a session and a data folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import entities, reports
+from ..operators import entities, ingest, reports
 from ..sources import Tables
 from .context import Inspections
 
@@ -28,3 +29,26 @@ def backfill_history(spark: SparkSession, base: str) -> DataFrame:
     """Workbooks of every era as one deduplicated, validated visit history."""
     t = Tables(spark, base)
     return reports.backfill_history(t.report_rows, t.violation_codes)
+
+
+def history_establishments(spark: SparkSession, base: str) -> DataFrame:
+    """The establishment dimension from workbook rows of every era.
+
+    Rows are taken after conforming, code validation and the date window but
+    before deduplication, so ``row_count`` counts every reported line.
+    Address, ZIP and establishment type are each the latest non-blank value
+    (by date, then file and row); names are repaired for truncation.
+    """
+    t = Tables(spark, base)
+    rows = reports.history_rows(t.report_rows, t.violation_codes)
+    ordered = rows.withColumn("_ord", F.struct("source_file", "row_no", "sheet_name"))
+    return entities.build_establishments(ordered, ("address", "zip", "est_type"))
+
+
+def backfill_rejected_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The commonest workbook violation codes missing from the catalogue, and the total of all.
+
+    Counted over every era's rows before date filters and deduplication.
+    """
+    t = Tables(spark, base)
+    return ingest.rank_codes(reports.rejected_history_codes(t.report_rows, t.violation_codes))

@@ -221,3 +221,16 @@ def test_report_links_on_tables_match_html_parser(spark, scale):
     for pid, page in zip(pages["page_id"], pages["html"]):
         want = [(i, h, t) for i, (h, t) in enumerate(_brute_links(page))]
         assert sorted(got.get(pid, [])) == want
+
+
+def test_establishments_from_workbook_rows(spark):
+    from inspectra.operators import entities, ingest
+    rows = reports.history_rows(_rows(spark), _codes(spark), until=F.lit("2025-12-31").cast("date"))
+    ordered = rows.withColumn("_ord", F.struct("source_file", "row_no", "sheet_name"))
+    got = {r.permit: r for r in entities.build_establishments(ordered, ("address", "zip", "est_type")).collect()}
+    assert set(got) == {"101", "103"}
+    r = got["101"]
+    assert (r.establishment_name, r.address, r.zip, r.est_type, r.first_seen.isoformat(), r.last_seen.isoformat(),
+            r.row_count) == ("BLUE FIG", "12 OAK ST", "46107", "605", "2009-04-02", "2012-07-06", 3)
+    top = ingest.rank_codes(reports.rejected_history_codes(_rows(spark), _codes(spark))).collect()
+    assert [(t.rank, t.code, t.n, t.total) for t in top] == [(1, "605", 1, 1)]
