@@ -49,3 +49,34 @@ def resolve_url(base: Column, ref: Column) -> Column:
             .when(ref.startswith("?"), F.concat(origin, bpath, ref))
             .when(ref.startswith("#"), F.concat(origin, bpath, bquery, ref))
             .otherwise(F.concat(origin, remove_dot_segments(merged), ref_rest)))
+
+
+# A reporting period written in a report's file name, e.g. ``06.2024-06.2025``.
+PERIOD_PATTERN = r"(\d{2}\.\d{4}-\d{2}\.\d{4})"
+
+
+def url_fields(page_url: Column, href: Column, run_ts: Column) -> Column:
+    """Names derived from a link: a struct of
+
+    * ``url``: ``href`` resolved against ``page_url``;
+    * ``name``: the text after the URL's last slash;
+    * ``archive_key``: ``<year>-<month>_<name>`` from the two path segments
+      after ``/uploads/`` (media-library URLs reuse names across months),
+      else the name;
+    * ``version_name``: the name with ``_YYYYMMDDHHMMSS`` of ``run_ts``
+      before its extension;
+    * ``period``: a ``MM.YYYY-MM.YYYY`` period in the name, else the run date.
+    """
+    url = resolve_url(page_url, href)
+    name = F.regexp_extract(url, r"([^/]*)$", 1)
+    after = F.regexp_extract(url, r"/uploads/([^/]+)/([^/]+)/", 0)
+    year = F.regexp_extract(url, r"/uploads/([^/]+)/([^/]+)/", 1)
+    month = F.regexp_extract(url, r"/uploads/([^/]+)/([^/]+)/", 2)
+    archive = F.when(after != "", F.concat(year, F.lit("-"), month, F.lit("_"), name)).otherwise(name)
+    stem = F.regexp_extract(name, r"^(.+?)(\.[^.]*)?$", 1)
+    ext = F.regexp_extract(name, r"^(.+?)(\.[^.]*)?$", 2)
+    version = F.concat(stem, F.lit("_"), F.date_format(run_ts, "yyyyMMddHHmmss"), ext)
+    period = F.regexp_extract(name, PERIOD_PATTERN, 1)
+    return F.struct(url.alias("url"), name.alias("name"), archive.alias("archive_key"),
+                    version.alias("version_name"),
+                    F.when(period != "", period).otherwise(F.date_format(run_ts, "yyyy-MM-dd")).alias("period"))

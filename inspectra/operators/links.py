@@ -112,8 +112,17 @@ def find_report_link(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("distinct_hrefs"), F.lit(0)).cast("long").alias("distinct_hrefs"))
 
 
-def discover_report_urls(media: DataFrame) -> DataFrame:
-    """Distinct spreadsheet URLs of the media catalogue that look like inspection data."""
+def discover_report_urls(media: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """Distinct spreadsheet URLs of the media catalogue that look like inspection data.
+
+    When none passes and a ``fallback`` table of known report URLs
+    (``source_url``) is given, its distinct URLs are used instead; the
+    choice is a scalar count evaluated inside the plan.
+    """
     u = F.col("source_url")
     keep = u.rlike(SPREADSHEET_URL) & u.rlike(LOOKS_LIKE_DATA) & ~u.rlike(NOT_DATA)
-    return media.filter(keep).select("source_url").distinct()
+    found = media.filter(keep).select("source_url").distinct()
+    if fallback is None:
+        return found
+    none_found = found.agg(F.count(F.lit(1))).scalar() == 0
+    return found.unionByName(fallback.select("source_url").distinct().filter(none_found))

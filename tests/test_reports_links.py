@@ -234,3 +234,54 @@ def test_establishments_from_workbook_rows(spark):
             r.row_count) == ("BLUE FIG", "12 OAK ST", "46107", "605", "2009-04-02", "2012-07-06", 3)
     top = ingest.rank_codes(reports.rejected_history_codes(_rows(spark), _codes(spark))).collect()
     assert [(t.rank, t.code, t.n, t.total) for t in top] == [(1, "605", 1, 1)]
+
+
+def test_url_fields(spark):
+    from inspectra.functions.urls import url_fields
+    df = spark.createDataFrame([
+        ("https://m.test/food/", "/wp-content/uploads/2019/04/Scores.xlsx"),
+        ("https://m.test/food/page.html", "files/Inspections_06.2024-06.2025.pdf"),
+    ], "page string, href string")
+    ts = F.lit(dt.datetime(2025, 1, 2, 3, 4, 5))
+    got = [r.f.asDict() for r in df.select(url_fields(F.col("page"), F.col("href"), ts).alias("f")).collect()]
+    assert got[0] == {"url": "https://m.test/wp-content/uploads/2019/04/Scores.xlsx", "name": "Scores.xlsx",
+                      "archive_key": "2019-04_Scores.xlsx", "version_name": "Scores_20250102030405.xlsx",
+                      "period": "2025-01-02"}
+    assert got[1]["archive_key"] == "Inspections_06.2024-06.2025.pdf"
+    assert got[1]["period"] == "06.2024-06.2025"
+
+
+def test_discover_falls_back_only_when_nothing_passes(spark):
+    fallback = spark.createDataFrame([("https://m.test/known.xlsx",)], "source_url string")
+    none = spark.createDataFrame([(1, "https://m.test/poster.pdf")], "url_id long, source_url string")
+    some = spark.createDataFrame([(1, "https://m.test/scores.xlsx")], "url_id long, source_url string")
+    assert [r.source_url for r in links.discover_report_urls(none, fallback).collect()] == ["https://m.test/known.xlsx"]
+    assert [r.source_url for r in links.discover_report_urls(some, fallback).collect()] == ["https://m.test/scores.xlsx"]
+
+
+def test_forced_landing_accepts_unchanged(spark):
+    files = spark.createDataFrame([
+        (1, "r.xlsx", dt.datetime(2024, 1, 1), bytearray(b"a")),
+        (2, "r.xlsx", dt.datetime(2024, 2, 1), bytearray(b"a")),
+        (3, "r.xlsx", dt.datetime(2024, 3, 1), bytearray(b"")),
+    ], "file_id long, name string, modified timestamp_ntz, content binary")
+    d = landing.digests(files, F.struct("modified", "file_id"))
+    normal = {r.file_id: (r.status, r.accepted) for r in landing.landing_status(d).collect()}
+    forced = {r.file_id: (r.status, r.accepted) for r in landing.landing_status(d, force=True).collect()}
+    assert normal == {1: ("new", True), 2: ("unchanged", False), 3: ("empty", False)}
+    assert forced == {1: ("new", True), 2: ("unchanged", True), 3: ("empty", False)}
+
+
+def test_rank_results_nulls_last_and_collation(spark):
+    from inspectra.operators.places import rank_results
+    m = spark.createDataFrame([
+        (1, "3", "éclair", None, 5, 90.0, 91.0, None), (1, "1", "Zebra", "46107", 5, 92.0, 90.0, None),
+        (1, "2", "apple", "46101", 7, None, 95.0, None),
+    ], "request_id long, permit string, establishment_name string, zip string, n long, latest double, "
+       "weighted double, last_date date")
+    by_name = [r.permit for r in rank_results(m, "name").orderBy("rank").collect()]
+    assert by_name == ["2", "3", "1"]
+    by_latest = [r.permit for r in rank_results(m, "latest", descending=True).orderBy("rank").collect()]
+    assert by_latest == ["1", "3", "2"]
+    by_zip = rank_results(m, "zip", limit=2).orderBy("rank").collect()
+    assert [r.permit for r in by_zip] == ["2", "1"] and by_zip[0].total == 3
