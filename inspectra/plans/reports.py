@@ -52,3 +52,15 @@ def backfill_rejected_codes(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     return ingest.rank_codes(reports.rejected_history_codes(t.report_rows, t.violation_codes))
+
+
+def backfill_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rows before and after deduplication, unscored rows, permits and dates of a backfill."""
+    t = Tables(spark, base)
+    return reports.backfill_summary(t.report_rows, t.violation_codes)
+
+
+def backfill_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated backfill visits per year."""
+    t = Tables(spark, base)
+    return reports.backfill_by_year(t.report_rows, t.violation_codes)

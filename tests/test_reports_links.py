@@ -285,3 +285,12 @@ def test_rank_results_nulls_last_and_collation(spark):
     assert by_latest == ["1", "3", "2"]
     by_zip = rank_results(m, "zip", limit=2).orderBy("rank").collect()
     assert [r.permit for r in by_zip] == ["2", "1"] and by_zip[0].total == 3
+
+
+def test_backfill_summary(spark):
+    until = F.lit("2025-12-31").cast("date")
+    s = reports.backfill_summary(_rows(spark), _codes(spark), until).collect()[0]
+    assert (s.rows_before_dedup, s.visits, s.unscored_rows, s.permits) == (4, 4, 0, 2)
+    assert (s.first_date.isoformat(), s.last_date.isoformat()) == ("2009-04-02", "2024-03-05")
+    years = {r.year: r.visits for r in reports.backfill_by_year(_rows(spark), _codes(spark), until).collect()}
+    assert years == {2009: 2, 2012: 1, 2024: 1}
