@@ -66,9 +66,19 @@ class Inspections:
     def scored(self) -> DataFrame:
         return visits.scored_visits(self.visits)
 
+    @cached_property
+    def as_of(self):
+        """The latest inspection date of all visits, as a scalar subquery.
+
+        Every valid raw line yields at least one fact and so one visit, so
+        this is the latest date of the valid lines: a scan of two columns
+        with a map-side max, instead of a second run of the cleaning.
+        """
+        return cleaning.latest_valid_date(self.raw)
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return scoring.score_rollup(self.visits_ord, self.half_life_days)
+        return scoring.score_rollup(self.visits_ord, self.half_life_days, as_of=self.as_of)
 
     @cached_property
     def eligible(self) -> DataFrame:

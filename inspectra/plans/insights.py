@@ -1,4 +1,9 @@
-"""Jobs producing the published insights. Each takes a session and a data folder."""
+"""Jobs producing the published insights. Each takes a session and a data folder.
+
+Jobs that read the facts more than once (as visits and as citations, say)
+ask for them materialised, so the cleaning and its shuffle of the raw log
+run once per job.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from .context import Inspections
 
 def headline_counts(spark: SparkSession, base: str) -> DataFrame:
     """Visits, scored visits, permits, matched citations and date range."""
-    ctx = Inspections(spark, base)
+    ctx = Inspections(spark, base, materialise=True)
     return insights.headline_counts(ctx.visits, ctx.facts)
 
 
@@ -48,7 +53,7 @@ def establishment_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Unscored and zero visits, dimension completeness, geocoded profiles."""
-    ctx = Inspections(spark, base)
+    ctx = Inspections(spark, base, materialise=True)
     profiles = scoring.establishment_profiles(ctx.rollup, ctx.establishments)
     return insights.coverage_counts(ctx.visits, ctx.establishments, profiles)
 
@@ -65,17 +70,17 @@ def scores_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 def seasonality(spark: SparkSession, base: str) -> DataFrame:
     """Visits and citations by calendar month."""
-    ctx = Inspections(spark, base)
+    ctx = Inspections(spark, base, materialise=True)
     return insights.seasonality(ctx.visits, ctx.facts)
 
 
 def visit_histories(spark: SparkSession, base: str) -> DataFrame:
     """Every visit, numbered per permit, with the codes cited that day and type."""
-    ctx = Inspections(spark, base)
+    ctx = Inspections(spark, base, materialise=True)
     return histories.visit_histories(ctx.visits_ord, ctx.facts)
 
 
 def visit_detail(spark: SparkSession, base: str) -> DataFrame:
     """Readable visits newest first with decoded violations and a band."""
-    ctx = Inspections(spark, base)
+    ctx = Inspections(spark, base, materialise=True)
     return histories.visit_detail(histories.visit_histories(ctx.visits_ord, ctx.facts), ctx.codes)

@@ -294,3 +294,46 @@ def test_backfill_summary(spark):
     assert (s.first_date.isoformat(), s.last_date.isoformat()) == ("2009-04-02", "2024-03-05")
     years = {r.year: r.visits for r in reports.backfill_by_year(_rows(spark), _codes(spark), until).collect()}
     assert years == {2009: 2, 2012: 1, 2024: 1}
+
+
+def test_resolve_addresses_with_retries(spark):
+    import csv
+    import io
+    from inspectra.operators import geocode
+    calls = {"n": 0}
+
+    def resolver(lines):
+        # A made-up address service: the first call fails, then OAK streets match.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise IOError("service unavailable")
+        out = io.StringIO()
+        writer = csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        for row in csv.reader(lines):
+            rid, street = row[0], row[1]
+            if "OAK" in street:
+                writer.writerow([rid, f"{street}, TOWN, ST", "Match", "Exact", f"{street}, TOWN", "-86.5,39.5", "1",
+                                 "L"])
+            else:
+                writer.writerow([rid, f"{street}, TOWN, ST", "No_Match"])
+        out = out.getvalue().splitlines()
+        return out
+
+    work = spark.createDataFrame([("12 OAK ST", "101", "46107"), ("9 MILL RD", "102", None),
+                                  ('1 "QUOTED", WAY', "103", "46101")], "address string, permit string, zip string")
+    replies = geocode.resolve_addresses(work, resolver, "TOWN", "ST", partitions=1, batch_size=2)
+    rows = {r.query: r for r in geocode.resolved_cache_rows(work, replies).collect()}
+    assert rows["12 OAK ST"].status == "Match" and (rows["12 OAK ST"].lat, rows["12 OAK ST"].lon) == (39.5, -86.5)
+    assert rows["9 MILL RD"].status == "No_Match" and rows["9 MILL RD"].lat is None
+    assert set(rows) == {"12 OAK ST", "9 MILL RD", '1 "QUOTED", WAY'}
+
+
+def test_resolve_addresses_gives_up_after_tries(spark):
+    from inspectra.operators import geocode
+
+    def resolver(lines):
+        # A made-up service that is always down.
+        raise IOError("down")
+
+    work = spark.createDataFrame([("12 OAK ST", "101", "46107")], "address string, permit string, zip string")
+    assert geocode.resolve_addresses(work, resolver, "TOWN", "ST", partitions=1).count() == 0
