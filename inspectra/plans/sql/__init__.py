@@ -195,3 +195,93 @@ pairs AS (
 SELECT probe_id, CAST(rank AS INTEGER) AS rank, permit, miles FROM (
   SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY miles, permit) AS rank FROM pairs)
 WHERE rank <= 8""")
+
+# Published profiles and the map's places, shared by the map statements.
+PROFILES_BODY = f"""
+, profiles AS (
+  SELECT r.permit, coalesce(d.establishment_name, '') AS establishment_name, coalesce(d.zip, '') AS zip,
+         {half_up("d.lat", 5)} AS lat, {half_up("d.lon", 5)} AS lon, r.n,
+         {half_up("r.latest", 1)} AS latest, {half_up("r.weighted", 1)} AS weighted
+  FROM rollup r LEFT JOIN establishment_dim d ON d.permit = r.permit),
+mappable AS (SELECT permit, lat, lon, zip, n FROM profiles WHERE lat IS NOT NULL AND lon IS NOT NULL AND n >= 1)
+"""
+
+MAPPABLE_PLACES_SQL = with_facts(PROFILES_BODY + "SELECT permit, lat, lon, zip, n FROM mappable")
+ZIP_FACETS_SQL = with_facts(PROFILES_BODY + "SELECT DISTINCT zip FROM mappable WHERE zip IS NOT NULL AND zip <> ''")
+PROJECT_POINTS_SQL = with_facts(PROFILES_BODY + """
+SELECT permit, lon * cos(radians((SELECT avg(lat) FROM mappable))) AS x, -lat AS y FROM mappable""")
+
+
+def _diverging(expr: str, lo: float, mid: float, hi: float) -> str:
+    return (f"CASE WHEN ({expr}) IS NULL THEN NULL "
+            f"ELSE greatest(0.0, least(1.0, CASE WHEN ({expr}) <= {mid} "
+            f"THEN (({expr}) - ({lo})) / ({mid - lo}) * 0.5 "
+            f"ELSE 0.5 + (({expr}) - ({mid})) / ({hi - mid}) * 0.5 END)) END")
+
+
+SCORE_COLOUR_SCALE_SQL = with_facts(PROFILES_BODY + f"""
+SELECT permit, {_diverging("weighted", 88.0, 96.0, 100.0)} AS score_t,
+       {_diverging("latest - weighted", -6.0, 0.0, 6.0)} AS gap_t,
+       CASE WHEN latest IS NULL THEN '' WHEN latest >= 97 THEN 'good' WHEN latest >= 90 THEN 'ok' ELSE 'bad' END
+         AS band
+FROM profiles""")
+
+COVERAGE_COUNTS_SQL = with_facts(PROFILES_BODY + """
+SELECT (SELECT count(*) FROM visits WHERE score IS NULL) AS null_scores,
+       (SELECT count(*) FROM visits WHERE score = 0) AS zero_scores,
+       count(*) AS dim_rows,
+       count(*) FILTER (WHERE address IS NOT NULL AND trim(address) <> '') AS with_address,
+       count(*) FILTER (WHERE zip IS NOT NULL AND trim(zip) <> '') AS with_zip,
+       (SELECT count(*) FROM profiles WHERE lat IS NOT NULL AND lon IS NOT NULL) AS geocoded
+FROM establishment_dim""")
+
+PLACES_IN_FRAME_SQL = with_facts(PROFILES_BODY + """
+, county_points AS (
+  SELECT p[1] AS lon, p[2] AS lat
+  FROM (SELECT unnest(CASE WHEN geometry_type = 'Polygon'
+                           THEN [CAST(coordinates AS DOUBLE[][][])[1]]
+                           ELSE list_transform(CAST(coordinates AS DOUBLE[][][][]), lambda poly: poly[1]) END)
+               AS ring
+        FROM boundary_features WHERE kind = 'county') r,
+       unnest(ring) AS t(p)),
+frame AS (
+  SELECT CASE WHEN (SELECT count(*) FROM county_points) > 0 THEN (SELECT min(lon) FROM county_points)
+              ELSE (SELECT min(lon) FROM mappable) END AS lon_lo,
+         CASE WHEN (SELECT count(*) FROM county_points) > 0 THEN (SELECT max(lon) FROM county_points)
+              ELSE (SELECT max(lon) FROM mappable) END AS lon_hi,
+         CASE WHEN (SELECT count(*) FROM county_points) > 0 THEN (SELECT min(lat) FROM county_points)
+              ELSE (SELECT min(lat) FROM mappable) END AS lat_lo,
+         CASE WHEN (SELECT count(*) FROM county_points) > 0 THEN (SELECT max(lat) FROM county_points)
+              ELSE (SELECT max(lat) FROM mappable) END AS lat_hi)
+SELECT p.permit, coalesce(p.lon BETWEEN f.lon_lo AND f.lon_hi AND p.lat BETWEEN f.lat_lo AND f.lat_hi, false)
+         AS inside
+FROM profiles p, frame f WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL""")
+
+# Strictly parsed history codes missing from the catalogue, over every history row.
+TOP_REJECTED_CODES_SQL = """
+WITH tokens AS (
+  SELECT regexp_replace(split_part(t, '/', 1), '^0+', '') AS code
+  FROM (SELECT unnest(regexp_extract_all(violations, '\\S+')) AS t FROM inspection_log
+        WHERE lower(trim(feed, E' \\t\\n\\r\\f\\x0b')) = 'history')
+  WHERE split_part(t, '/', 1) NOT IN ('', '0') AND regexp_full_match(split_part(t, '/', 1), '[0-9]+')),
+rejected AS (
+  SELECT code, count(*) AS n FROM tokens
+  WHERE code <> '' AND code NOT IN (SELECT code FROM violation_codes) GROUP BY code)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, code) AS INTEGER) AS rank, code, n,
+       CAST((SELECT sum(n) FROM rejected) AS BIGINT) AS total
+FROM (SELECT * FROM rejected ORDER BY n DESC, code LIMIT 10)"""
+
+# Visits numbered by date then report order, with the matched codes of their day and type.
+VISIT_HISTORIES_SQL = with_facts("""
+, code_sets AS (
+  SELECT permit, inspection_date, inspection_type,
+         list_transform(list_sort(list_distinct(list({'n': TRY_CAST(cited_code AS DOUBLE), 't': cited_code}))),
+                        lambda x: x.t) AS codes
+  FROM facts WHERE category IS NOT NULL GROUP BY ALL)
+SELECT v.permit,
+       CAST(row_number() OVER (PARTITION BY v.permit ORDER BY v.inspection_date, v.feed_rank NULLS FIRST,
+                               v.scrape_date NULLS FIRST, v.source_file NULLS FIRST, v.row_no NULLS FIRST,
+                               v.inspection_type NULLS FIRST, v.score NULLS FIRST) AS INTEGER) AS seq,
+       v.inspection_date, v.inspection_type, v.score, coalesce(c.codes, []) AS codes
+FROM visits v LEFT JOIN code_sets c
+  ON c.permit = v.permit AND c.inspection_date = v.inspection_date AND c.inspection_type = v.inspection_type""")
