@@ -199,7 +199,8 @@ WHERE rank <= 8""")
 # Published profiles and the map's places, shared by the map statements.
 PROFILES_BODY = f"""
 , profiles AS (
-  SELECT r.permit, coalesce(d.establishment_name, '') AS establishment_name, coalesce(d.zip, '') AS zip,
+  SELECT r.permit, coalesce(d.establishment_name, '') AS establishment_name,
+         coalesce(d.address, '') AS address, coalesce(d.zip, '') AS zip,
          {half_up("d.lat", 5)} AS lat, {half_up("d.lon", 5)} AS lon, r.n,
          {half_up("r.latest", 1)} AS latest, {half_up("r.weighted", 1)} AS weighted
   FROM rollup r LEFT JOIN establishment_dim d ON d.permit = r.permit),
@@ -285,3 +286,29 @@ SELECT v.permit,
        v.inspection_date, v.inspection_type, v.score, coalesce(c.codes, []) AS codes
 FROM visits v LEFT JOIN code_sets c
   ON c.permit = v.permit AND c.inspection_date = v.inspection_date AND c.inspection_type = v.inspection_type""")
+
+# Search requests answered by brute force over every request and profile pair.
+SEARCH_PROFILES_SQL = with_facts(PROFILES_BODY + f"""
+, req AS (
+  SELECT request_id, preset, zip AS rzip,
+         list_filter(regexp_split_to_array(lower(coalesce(text, '')), '\\s+'), lambda t: t <> '') AS terms
+  FROM search_terms),
+hay AS (
+  SELECT permit, zip, n, weighted, lower(concat_ws(' ', establishment_name, address, zip, permit)) AS h,
+         {half_up("latest - weighted", 1)} AS dgap
+  FROM profiles),
+matched AS (
+  SELECT r.request_id, r.preset, h.permit, h.n, h.weighted, h.dgap
+  FROM req r JOIN hay h
+    ON (r.rzip IS NULL OR h.zip = r.rzip)
+   AND len(list_filter(r.terms, lambda t: NOT contains(h.h, t))) = 0
+   AND (r.preset = 'all' OR (r.preset IN ('gap', 'low') AND h.n >= 10))),
+ranked AS (
+  SELECT request_id, permit,
+         row_number() OVER (PARTITION BY request_id ORDER BY
+           CASE WHEN preset = 'all' THEN -CAST(n AS DOUBLE) WHEN preset = 'gap' THEN -dgap ELSE weighted END
+           NULLS LAST, permit) AS rank,
+         count(*) OVER (PARTITION BY request_id) AS total
+  FROM matched)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, permit, CAST(total AS BIGINT) AS total
+FROM ranked WHERE rank <= 300""")
