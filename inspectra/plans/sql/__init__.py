@@ -312,3 +312,85 @@ ranked AS (
   FROM matched)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, permit, CAST(total AS BIGINT) AS total
 FROM ranked WHERE rank <= 300""")
+
+
+# Address keys for geocoding, written as SQL text around an expression.
+ADDRESS_CUTS = [" STE ", " SUITE ", " UNIT ", " APT ", " #", " BLDG "]
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[ ,]+|[ ,]+$', '', 'g')"
+
+
+def normalised_address_sql(expr: str) -> str:
+    """White space collapsed, upper-cased, spaces and commas trimmed, cut at unit markers in order."""
+    a = _strip_sql(f"upper(regexp_replace(regexp_replace({expr}, '\\s+', ' ', 'g'), '^ | $', '', 'g'))")
+    for marker in ADDRESS_CUTS:
+        a = _strip_sql(f"split_part({a}, '{marker}', 1)")
+    return a
+
+
+def loosened_address_sql(expr: str) -> str:
+    """A normalised address rewritten loosely; '' for PO boxes and text not starting with a digit."""
+    b = f"regexp_replace({expr}, ',?\\s+(LOT|SPACE|SP|RM|ROOM)\\s+\\S+$', '')"
+    b = f"regexp_replace({b}, '\\b([NSEW])\\.\\s*', '\\1 ', 'g')"
+    b = f"regexp_replace({b}, '\\s+[0-9]{{1,4}}[A-Z]?$', '')"
+    b = _strip_sql(f"regexp_replace(regexp_replace({b}, '\\s+', ' ', 'g'), '^ | $', '', 'g')")
+    return f"CASE WHEN ({expr}) IS NULL THEN NULL WHEN regexp_matches({expr}, '^[0-9]') THEN {b} ELSE '' END"
+
+
+NORMALISE_ADDRESSES_SQL = f"""
+SELECT permit, strict, {loosened_address_sql("strict")} AS loose
+FROM (SELECT permit, {normalised_address_sql("address")} AS strict FROM establishment_dim)"""
+
+GEOCODE_WORKLIST_SQL = f"""
+WITH keyed AS (
+  SELECT {normalised_address_sql("address")} AS address, permit, zip FROM establishment_dim)
+SELECT address, min(permit) AS permit, arg_min(zip, permit) AS zip
+FROM keyed WHERE address IS NOT NULL AND address <> ''
+  AND address NOT IN (SELECT query FROM geocode_cache WHERE query IS NOT NULL)
+GROUP BY address"""
+
+RETRY_WORKLIST_SQL = f"""
+WITH failed AS (
+  SELECT {loosened_address_sql("query")} AS rewrite, query, permit FROM geocode_cache WHERE status <> 'Match')
+SELECT rewrite, min(query) AS query, first(permit ORDER BY query, permit) AS permit
+FROM failed
+WHERE rewrite IS NOT NULL AND rewrite <> '' AND rewrite <> query
+  AND rewrite NOT IN (SELECT query FROM geocode_cache WHERE status = 'Match')
+GROUP BY rewrite"""
+
+BEST_MATCH_CTE = """
+best AS (
+  SELECT query,
+         first(matched_address ORDER BY matched_address NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS matched_address,
+         first(lat ORDER BY matched_address NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS lat,
+         first(lon ORDER BY matched_address NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS lon
+  FROM geocode_cache WHERE status = 'Match' GROUP BY query)"""
+
+ALIAS_RETRIES_SQL = f"""
+WITH {BEST_MATCH_CTE},
+failed AS (
+  SELECT query, {loosened_address_sql("query")} AS rewrite FROM geocode_cache
+  GROUP BY query HAVING count(*) FILTER (WHERE status = 'Match') = 0)
+SELECT f.query, f.rewrite, 'Match' AS status, b.matched_address, b.lat, b.lon
+FROM failed f JOIN best b ON b.query = f.rewrite WHERE f.rewrite <> ''"""
+
+ATTACH_COORDINATES_SQL = f"""
+WITH {BEST_MATCH_CTE},
+keyed AS (SELECT permit, {normalised_address_sql("address")} AS address_key FROM establishment_dim)
+SELECT k.permit, k.address_key, b.lat, b.lon
+FROM keyed k LEFT JOIN best b ON b.query = k.address_key AND k.address_key <> ''"""
+
+GEOCODE_SUMMARY_SQL = f"""
+WITH coords AS ({ATTACH_COORDINATES_SQL})
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE address_key IS NOT NULL AND address_key <> '') AS addressed,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS geocoded,
+       100.0 * count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL)
+         / greatest(1, count(*) FILTER (WHERE address_key IS NOT NULL AND address_key <> '')) AS pct,
+       (SELECT count(*) FROM geocode_cache WHERE status = 'Match') AS match,
+       (SELECT count(*) FROM geocode_cache WHERE status = 'No_Match') AS no_match,
+       (SELECT count(*) FROM geocode_cache WHERE status = 'Tie') AS tie,
+       (SELECT count(*) FROM geocode_cache WHERE status = 'Parse_Error') AS parse_error
+FROM coords"""
