@@ -8,13 +8,14 @@ code in report order, then attach canonical names and code descriptions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import clean_text, codes_lenient, is_header_permit, mixed_date, row_order, valid_permit
 from ..functions.dates import parse_date
 from ..functions.inspection import digits_only, number, type_name
+from ..sources.tables import spread_narrow_input
 from .joins import bounded_broadcast
 
 # Reject reasons in the order they are tested.
@@ -69,26 +70,21 @@ def typed_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """Typed lines that pass validation (all-digit permit, parseable date).
-
-    Only the permit and date are cleaned before filtering; the rows are then
-    hash-partitioned on (permit, inspection date), the key every later
-    deduplication and visit grouping starts with, so those steps need no
-    further exchange. The remaining columns are typed after the shuffle,
-    spreading that work over all partitions even when the input arrives in a
-    few large files. A permit holding a large share of all rows is still
-    spread over its many inspection dates.
+    """Typed lines that pass validation (all-digit permit, parseable date), with ``_ord``.
+
+    Typing happens in the scan stage, before any shuffle; the first shuffle
+    is the deduplication's, after its map-side combine. An input read in
+    fewer splits than there are cores is spread first.
     """
-    keyed = (raw.withColumn("permit", clean_text("permit"))
+    keyed = (spread_narrow_input(raw).withColumn("permit", clean_text("permit"))
              .withColumn("inspection_date", mixed_date("inspection_date")))
     valid = keyed.filter(digits_only(F.col("permit")) & F.col("inspection_date").isNotNull())
-    spread = valid.repartition("permit", "inspection_date")
     rest = ["establishment_name", "address", "food_or_retail", "violations", "page",
             "table_no", "source_file", "feed"]
-    cleaned = spread.select("permit", "inspection_date", *[clean_text(c).alias(c) for c in rest],
-                            clean_text("inspection_type").alias("inspection_type"),
-                            clean_text("score").alias("score"),
-                            clean_text("scrape_date").alias("scrape_date"), "row_no")
+    cleaned = valid.select("permit", "inspection_date", *[clean_text(c).alias(c) for c in rest],
+                           clean_text("inspection_type").alias("inspection_type"),
+                           clean_text("score").alias("score"),
+                           clean_text("scrape_date").alias("scrape_date"), "row_no")
     typed = cleaned.select(
         "permit", "establishment_name", "address", "inspection_date",
         type_name(F.col("inspection_type")).alias("inspection_type"), "food_or_retail",
@@ -122,14 +118,16 @@ CITATION_KEYS = ["permit", "inspection_date", "inspection_type", "cited_code"]
 def dedup_citations(rows: DataFrame) -> DataFrame:
     """The first row in report order per permit, date, type and code (NULLs equal).
 
-    A ranking window ordered by ``_ord``; ties in ``_ord`` are exact copies of
-    one report line, so which copy survives does not matter. When ``rows`` is
-    already partitioned on (permit, inspection date) the window adds only a
-    sort, and Spark's group limit keeps a single row per key while sorting.
+    Written as ``min(struct(_ord, ...))`` per key rather than a ranking
+    window: the minimum combines map-side, so many copies of one report
+    line (re-scraped again and again) are reduced before the shuffle
+    instead of all landing in one task. Ties in ``_ord`` are exact copies of
+    one line; the remaining columns break them deterministically.
     """
-    w = Window.partitionBy(*CITATION_KEYS).orderBy(F.col("_ord"), *[F.col(c) for c in rows.columns
-                                                                    if c not in CITATION_KEYS and c != "_ord"])
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    others = [c for c in rows.columns if c not in CITATION_KEYS and c != "_ord"]
+    first = F.min(F.struct(F.col("_ord").alias("_ord"), *[F.col(c) for c in others])).alias("_first")
+    picked = rows.groupBy(*CITATION_KEYS).agg(first)
+    return picked.select(*[F.col(c) if c in CITATION_KEYS else F.col("_first." + c).alias(c) for c in rows.columns])
 
 
 def canonical_names(rows: DataFrame, establishments: DataFrame) -> DataFrame:

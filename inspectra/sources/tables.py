@@ -130,3 +130,17 @@ def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer splits than there are cores.
+
+    A table stored as one large file (or one row group) is read by a single
+    task, which would then also do all the per-row parsing before the first
+    shuffle. Large inputs already arrive in many splits and are returned
+    unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
