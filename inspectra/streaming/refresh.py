@@ -10,27 +10,33 @@ in report order. There is deliberately no watermark.
 
 Per batch, under ``out_dir``:
 
-* ``facts/v=<batch>``: a complete facts snapshot, with the report order
-  ``_ord`` and the line's own name ``_line_name`` kept so later batches can
-  merge into it;
-* ``rollup/v=<batch>``: a complete snapshot of per-permit score rollups,
-  recomputed for touched permits only. The time-weighted score is computed
-  with each permit's own latest visit as the reference date: the reference
-  date scales all of a permit's weights alike, so the ratio is unchanged
-  and untouched permits never need recomputing.
-
-A snapshot folder is complete once Spark has written its ``_SUCCESS``
-marker; readers take the newest complete one. A batch replayed after a
-failure reads the newest snapshot *before* its own id and overwrites its
-own folders, so restarts neither lose nor repeat a batch. Empty batches
-write nothing.
+* ``facts/v=<batch>/part=<year>``: the facts of the inspection years the
+  batch's rows fall in, with the report order ``_ord`` and the line's own
+  name ``_line_name`` kept so later batches can merge into them. A
+  deduplication key never spans years, so other years are untouched;
+* ``partials/v=<batch>/part=<year>``: additive score statistics per permit
+  and year (counts, sums, extremes, latest, time-weighted sums with weights
+  doubling every half-life from a fixed reference date, so sums from
+  different years add up and the weighted ratio is unchanged);
+* ``rollup/v=<batch>/part=<bucket>``: per-permit score rollups, combined
+  from partials for touched permits only, in buckets by a permit hash;
+* ``manifest/v=<batch>``: the complete snapshot, one row per table and part
+  naming the folder that holds it (this batch's for rewritten parts, an
+  earlier batch's otherwise).
+
+The manifest is written last and is complete once Spark has written its
+``_SUCCESS`` marker; readers take the newest complete one. A batch
+replayed after a failure reads the newest manifest *before* its own id and
+overwrites its own folders, so restarts neither lose nor repeat a batch.
+Empty batches write nothing. Earlier snapshots' folders are left in place
+for readers still using them.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -101,36 +107,143 @@ def merge_facts(previous: DataFrame | None, rows: DataFrame, codes: DataFrame,
     return (fresh if kept is None else kept.unionByName(fresh)), touched
 
 
-def rollup_for(facts: DataFrame) -> DataFrame:
-    """Score rollups of the permits in ``facts``, each weighted from its own latest visit."""
-    v = visits.inspection_visits_with_order(facts)
-    anchors = v.groupBy(F.col("permit").alias("_ap")).agg(F.max("inspection_date").alias("_anchor"))
-    anchored = v.join(anchors, v["permit"] == anchors["_ap"]).drop("_ap")
-    return scoring.score_rollup(anchored, as_of=F.col("_anchor"))
+# Reference date of the additive weights: weights are 2 ** (days since it /
+# half-life), so sums from different years add up. The ratio of sums does not
+# depend on the reference date (it scales every weight of a permit alike).
+WEIGHT_EPOCH = "2000-01-01"
+
+PARTIAL_COLUMNS = ["permit", "year", "n", "sum_score", "worst", "first_date", "last_date", "latest_key",
+                   "sum_w", "sum_ws"]
+
+
+def score_partials(facts: DataFrame, half_life_days: float = scoring.HALF_LIFE_DAYS) -> DataFrame:
+    """Additive score statistics per permit and inspection year, from the facts of those years.
+
+    Visits never span years (the date is part of a visit), so a year's
+    partials depend on that year's facts only.
+    """
+    v = visits.inspection_visits_with_order(facts).filter(F.col("score") > 0)
+    days = F.datediff(F.col("inspection_date"), F.lit(WEIGHT_EPOCH).cast("date")).cast("double")
+    w = F.pow(F.lit(2.0), days / F.lit(float(half_life_days)))
+    return v.groupBy("permit", F.year("inspection_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum_score"), F.min("score").alias("worst"),
+        F.min("inspection_date").alias("first_date"), F.max("inspection_date").alias("last_date"),
+        F.max(F.struct("inspection_date", "_ord", "score")).alias("latest_key"),
+        F.sum(w).alias("sum_w"), F.sum(w * F.col("score")).alias("sum_ws")).select(*PARTIAL_COLUMNS)
+
+
+def rollup_from_partials(partials: DataFrame) -> DataFrame:
+    """Per-permit score rollups combined from per-year partials."""
+    return partials.groupBy("permit").agg(
+        F.sum("n").alias("n"), (F.sum("sum_score") / F.sum("n")).alias("mean"), F.min("worst").alias("worst"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.max("latest_key").alias("_latest"),
+        F.try_divide(F.sum("sum_ws"), F.sum("sum_w")).alias("weighted"),
+    ).select("permit", "n", "mean", "worst", "first_date", "last_date", F.col("_latest.score").alias("latest"),
+             "weighted")
+
+
+# Per-permit rollups are spread over this many buckets by a hash of the permit.
+BUCKETS = 64
+
+
+def bucket_of(permit: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(permit), F.lit(buckets)).cast("int")
+
+
+def manifest_root(out_dir: str) -> str:
+    return os.path.join(out_dir, "manifest")
+
+
+def published_versions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batch ids with a complete published snapshot, ascending."""
+    return snapshot_versions(spark, manifest_root(out_dir))
+
+
+def _manifest(spark: SparkSession, out_dir: str, before: int | None = None) -> dict:
+    """{(table, part): path} of the newest complete snapshot (before a batch id), or {}."""
+    path = latest_snapshot(spark, manifest_root(out_dir), before)
+    if path is None:
+        return {}
+    # One row per table and part (a year or a bucket): bounded by those counts, not by the data.
+    return {(r.table, r.part): r.path for r in spark.read.parquet(path).collect()}
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _write_parts(df: DataFrame, path: str, part: Column) -> dict[int, str]:
+    """Write ``df`` partitioned by ``part``; returns {part value: folder}."""
+    df.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+    spark = df.sparkSession
+    jvm, p, fs = _fs(spark, path)
+    out = {}
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("part="):
+                out[int(name.split("=", 1)[1])] = st.getPath().toString()
+    return out
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFrame,
-                  establishments: DataFrame) -> None:
-    """Merge one micro-batch of raw rows and publish new facts and rollup snapshots."""
+                  establishments: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch of raw rows and publish new facts and rollup snapshots.
+
+    Facts are stored by inspection year. A deduplication key never spans
+    years, so only the years the batch's rows fall in are read, merged and
+    rewritten (usually the current one; a late row rewrites its own year).
+    Per-(permit, year) score partials are recomputed for those years, and
+    the rollups of touched permits are combined from their partials of all
+    years, a table far smaller than the facts. The new manifest points
+    untouched years and buckets at earlier snapshots' folders and is written
+    last, so a snapshot is visible only once all its files exist.
+    """
     if batch.isEmpty():
         return
     spark = batch.sparkSession
-    facts_root = os.path.join(out_dir, "facts")
-    rollup_root = os.path.join(out_dir, "rollup")
-    prev_path = latest_snapshot(spark, facts_root, before=batch_id)
-    previous = spark.read.parquet(prev_path) if prev_path else None
-    merged, touched = merge_facts(previous, batch_rows(batch), codes, establishments)
-    facts_path = snapshot_path(facts_root, batch_id)
-    merged.write.mode("overwrite").parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
-
-    touched_facts = facts.join(touched, "permit", "left_semi")
-    fresh = rollup_for(touched_facts)
-    prev_rollup_path = latest_snapshot(spark, rollup_root, before=batch_id)
-    if prev_rollup_path:
-        kept = spark.read.parquet(prev_rollup_path).join(touched, "permit", "left_anti")
-        fresh = kept.unionByName(fresh.select(*kept.columns))
-    fresh.write.mode("overwrite").parquet(snapshot_path(rollup_root, batch_id))
+    rows = batch_rows(batch)
+    touched = rows.select("permit").distinct()
+    # Distinct inspection years and permit buckets: bounded by the calendar and the bucket count.
+    years = sorted(r[0] for r in rows.select(F.year("inspection_date")).distinct().collect())
+    touched_buckets = sorted(r[0] for r in touched.select(bucket_of(F.col("permit"), buckets)).distinct().collect())
+    manifest = _manifest(spark, out_dir, before=batch_id)
+
+    def previous(table, parts):
+        return _read(spark, [manifest[(table, x)] for x in parts if (table, x) in manifest])
+
+    merged, _ = merge_facts(previous("facts", years), rows, codes, establishments)
+    new_facts = _write_parts(merged, snapshot_path(os.path.join(out_dir, "facts"), batch_id),
+                             F.year("inspection_date"))
+
+    year_facts = _read(spark, list(new_facts.values()))
+    fresh_partials = score_partials(year_facts.join(touched, "permit", "left_semi"))
+    old_partials = previous("partials", years)
+    if old_partials is not None:
+        fresh_partials = old_partials.join(touched, "permit", "left_anti").select(*PARTIAL_COLUMNS) \
+            .unionByName(fresh_partials)
+    new_partials = _write_parts(fresh_partials, snapshot_path(os.path.join(out_dir, "partials"), batch_id),
+                                F.col("year"))
+
+    all_partials = [p for (t, y), p in manifest.items() if t == "partials" and y not in new_partials]
+    partials = _read(spark, all_partials + list(new_partials.values()))
+    fresh = rollup_from_partials(partials.join(touched, "permit", "left_semi"))
+    prev_rollup = previous("rollup", touched_buckets)
+    if prev_rollup is not None:
+        fresh = prev_rollup.join(touched, "permit", "left_anti").select(*scoring.ROLLUP_COLUMNS).unionByName(fresh)
+    new_rollup = _write_parts(fresh, snapshot_path(os.path.join(out_dir, "rollup"), batch_id),
+                              bucket_of(F.col("permit"), buckets))
+
+    entries = {k: v for k, v in manifest.items()
+               if not (k[0] in ("facts", "partials") and k[1] in years)
+               and not (k[0] == "rollup" and k[1] in touched_buckets)}
+    entries.update({("facts", y): p for y, p in new_facts.items()})
+    entries.update({("partials", y): p for y, p in new_partials.items()})
+    entries.update({("rollup", b): p for b, p in new_rollup.items()})
+    spark.createDataFrame([(t, x, p) for (t, x), p in sorted(entries.items())],
+                          "table string, part int, path string") \
+        .coalesce(1).write.mode("overwrite").parquet(snapshot_path(manifest_root(out_dir), batch_id))
 
 
 def start_refresh(source: DataFrame, out_dir: str, codes: DataFrame, establishments: DataFrame,
@@ -146,16 +259,16 @@ def start_refresh(source: DataFrame, out_dir: str, codes: DataFrame, establishme
 
 def current_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete facts snapshot, in the published columns."""
-    path = latest_snapshot(spark, os.path.join(out_dir, "facts"))
-    if path is None:
+    paths = [p for (t, _), p in _manifest(spark, out_dir).items() if t == "facts"]
+    if not paths:
         return spark.createDataFrame([], schemas.FACTS)
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.parquet(*paths).select(*schemas.FACT_COLUMNS)
 
 
 def current_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete rollup snapshot."""
-    path = latest_snapshot(spark, os.path.join(out_dir, "rollup"))
-    if path is None:
+    paths = [p for (t, _), p in _manifest(spark, out_dir).items() if t == "rollup"]
+    if not paths:
         return spark.createDataFrame([], "permit string, n bigint, mean double, worst double, first_date date, "
                                          "last_date date, latest double, weighted double")
-    return spark.read.parquet(path).select(*scoring.ROLLUP_COLUMNS)
+    return spark.read.parquet(*paths).select(*scoring.ROLLUP_COLUMNS)

@@ -54,12 +54,12 @@ def test_refresh_equals_batch_across_batches_and_restarts(spark):
     for f in files[:3]:
         shutil.copy(f, log_dir)
     _run_refresh(spark, log_dir, out_dir, t.violation_codes, t.establishment_dim)
-    first_versions = refresh.snapshot_versions(spark, os.path.join(out_dir, "facts"))
+    first_versions = refresh.published_versions(spark, out_dir)
     assert len(first_versions) == 3
     for f in files[3:]:
         shutil.copy(f, log_dir)
     _run_refresh(spark, log_dir, out_dir, t.violation_codes, t.establishment_dim)
-    versions = refresh.snapshot_versions(spark, os.path.join(out_dir, "facts"))
+    versions = refresh.published_versions(spark, out_dir)
     assert len(versions) == 5
 
     ctx = Inspections(spark, base)
@@ -70,7 +70,7 @@ def test_refresh_equals_batch_across_batches_and_restarts(spark):
 
     # A restart with no new file publishes nothing.
     _run_refresh(spark, log_dir, out_dir, t.violation_codes, t.establishment_dim)
-    assert refresh.snapshot_versions(spark, os.path.join(out_dir, "facts")) == versions
+    assert refresh.published_versions(spark, out_dir) == versions
 
 
 def test_late_history_row_replaces_later_duplicate(spark):
