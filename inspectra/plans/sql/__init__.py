@@ -394,3 +394,43 @@ SELECT count(*) AS total,
        (SELECT count(*) FROM geocode_cache WHERE status = 'Tie') AS tie,
        (SELECT count(*) FROM geocode_cache WHERE status = 'Parse_Error') AS parse_error
 FROM coords"""
+
+# Visits newest first with decoded violation texts.
+VISIT_DETAIL_SQL = f"""
+WITH h AS ({VISIT_HISTORIES_SQL}),
+cm AS (
+  SELECT CAST(CAST(trunc(TRY_CAST(code AS DOUBLE)) AS BIGINT) AS VARCHAR) AS k, explanation
+  FROM violation_codes WHERE TRY_CAST(code AS DOUBLE) IS NOT NULL),
+x AS (SELECT permit, seq, unnest(codes) AS c, generate_subscripts(codes, 1) AS i FROM h),
+d AS (
+  SELECT x.permit, x.seq, list(coalesce(cm.explanation, 'Code ' || x.c) ORDER BY x.i) AS details
+  FROM x LEFT JOIN cm ON cm.k = CAST(CAST(trunc(TRY_CAST(x.c AS DOUBLE)) AS BIGINT) AS VARCHAR)
+  GROUP BY x.permit, x.seq)
+SELECT h.permit, CAST(count(*) OVER (PARTITION BY h.permit) - h.seq + 1 AS INTEGER) AS newest,
+       h.inspection_date, h.inspection_type, h.score,
+       CASE WHEN h.score IS NULL THEN '' WHEN h.score >= 97 THEN 'good' WHEN h.score >= 90 THEN 'ok' ELSE 'bad' END
+         AS band,
+       CASE WHEN len(h.codes) > 0 THEN d.details WHEN h.score IS NULL THEN ['not scored']
+            ELSE ['no violations'] END AS details
+FROM h LEFT JOIN d ON d.permit = h.permit AND d.seq = h.seq"""
+
+# Repaired names from the history feed's valid lines.
+BEST_NAMES_SQL = with_facts("""
+, named AS (
+  SELECT permit, establishment_name AS name, inspection_date, feed_rank, scrape_date, source_file, row_no
+  FROM lines WHERE reason = 'valid' AND feed_rank = 1 AND establishment_name IS NOT NULL),
+per_name AS (
+  SELECT permit, name,
+         min((inspection_date, feed_rank, scrape_date, source_file, row_no)) AS first_seen,
+         max((inspection_date, feed_rank, scrape_date, source_file, row_no)) AS last_seen
+  FROM named GROUP BY permit, name),
+latest AS (
+  SELECT permit, arg_max(name, last_seen) AS latest FROM per_name GROUP BY permit),
+stems AS (SELECT permit, latest, regexp_replace(upper(latest), '[ &\\-,(]+$', '') AS stem FROM latest),
+best AS (
+  SELECT s.permit, arg_min(p.name, (-length(p.name), p.first_seen)) AS best
+  FROM stems s JOIN per_name p ON p.permit = s.permit
+  WHERE starts_with(upper(p.name), s.stem) AND length(p.name) > length(s.latest)
+  GROUP BY s.permit)
+SELECT s.permit, coalesce(b.best, s.latest) AS establishment_name
+FROM stems s LEFT JOIN best b ON b.permit = s.permit""")

@@ -136,3 +136,29 @@ def test_douglas_peucker_tolerance(spark):
     xs, ys = np.array([0.0, 1.0, 2.0]), np.array([0.0, 0.5, 0.0])
     assert list(boundaries.douglas_peucker(xs, ys, 0.5)) == [0, 2]
     assert list(boundaries.douglas_peucker(xs, ys, 0.4)) == [0, 1, 2]
+
+
+def test_approximate_insights_within_their_bounds(spark):
+    import os
+    from inspectra.plans import facts as fact_jobs, insights as insight_jobs
+    from inspectra.plans.context import Inspections
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ctx = Inspections(spark, base)
+    scored = ctx.scored.filter("inspection_date >= DATE'2005-01-01'").select(
+        F.year("inspection_date").alias("year"), "score").toPandas()
+    approx = {r.year: r for r in insight_jobs.approx_yearly_quantiles(spark, base).collect()}
+    exact_n = scored.groupby("year").size()
+    assert set(approx) == {y for y, n in exact_n.items() if n > 200}
+    for year, r in approx.items():
+        s = np.sort(scored[scored.year == year].score.values)
+        n = len(s)
+        assert r.n == n
+        for q, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo, hi = np.searchsorted(s, v, "left"), np.searchsorted(s, v, "right")
+            assert hi > lo                                   # a score present in the year
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n   # rank within 1% of n
+    exact = ctx.facts.groupBy(F.year("inspection_date").alias("year")).agg(
+        F.count_distinct("permit").alias("n")).toPandas().set_index("year").n
+    est = {r.year: r.permits for r in fact_jobs.approx_permits_by_year(spark, base).collect()}
+    within = [abs(est[y] - exact[y]) <= 0.05 * exact[y] for y in exact.index]
+    assert set(est) == set(exact.index) and sum(within) >= 0.95 * len(within)
