@@ -6,16 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import cleaning, entities, ingest, insights
+from ..session import scratch_dir
 from ..sources import Tables
 from .context import Inspections
 
 
-def raw_to_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Valid raw lines, one row per cited code, deduplicated, with names and code text."""
-    return Inspections(spark, base).facts
+def raw_to_facts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw log into the published facts and write them.
+
+    Valid raw lines become one row per cited code, deduplicated, with
+    canonical names and code text. The facts (by inspection year) and the
+    rejected lines (with their reason) are written under ``out_dir`` (a
+    fresh folder under the checkpoint folder by default), replacing what
+    was there; the written facts are returned.
+    """
+    return build_facts(spark, base, out_dir or scratch_dir(spark, "facts"))
 
 
 def build_facts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -33,7 +42,8 @@ def build_facts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
      .partitionBy("year").parquet(facts_path))
     (cleaning.rejected_lines(ctx.raw).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("reason").parquet(rejects_path))
-    return spark.read.schema(schemas.FACTS.add("year", "int")).parquet(facts_path).select(*schemas.FACT_COLUMNS)
+    stored = T.StructType(schemas.FACTS.fields + [T.StructField("year", T.IntegerType())])
+    return spark.read.schema(stored).parquet(facts_path).select(*schemas.FACT_COLUMNS)
 
 
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -98,12 +108,17 @@ def best_names(spark: SparkSession, base: str) -> DataFrame:
     return entities.best_names(entities.history_rows(Tables(spark, base).inspection_log))
 
 
-def build_establishments(spark: SparkSession, base: str) -> DataFrame:
-    """The establishment dimension derived from history rows."""
+def establishment_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """The establishment dimension derived from history rows (not written)."""
     return entities.build_establishments(entities.history_rows(Tables(spark, base).inspection_log))
 
 
-def write_establishments(spark: SparkSession, base: str, out_path: str) -> DataFrame:
-    """Write the dimension, replacing the previous one, and return it read back."""
-    build_establishments(spark, base).write.mode("overwrite").parquet(out_path)
+def build_establishments(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Build the establishment dimension, write it replacing the previous one, and return it read back.
+
+    ``out_path`` defaults to a fresh folder under the checkpoint folder.
+    """
+    out_path = out_path or scratch_dir(spark, "establishments")
+    establishment_dimension(spark, base).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import histories, insights, scoring
+from ..operators import histories, insights, publish, scoring
+from ..session import scratch_dir
+from . import site
 from .context import Inspections
 
 
@@ -45,9 +47,17 @@ def top_violations(spark: SparkSession, base: str) -> DataFrame:
     return insights.top_violations(Inspections(spark, base).facts)
 
 
-def establishment_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Published profile per scored establishment."""
-    ctx = Inspections(spark, base)
+def establishment_profiles(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Published profile per scored establishment, exported with the as-of date and half-life.
+
+    The profiles are written as compact JSON records with a header record
+    holding the as-of date and the half-life in years (two), under
+    ``out_dir`` (a fresh folder under the checkpoint folder by default).
+    Returns the profiles.
+    """
+    ctx = Inspections(spark, base, materialise=True)
+    records = publish.profile_records(ctx.rollup, ctx.establishments, ctx.visits, ctx.half_life_days)
+    site.write_site_json(records, out_dir or scratch_dir(spark, "profiles"))
     return scoring.establishment_profiles(ctx.rollup, ctx.establishments)
 
 

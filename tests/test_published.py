@@ -79,3 +79,31 @@ def test_append_raw_accumulates_live_and_replaces_history(spark):
     back = spark.read.parquet(out)
     counts = {(r.feed, str(r.scrape_date)): r["count"] for r in back.groupBy("feed", "scrape_date").count().collect()}
     assert counts == {("live", "2025-01-01"): 2, ("live", "2025-02-01"): 2, ("history", "2025-02-01"): 4}
+
+
+def test_facts_job_writes_and_reruns_identically(spark):
+    from inspectra.plans import facts
+    out = tempfile.mkdtemp(prefix="facts-out-")
+    first = sorted(map(lambda r: tuple(map(str, r)), facts.raw_to_facts(spark, data_dir("odd"), out).collect()))
+    second = sorted(map(lambda r: tuple(map(str, r)), facts.raw_to_facts(spark, data_dir("odd"), out).collect()))
+    assert first == second
+    assert {d.split("=")[0] for d in os.listdir(os.path.join(out, "facts")) if "=" in d} == {"year"}
+    reasons = {d.split("=")[1] for d in os.listdir(os.path.join(out, "rejects")) if "=" in d}
+    assert reasons <= {"header", "bad_permit", "bad_date"} and reasons
+
+
+def test_facts_job_fails_without_a_required_column(spark):
+    from inspectra.plans import facts
+    folder = tempfile.mkdtemp(prefix="narrow-log-")
+    log = spark.read.parquet(os.path.join(data_dir("sf0.001"), "inspection_log.parquet")).drop("score")
+    log.write.parquet(os.path.join(folder, "inspection_log.parquet"))
+    with pytest.raises(MissingColumnsError):
+        facts.raw_to_facts(spark, folder, tempfile.mkdtemp(prefix="facts-out-"))
+
+
+def test_dimension_job_replaces_previous(spark):
+    from inspectra.plans import facts
+    out = os.path.join(tempfile.mkdtemp(prefix="dim-"), "dim")
+    a = facts.build_establishments(spark, data_dir("odd"), out).count()
+    b = facts.build_establishments(spark, data_dir("odd"), out).count()
+    assert a == b == spark.read.parquet(out).count()
