@@ -434,3 +434,22 @@ best AS (
   GROUP BY s.permit)
 SELECT s.permit, coalesce(b.best, s.latest) AS establishment_name
 FROM stems s LEFT JOIN best b ON b.permit = s.permit""")
+
+# Every distinct violations cell read leniently and strictly, split by the catalogue.
+PARSE_VIOLATION_CODES_SQL = """
+WITH cat AS (SELECT list(code) AS codes FROM violation_codes),
+cells AS (SELECT DISTINCT violations FROM inspection_log WHERE violations IS NOT NULL),
+lenient AS (
+  SELECT violations,
+         list_filter(list_transform(regexp_extract_all(violations, '\\S+'), lambda t: split_part(t, '/', 1)),
+                     lambda t: t <> '' AND t <> '0') AS lenient
+  FROM cells),
+strict AS (
+  SELECT *, list_filter(list_transform(list_filter(lenient, lambda t: regexp_full_match(t, '[0-9]+')),
+                                       lambda t: regexp_replace(t, '^0+', '')),
+                        lambda t: t <> '') AS strict
+  FROM lenient)
+SELECT violations, lenient, strict,
+       list_filter(strict, lambda t: list_contains(cat.codes, t)) AS valid,
+       list_filter(strict, lambda t: NOT list_contains(cat.codes, t)) AS rejected
+FROM strict, cat"""
