@@ -149,3 +149,29 @@ def test_landing_stream_in_time_order_equals_batch(spark):
     for row in landing.read_manifest(spark, out_dir).collect():
         with open(os.path.join(out_dir, "files", row.version_name), "rb") as fh:
             assert hashlib.md5(fh.read()).hexdigest() == row.md5
+
+
+def test_landing_stream_extracts_accepted_reports(spark):
+    from inspectra.operators import reports
+    base = data_dir("odd")
+    t = Tables(spark, base)
+    work = tempfile.mkdtemp(prefix="landing-extract-")
+    land = os.path.join(work, "land")
+    os.makedirs(land)
+    table = pq.read_table(t.path("landed_files")).sort_by([("modified", "ascending"), ("file_id", "ascending")])
+    for i, idx in enumerate(np.array_split(np.arange(table.num_rows), 2)):
+        pq.write_table(table.take(pa.array(idx)), os.path.join(land, f"part-{i:03d}.parquet"))
+        os.utime(os.path.join(land, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    prior = spark.createDataFrame([], "permit string, address string, food_or_retail string")
+    out_dir = os.path.join(work, "out")
+    q = landing.ingest_landed_stream(landing.landed_table_stream(spark, land, files_per_batch=1), out_dir,
+                                     os.path.join(out_dir, "_checkpoint"),
+                                     extract=lambda rows: reports.extract_current(rows, prior))
+    q.awaitTermination()
+    got = landing.read_raw(spark, out_dir)
+    status = landing_ops.landed_report_status(t.landed_files).filter("accepted")
+    files = status.join(t.landed_files.select("file_id", "content"), "file_id").select(
+        F.col("version_name").alias("source_file"), "content")
+    want = reports.extract_current(landing_ops.csv_report_rows(files), prior)
+    assert got.count() > 0
+    assert not diff(rows_of(got.toPandas(), got.columns), rows_of(want.toPandas(), got.columns))
