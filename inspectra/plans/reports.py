@@ -64,3 +64,8 @@ def backfill_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated backfill visits per year."""
     t = Tables(spark, base)
     return reports.backfill_by_year(t.report_rows, t.violation_codes)
+
+
+def report_layouts(spark: SparkSession, base: str) -> DataFrame:
+    """Per workbook sheet, the reader that can use it and the fields each reader misses."""
+    return reports.layout_report(Tables(spark, base).report_rows)

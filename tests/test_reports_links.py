@@ -337,3 +337,13 @@ def test_resolve_addresses_gives_up_after_tries(spark):
 
     work = spark.createDataFrame([("12 OAK ST", "101", "46107")], "address string, permit string, zip string")
     assert geocode.resolve_addresses(work, resolver, "TOWN", "ST", partitions=1).count() == 0
+
+
+def test_layout_report(spark):
+    got = {(r.source_file, r.sheet_name): r for r in reports.layout_report(_rows(spark)).collect()}
+    assert got[("r/current/c.xlsx", "Establishments")].readable_as == "current"
+    early = got[("r/early/a.xlsx", "Sheet1")]
+    assert early.readable_as == "history" and "permit" in early.missing_current
+    assert early.missing_history == ["zip", "food_or_retail", "est_type"]
+    assert got[("r/middle/b.xlsx", "Report Filters")].readable_as == "unreadable"
+    assert got[("r/misc/d.xlsx", "Sheet1")].readable_as == "unreadable"
