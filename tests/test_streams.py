@@ -175,3 +175,32 @@ def test_landing_stream_extracts_accepted_reports(spark):
     want = reports.extract_current(landing_ops.csv_report_rows(files), prior)
     assert got.count() > 0
     assert not diff(rows_of(got.toPandas(), got.columns), rows_of(want.toPandas(), got.columns))
+
+
+def test_landing_folder_stream(spark):
+    # Made-up report files landing three times under one name, in time order.
+    work = tempfile.mkdtemp(prefix="landing-folder-")
+    land = os.path.join(work, "land")
+    header = "Permit Number (No.),Name,Type,Name.1,City Zip,Inspection Type,Inspection Date,Score,Violations\n"
+    bodies = [header + '101,"BLUE FIG",605,,TOWN 46107,1,2025-04-18,84,29\n',
+              header + '101,"BLUE FIG",605,,TOWN 46107,1,2025-04-18,84,29\n',
+              header + '102,"RED HEN",605,"RED HEN CAFE",TOWN 46101,2,2025-05-01,97,\n']
+    for i, body in enumerate(bodies):
+        folder = os.path.join(land, f"drop{i}")
+        os.makedirs(folder)
+        path = os.path.join(folder, "report.csv")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+        os.utime(path, (1_700_000_000 + i * 86_400, 1_700_000_000 + i * 86_400))
+    out_dir = os.path.join(work, "out")
+    from inspectra.operators import reports
+    prior = spark.createDataFrame([("101", "12 OAK ST", "FOOD")], "permit string, address string, "
+                                                                  "food_or_retail string")
+    q = landing.ingest_landed_stream(landing.landed_folder_stream(spark, land, files_per_batch=1), out_dir,
+                                     os.path.join(out_dir, "_checkpoint"),
+                                     extract=lambda rows: reports.extract_current(rows, prior))
+    q.awaitTermination()
+    log = landing.read_log(spark, out_dir).orderBy("modified").collect()
+    assert [r.status for r in log] == ["new", "unchanged", "changed"]
+    raw = sorted((r.permit, r.establishment_name, r.address) for r in landing.read_raw(spark, out_dir).collect())
+    assert raw == [("101", "BLUE FIG 605", "12 OAK ST"), ("102", "RED HEN CAFE", None)]
