@@ -347,3 +347,22 @@ def test_layout_report(spark):
     assert early.missing_history == ["zip", "food_or_retail", "est_type"]
     assert got[("r/middle/b.xlsx", "Report Filters")].readable_as == "unreadable"
     assert got[("r/misc/d.xlsx", "Sheet1")].readable_as == "unreadable"
+
+
+def test_backfill_rows_flow_into_facts(spark):
+    import os
+    import tempfile
+    from inspectra import schemas
+    from inspectra.operators import cleaning
+    from inspectra.sources import published
+    until = F.lit("2025-12-31").cast("date")
+    history = reports.backfill_history(_rows(spark), _codes(spark), until)
+    raw = reports.history_as_raw(history, F.lit("2026-01-01").cast("date"))
+    assert raw.columns == schemas.RAW_LOG.fieldNames()
+    out = os.path.join(tempfile.mkdtemp(prefix="raw-log-"), "raw")
+    published.append_raw(raw, out)
+    log = spark.read.parquet(out).select(*schemas.RAW_LOG.fieldNames())
+    facts = cleaning.raw_to_facts(log, _codes(spark), spark.createDataFrame([], schemas.ESTABLISHMENTS))
+    got = sorted((r.permit, r.inspection_date.isoformat(), r.cited_code) for r in facts.collect())
+    assert got == [("101", "2009-04-02", "21"), ("101", "2009-04-02", "7"), ("101", "2012-07-06", None),
+                   ("103", "2024-03-05", "10"), ("103", "2024-03-05", "9")]
