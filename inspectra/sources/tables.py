@@ -140,7 +140,10 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     shuffle. Large inputs already arrive in many splits and are returned
     unchanged, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) keep the input as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
