@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import cleaning, entities, ingest, insights
-from ..session import scratch_dir
+from ..session import fresh_folder, scratch_dir
 from ..sources import Tables
 from .context import Inspections
 
@@ -20,28 +20,28 @@ def raw_to_facts(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
     Valid raw lines become one row per cited code, deduplicated, with
     canonical names and code text. The facts (by inspection year) and the
-    rejected lines (with their reason) are written under ``out_dir`` (a
-    fresh folder under the checkpoint folder by default), replacing what
-    was there; the written facts are returned.
+    rejected lines (with their reason) are written into new folders under
+    ``out_dir`` (a fresh folder under the checkpoint folder by default);
+    earlier runs' folders are kept. The written facts are returned.
     """
     return build_facts(spark, base, out_dir or scratch_dir(spark, "facts"))
 
 
 def build_facts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Write the facts (partitioned by inspection year) and the rejected lines.
+    """Write the facts (partitioned by inspection year) and the rejected lines (by reason).
 
-    Both are overwritten, and the result depends only on the input, so
-    running the job again on the same input leaves the same tables.
-    Returns the written facts, read back.
+    Each run writes new folders ``facts-<time>-<id>`` and ``rejects-<time>-<id>``
+    under ``out_dir`` and never removes earlier ones; the newest complete
+    folder is the current table (``newest_folder``). The result depends only
+    on the input, so running the job again on the same input publishes the
+    same tables. Returns the written facts, read back.
     """
     ctx = Inspections(spark, base)
-    facts_path = os.path.join(out_dir, "facts")
-    rejects_path = os.path.join(out_dir, "rejects")
+    facts_path = fresh_folder(out_dir, "facts")
+    rejects_path = fresh_folder(out_dir, "rejects")
     (ctx.facts.withColumn("year", F.year("inspection_date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(facts_path))
-    (cleaning.rejected_lines(ctx.raw).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("reason").parquet(rejects_path))
+     .write.mode("errorifexists").partitionBy("year").parquet(facts_path))
+    (cleaning.rejected_lines(ctx.raw).write.mode("errorifexists").partitionBy("reason").parquet(rejects_path))
     stored = T.StructType(schemas.FACTS.fields + [T.StructField("year", T.IntegerType())])
     return spark.read.schema(stored).parquet(facts_path).select(*schemas.FACT_COLUMNS)
 
@@ -114,11 +114,14 @@ def establishment_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_establishments(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
-    """Build the establishment dimension, write it replacing the previous one, and return it read back.
+    """Build the establishment dimension, write it, and return it read back.
 
-    ``out_path`` defaults to a fresh folder under the checkpoint folder.
+    Each run writes a new ``establishments-<time>-<id>`` folder under
+    ``out_path`` (a fresh folder under the checkpoint folder by default);
+    the newest complete one replaces the previous dimension for readers
+    (``newest_folder``), and nothing is deleted.
     """
-    out_path = out_path or scratch_dir(spark, "establishments")
-    establishment_dimension(spark, base).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    path = fresh_folder(out_path or scratch_dir(spark, "establishments"), "establishments")
+    establishment_dimension(spark, base).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 

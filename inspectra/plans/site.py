@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit, publish
-from ..session import scratch_dir
+from ..session import fresh_folder, scratch_dir
 from .context import Inspections
 
 
@@ -19,20 +19,21 @@ def publish_site_data(spark: SparkSession, base: str) -> DataFrame:
                                 ctx.tables.boundary_features, ctx.half_life_days)
 
 
-def write_site_json(records: DataFrame, out_dir: str) -> None:
-    """Write records as JSON-lines text, one folder per document, replacing earlier output."""
-    (records.select("document", "record").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("document").text(out_dir))
+def write_site_json(records: DataFrame, out_dir: str) -> str:
+    """Write records as JSON-lines text, one folder per document, into a new ``site-...``
+    folder under ``out_dir`` (earlier exports are kept); returns that folder."""
+    path = fresh_folder(out_dir, "site")
+    records.select("document", "record").write.mode("errorifexists").partitionBy("document").text(path)
+    return path
 
 
 def export_site_json(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the site's JSON documents under ``out_dir`` and report what was written.
+    """Write the site's JSON documents into a new folder under ``out_dir`` and report what was written.
 
     Returns one row per document: the folder, the number of records and
     their total size in bytes, read back from the written files.
     """
-    out_dir = out_dir or scratch_dir(spark, "site")
-    write_site_json(publish_site_data(spark, base), out_dir)
+    out_dir = write_site_json(publish_site_data(spark, base), out_dir or scratch_dir(spark, "site"))
     written = spark.read.text(out_dir)
     return (written.groupBy("document").agg(F.count(F.lit(1)).alias("records"),
                                             F.sum(F.octet_length("value") + 1).alias("bytes"))

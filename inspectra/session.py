@@ -74,3 +74,28 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def fresh_folder(root: str, name: str) -> str:
+    """A new, uniquely named folder path ``root/name-<time>-<id>`` (not created yet).
+
+    Jobs write each output into a fresh folder instead of overwriting: a
+    path a caller passes in is never deleted, and readers take the newest
+    complete folder (``newest_folder``), so a rerun replaces the previous
+    output without removing it.
+    """
+    import time
+    return os.path.join(root, f"{name}-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest complete ``name-...`` folder under ``root`` (one with Spark's _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    done = [st.getPath().toString() for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(name + "-")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return sorted(done)[-1] if done else None

@@ -90,7 +90,10 @@ def read_published(spark: SparkSession, path: str, kind: str, fmt: str = "csv")
 
 
 def write_published(df: DataFrame, path: str, kind: str, fmt: str = "csv") -> None:
-    """Overwrite ``path`` with ``df`` under the published headers, dates as ISO text."""
+    """Write ``df`` to the new path ``path`` under the published headers, dates as ISO text.
+
+    An existing path is an error: nothing a caller names is deleted.
+    """
     out = []
     for header, col, t in PUBLISHED[kind]:
         if col not in df.columns:
@@ -99,7 +102,7 @@ def write_published(df: DataFrame, path: str, kind: str, fmt: str = "csv") -> No
         if t == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         out.append(c.alias(header))
-    writer = df.select(*out).write.mode("overwrite")
+    writer = df.select(*out).write.mode("errorifexists")
     if fmt == "csv":
         writer = writer.options(header="true", escape='"', quote='"', emptyValue="",
                                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
@@ -109,13 +112,10 @@ def write_published(df: DataFrame, path: str, kind: str, fmt: str = "csv") -> No
 def append_raw(rows: DataFrame, path: str) -> None:
     """Add raw log rows (the raw log layout) under ``path``, partitioned by feed and scrape date.
 
-    Live rows are appended, so history across reporting periods accumulates
-    (deduplication happens when facts are built). The history feed is
-    rebuilt as a whole by each backfill, so its rows replace the previous
-    history feed instead.
+    Rows are only ever appended, so history across reporting periods
+    accumulates and nothing under ``path`` is removed. A backfill run again
+    appends its rows again under its new scrape date; building the facts
+    keeps the first copy of every line in report order, so the facts do not
+    change.
     """
-    live = rows.filter(F.col("feed") != "history")
-    history = rows.filter(F.col("feed") == "history")
-    live.write.mode("append").partitionBy("feed", "scrape_date").parquet(path)
-    (history.drop("feed").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("scrape_date").parquet(f"{path.rstrip('/')}/feed=history"))
+    rows.write.mode("append").partitionBy("feed", "scrape_date").parquet(path)

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from inspectra.session import newest_folder
 from inspectra.sources import published
 from inspectra.sources.tables import MissingColumnsError
 
@@ -65,7 +66,7 @@ def test_absent_cache_is_empty_and_missing_columns_are_null(spark):
     assert (r.permit, r.query, r.status, r.matched_address, r.lat) == ("101", "12 OAK ST", "Match", None, None)
 
 
-def test_append_raw_accumulates_live_and_replaces_history(spark):
+def test_append_raw_only_appends(spark):
     from inspectra import schemas
     out = os.path.join(tempfile.mkdtemp(prefix="rawlog-"), "raw")
 
@@ -78,7 +79,8 @@ def test_append_raw_accumulates_live_and_replaces_history(spark):
     published.append_raw(rows("live", "2025-02-01", 2).unionByName(rows("history", "2025-02-01", 4)), out)
     back = spark.read.parquet(out)
     counts = {(r.feed, str(r.scrape_date)): r["count"] for r in back.groupBy("feed", "scrape_date").count().collect()}
-    assert counts == {("live", "2025-01-01"): 2, ("live", "2025-02-01"): 2, ("history", "2025-02-01"): 4}
+    assert counts == {("live", "2025-01-01"): 2, ("live", "2025-02-01"): 2, ("history", "2025-01-01"): 3,
+                      ("history", "2025-02-01"): 4}
 
 
 def test_facts_job_writes_and_reruns_identically(spark):
@@ -87,8 +89,13 @@ def test_facts_job_writes_and_reruns_identically(spark):
     first = sorted(map(lambda r: tuple(map(str, r)), facts.raw_to_facts(spark, data_dir("odd"), out).collect()))
     second = sorted(map(lambda r: tuple(map(str, r)), facts.raw_to_facts(spark, data_dir("odd"), out).collect()))
     assert first == second
-    assert {d.split("=")[0] for d in os.listdir(os.path.join(out, "facts")) if "=" in d} == {"year"}
-    reasons = {d.split("=")[1] for d in os.listdir(os.path.join(out, "rejects")) if "=" in d}
+    facts_dirs = sorted(d for d in os.listdir(out) if d.startswith("facts-"))
+    assert len(facts_dirs) == 2                      # the earlier run's output is kept, not deleted
+    newest = newest_folder(spark, out, "facts").replace("file:", "")
+    assert newest.endswith(facts_dirs[-1])
+    assert {d.split("=")[0] for d in os.listdir(newest) if "=" in d} == {"year"}
+    rejects = newest_folder(spark, out, "rejects").replace("file:", "")
+    reasons = {d.split("=")[1] for d in os.listdir(rejects) if "=" in d}
     assert reasons <= {"header", "bad_permit", "bad_date"} and reasons
 
 
@@ -101,9 +108,9 @@ def test_facts_job_fails_without_a_required_column(spark):
         facts.raw_to_facts(spark, folder, tempfile.mkdtemp(prefix="facts-out-"))
 
 
-def test_dimension_job_replaces_previous(spark):
+def test_dimension_job_publishes_new_folder(spark):
     from inspectra.plans import facts
     out = os.path.join(tempfile.mkdtemp(prefix="dim-"), "dim")
     a = facts.build_establishments(spark, data_dir("odd"), out).count()
     b = facts.build_establishments(spark, data_dir("odd"), out).count()
-    assert a == b == spark.read.parquet(out).count()
+    assert a == b == spark.read.parquet(newest_folder(spark, out, "establishments")).count()

@@ -39,7 +39,7 @@ def test_export_round_trip(spark):
     summary = {r.document: r for r in site.export_site_json(spark, base, out).collect()}
     records = site.publish_site_data(spark, base).toPandas()
     for doc, group in records.groupby("document"):
-        folder = os.path.join(out, f"document={doc}")
+        folder = summary[doc].path
         lines = []
         for name in sorted(os.listdir(folder)):
             if name.startswith("part-"):
