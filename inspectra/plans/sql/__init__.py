@@ -453,3 +453,52 @@ SELECT violations, lenient, strict,
        list_filter(strict, lambda t: list_contains(cat.codes, t)) AS valid,
        list_filter(strict, lambda t: NOT list_contains(cat.codes, t)) AS rejected
 FROM strict, cat"""
+
+# Which reader can use each sheet, and the fields each reader misses.
+REPORT_LAYOUTS_SQL = """
+WITH sheets AS (
+  SELECT source_file, sheet_name, any_value(header) AS header FROM report_rows GROUP BY 1, 2),
+cells AS (
+  SELECT source_file, sheet_name, i - 1 AS pos, regexp_replace(lower(header[i]), '[^a-z0-9]', '', 'g') AS h
+  FROM sheets, generate_series(1, len(header)) AS t(i)),
+rules(reader, field, ord, prio, k1, k2, x1, x2) AS (VALUES
+  ('current', 'permit', 1, 1, 'permit', NULL, NULL, NULL), ('current', 'city', 2, 1, 'city', NULL, NULL, NULL),
+  ('current', 'inspection_type', 3, 1, 'inspection', 'type', NULL, NULL),
+  ('current', 'date', 4, 1, 'date', NULL, NULL, NULL), ('current', 'score', 5, 1, 'score', NULL, NULL, NULL),
+  ('current', 'violations', 6, 1, 'violation', NULL, NULL, NULL),
+  ('history', 'permit', 1, 1, 'permit', NULL, NULL, NULL), ('history', 'permit', 1, 2, 'est', 'number', NULL, NULL),
+  ('history', 'date', 2, 1, 'inspection', 'date', NULL, NULL), ('history', 'date', 2, 2, 'date', NULL, 'open', NULL),
+  ('history', 'inspection_type', 3, 1, 'inspection', 'type', NULL, NULL),
+  ('history', 'score', 4, 1, 'score', NULL, NULL, NULL), ('history', 'violations', 5, 1, 'violation', NULL, NULL, NULL),
+  ('history', 'zip', 6, 1, 'zip', NULL, NULL, NULL), ('history', 'zip', 6, 2, 'city', NULL, NULL, NULL),
+  ('history', 'address', 7, 1, 'premise', 'address', NULL, NULL), ('history', 'address', 7, 2, 'address', NULL, NULL, NULL),
+  ('history', 'food_or_retail', 8, 1, 'rfinsp', NULL, NULL, NULL),
+  ('history', 'est_type', 9, 1, 'esttype', NULL, NULL, NULL),
+  ('history', 'est_type', 9, 2, 'type', NULL, 'inspection', 'est'),
+  ('history', 'name', 10, 1, 'premise', 'name', NULL, NULL)),
+fields AS (SELECT DISTINCT reader, field, ord FROM rules),
+hits AS (
+  SELECT c.source_file, c.sheet_name, r.reader, r.field, arg_min(c.pos, r.prio * 100000 + c.pos) AS pos
+  FROM cells c JOIN rules r
+    ON contains(c.h, r.k1) AND (r.k2 IS NULL OR contains(c.h, r.k2))
+   AND (r.x1 IS NULL OR NOT contains(c.h, r.x1)) AND (r.x2 IS NULL OR NOT contains(c.h, r.x2))
+  GROUP BY 1, 2, 3, 4),
+grid AS (
+  SELECT s.source_file, s.sheet_name, len(s.header) AS width, f.reader, f.field, f.ord, h.pos
+  FROM sheets s CROSS JOIN fields f
+  LEFT JOIN hits h ON h.source_file = s.source_file AND h.sheet_name = s.sheet_name
+   AND h.reader = f.reader AND h.field = f.field),
+per_sheet AS (
+  SELECT source_file, sheet_name, any_value(width) AS width,
+         list(field ORDER BY ord) FILTER (WHERE reader = 'current' AND pos IS NULL) AS missing_current,
+         list(field ORDER BY ord) FILTER (WHERE reader = 'history' AND pos IS NULL) AS missing_history,
+         max(pos) FILTER (WHERE reader = 'history' AND field = 'permit') AS permit_pos,
+         max(pos) FILTER (WHERE reader = 'history' AND field = 'zip') AS zip_pos,
+         max(pos) FILTER (WHERE reader = 'history' AND field = 'name') AS name_pos
+  FROM grid GROUP BY 1, 2)
+SELECT source_file, sheet_name,
+       CASE WHEN len(coalesce(missing_current, [])) = 0 THEN 'current'
+            WHEN permit_pos IS NOT NULL AND (name_pos IS NOT NULL OR coalesce(zip_pos, width) > permit_pos + 1)
+            THEN 'history' ELSE 'unreadable' END AS readable_as,
+       coalesce(missing_current, []) AS missing_current, coalesce(missing_history, []) AS missing_history
+FROM per_sheet"""
