@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
     Each round hands the smallest label to the neighbours and then follows the
     label's own label, so the rounds grow with the logarithm of a chain's length.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = saved(links.select(ways.alias("way")).select("way.*").distinct(), "links")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label"))
                    .withColumn("moved", F.lit(True)), "labels")
     while not labels.where("moved").isEmpty():

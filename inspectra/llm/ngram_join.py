@@ -24,6 +24,7 @@ from .components import components
 from .words import hashed_words, mix
 
 COUNTERS = 1 << 18  # of the frequency estimate that orders the n-grams
+MEMBER_BITS = 1 << 25  # of the bitmap that picks the texts to multiply
 BLOCK_ROWS = 1024
 BLOCK_GRAMS = 1 << 18
 DENSE = 64  # documents holding an n-gram, from which its column is multiplied as a dense one
@@ -115,6 +116,34 @@ def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", te
                                    "first array<bigint>")
 
 
+def _gram_texts(docs: DataFrame, members: DataFrame, words: int, text: str) -> DataFrame:
+    """(node, grams) of at least the documents whose node is among ``members``.
+
+    A bitmap of fixed size tells which sets may be, so the texts stay where they are.
+    """
+    bit = F.pmod(F.col("node"), F.lit(MEMBER_BITS)) + 1  # bitmap positions count from 1
+    parts = members.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bitmap = np.zeros(MEMBER_BITS // 8, np.uint8)
+    for part in parts:
+        bits = np.frombuffer(part["bits"], np.uint8)
+        bitmap[(part["part"] - 1) * len(bits):][:len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for own in _gram_sets(batch.column(0), words):
+                node = _digest(own)[0]
+                at = node % MEMBER_BITS
+                if shared.value[at // 8] >> (at % 8) & 1:
+                    made.append((node, own.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in made], pa.int64()),
+                                              pa.array([x[1] for x in made], pa.binary())], ["node", "grams"])
+
+    return docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(grams, "node bigint, grams binary")
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The matrix of overlap sizes, from the product of the incidence matrix with its transpose."""
     m = len(sets)
@@ -202,17 +231,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
              .withColumn("task", F.when(F.col("alone"), F.pmod(F.xxhash64("component"), F.lit(groups)))
                          .otherwise(F.xxhash64("component", "low", "high"))))
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [(_digest(g)[0], g.tobytes()) for g in _gram_sets(batch.column(0), words)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in made], pa.int64()),
-                                              pa.array([x[1] for x in made], pa.binary())], ["node", "grams"])
-
-    wanted = members.select(F.col("id").alias("w")).distinct()
-    texts = (docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
-             .join(wanted, F.col("id").eqNullSafe(F.col("w"))).select("text"))
+    texts = _gram_texts(docs, members, words, text)
     links = saved(
-        placed.join(pairs, ["component", "block"]).join(texts.mapInArrow(grams, "node bigint, grams binary"), "node")
+        placed.join(pairs, ["component", "block"]).join(texts, "node")
         .select("task", "alone", "low", "high", "block", "node", "n", "copies", "grams")
         .groupBy("task", "alone", "low", "high").applyInPandas(
             lambda own: _product(own, percent), "a bigint, b bigint, links bigint"), "links")
