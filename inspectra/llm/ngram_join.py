@@ -3,8 +3,8 @@
 The product of the document by n-gram incidence matrix with its transpose holds
 every overlap. Only blocks that can reach the similarity are multiplied: two
 sets that are alike enough share one of their first n-grams in any common
-order, so documents are first gathered by these, with frequent n-grams ordered
-last. Inside a block overlaps are accumulated column by column, and a pair
+order, so documents are first gathered by these. Rare n-grams of rare
+words come first: unrelated texts hardly ever share one. Inside a block overlaps are accumulated column by column, and a pair
 counts as linked when its overlap reaches the bound that follows from the two
 sizes. Equal sets are one row of the matrix, and blocks return a spanning
 forest and link counts rather than pairs.
@@ -12,6 +12,8 @@ forest and link counts rather than pairs.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,29 +25,43 @@ from .common import packed, saved, table, unpacked
 from .components import components
 from .words import hashed_words, mix
 
-COUNTERS = 1 << 18  # of the frequency estimate that orders the n-grams
+WORD_COUNTERS = 1 << 20  # of the frequencies that order the n-grams
+GRAM_COUNTERS = 1 << 24
 MEMBER_BITS = 1 << 25  # of the bitmap that picks the texts to multiply
 BLOCK_ROWS = 1024
-BLOCK_GRAMS = 1 << 18
+BLOCK_GRAMS = 1 << 20
 DENSE = 64  # documents holding an n-gram, from which its column is multiplied as a dense one
 
 
-def _gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's n-grams; a shorter text is one n-gram, an empty one none."""
+def _gram_sets(texts: pa.Array, words: int, counts: tuple[np.ndarray, np.ndarray] | None = None
+               ) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each text's sorted distinct n-gram hashes; a shorter text is one n-gram, an empty one none.
+
+    With the estimated counts comes a number for each n-gram that is small for rare ones.
+    """
     for _, hashes, bounds in hashed_words(texts):
         grams = hashes[:max(len(hashes) - words + 1, 0)].copy()
         for k in range(1, words):
             grams = mix(grams * np.uint64(0xD6E8FEB86659FD93) + hashes[k:k + len(grams)])
+        if counts is not None:
+            each = counts[0][_cell(hashes, WORD_COUNTERS)]
+            common = words * np.log2(counts[1][_cell(grams, GRAM_COUNTERS)] + 1.0)
+            common += sum(each[k:k + len(grams)] for k in range(words))
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if stop - start >= words:
-                yield np.unique(grams[start:stop - words + 1])
+                own, at = np.unique(grams[start:stop - words + 1], return_index=True)
+                yield (own,) if counts is None else (own, common[start:stop - words + 1][at])
             elif stop > start:
                 short = np.uint64(stop - start)
                 for h in hashes[start:stop]:
                     short = mix(np.array([short]) * np.uint64(0xA0761D6478BD642F) + h)[0]
-                yield np.array([short])
+                yield np.array([short]), np.zeros(1)
             else:
-                yield np.empty(0, np.uint64)
+                yield np.empty(0, np.uint64), np.empty(0)
+
+
+def _cell(hashes: np.ndarray, cells: int) -> np.ndarray:
+    return (hashes & np.uint64(cells - 1)).astype(np.int64)
 
 
 def _digest(grams: np.ndarray) -> tuple[int, int]:
@@ -55,30 +71,44 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
                 int(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64)))
 
 
-def gram_frequencies(docs: DataFrame, words: int, text: str = "text") -> np.ndarray:
-    """Estimated frequencies of n-grams by the low bits of their hash, over all documents.
+def frequencies(docs: DataFrame, words: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Estimated frequencies of words (as logarithms) and n-grams (up to 255), by some bits of their hash.
 
-    They only order the n-grams, so an estimate costs time at worst, never a link.
+    All documents are counted, in tables of fixed size. They only order the
+    n-grams, so an estimate costs time at worst, never a link.
     """
-    parts = 16
+    parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        single, total = np.zeros(WORD_COUNTERS, np.uint32), np.zeros(GRAM_COUNTERS, np.uint8)
         for batch in batches:
-            for grams in _gram_sets(batch.column(0), words):
-                np.add.at(total, (grams % np.uint64(COUNTERS)).astype(np.int64), 1)
-        pieces = [p.astype("<u4").tobytes() for p in np.split(total, parts)]
+            for _, hashes, _ in hashed_words(batch.column(0)):
+                single += np.bincount(_cell(hashes, WORD_COUNTERS), minlength=WORD_COUNTERS).astype(np.uint32)
+            for grams, *_ in _gram_sets(batch.column(0), words):
+                cells = _cell(grams, GRAM_COUNTERS)
+                total[cells] += total[cells] < 255
+        pieces = [zlib.compress(w.tobytes() + g.tobytes(), 1)
+                  for w, g in zip(np.split(single, parts), np.split(total, parts))]
         yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(pieces, pa.binary())],
                                          ["part", "counts"])
 
+    cut = 4 * WORD_COUNTERS // parts
+
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in rows["counts"])
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [total.tobytes()]})
+        single, total = np.zeros(cut // 4), np.zeros(GRAM_COUNTERS // parts, np.int64)
+        for packed_counts in rows["counts"]:
+            both = zlib.decompress(packed_counts)
+            single += np.frombuffer(both[:cut], np.uint32)
+            total += np.frombuffer(both[cut:], np.uint8)
+        both = np.log2(single + 1).astype("<f4").tobytes() + np.minimum(total, 255).astype(np.uint8).tobytes()
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "counts": [both]})
 
     rows = (docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "part int, counts binary")
-            .groupBy("part").applyInPandas(add, "part int, counts binary").collect())  # 16 rows of fixed size
-    by_part = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in rows}
-    return np.concatenate([by_part[i] for i in range(parts)]) if by_part else np.zeros(COUNTERS, np.int64)
+            .groupBy("part").applyInPandas(add, "part int, counts binary").orderBy("part").collect())  # of fixed size
+    if not rows:
+        return np.zeros(WORD_COUNTERS, np.float32), np.zeros(GRAM_COUNTERS, np.uint8)
+    return (np.concatenate([np.frombuffer(r["counts"][:cut], "<f4") for r in rows]),
+            np.concatenate([np.frombuffer(r["counts"][cut:], np.uint8) for r in rows]))
 
 
 def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -88,20 +118,18 @@ def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", te
     first n - ceil(n * percent / 100) + 1 n-grams. Sets too small for any other
     set to be that close have none.
     """
-    frequency = gram_frequencies(docs, words, text)
-    broadcast = docs.sparkSession.sparkContext.broadcast(frequency)  # COUNTERS numbers, whatever the input
+    broadcast = docs.sparkSession.sparkContext.broadcast(frequencies(docs, words, text))  # of fixed size
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = broadcast.value
         for batch in batches:
             digests, sizes, first = [], [], []
-            for grams in _gram_sets(batch.column(1), words):
+            for grams, order in _gram_sets(batch.column(1), words, counts):
                 n = len(grams)
                 digests.append(_digest(grams))
                 sizes.append(n)
                 if n * (100 - percent) >= percent:
-                    order = np.argsort(counts[(grams % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                    first.append(grams[order[:n - -(-n * percent // 100) + 1]].view(np.int64))
+                    first.append(grams[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + 1]].view(np.int64))
                 else:
                     first.append(np.empty(0, np.int64))
             node, other = np.array(digests, np.int64).reshape(-1, 2).T
@@ -133,7 +161,7 @@ def _gram_texts(docs: DataFrame, members: DataFrame, words: int, text: str) -> D
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = []
-            for own in _gram_sets(batch.column(0), words):
+            for own, *_ in _gram_sets(batch.column(0), words):
                 node = _digest(own)[0]
                 at = node % MEMBER_BITS
                 if shared.value[at // 8] >> (at % 8) & 1:
@@ -205,10 +233,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     sets = saved(rows.where("n > 0").groupBy("node", "other", "n").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("first").alias("first")), "gram-sets")
 
-    # Sets that share a first n-gram come together.
-    first = sets.select("node", F.explode("first").alias("gram"))
-    shared = first.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top")
-    near = components(first.join(shared, "gram").where("node != b").select(F.col("node").alias("a"), "b"))
+    # Sets that share a first n-gram come together, where their sizes lie in one class or in neighbouring ones.
+    ends = (F.min("node").alias("b"), F.max("node").alias("top"))
+    first = sets.select("node", "n", F.explode("first").alias("gram"))
+    matched = saved(first.join(first.groupBy("gram").agg(*ends).where("b < top"), "gram").select("gram", "node", "n"),
+                    "shared-grams")
+    size = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / min(percent, 99)) * (1 + 1e-9)))
+    matched = matched.withColumn("size", F.explode(F.array(size, size - 1)))
+    shared = matched.groupBy("gram", "size").agg(*ends).where("b < top")
+    near = components(matched.join(shared, ["gram", "size"]).where("node != b").select(F.col("node").alias("a"), "b"))
     members = saved(sets.drop("first", "other").join(near, "node"), "members")
 
     # Blocks of bounded size; sizes within a component ascend, so far apart blocks cannot link.
