@@ -13,7 +13,7 @@ import heapq
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from .common import packed, table, unpacked
 
@@ -46,15 +46,17 @@ def tempered_weights(sizes: Mapping[str, int], power: float = 0.7, cycle: int =
     return {s: max(1, round(cycle * x / total)) for s, x in shares.items()}
 
 
-def source_sizes(docs: DataFrame, source: str = "source", text: str = "text") -> dict[str, int]:
+def source_sizes(docs: DataFrame, source: str = "source", size: str | Column = "text") -> dict[str, int]:
     """Code points per source: one number for each source, whatever the number of documents."""
     rows = docs.groupBy(F.coalesce(F.col(source), F.lit("")).alias("s")).agg(
-        F.sum(_chars(text)).alias("n")).collect()
+        F.sum(_chars(size)).alias("n")).collect()
     return {r["s"]: r["n"] for r in rows}
 
 
-def _chars(text: str):
-    return F.greatest(F.char_length(F.coalesce(F.col(text), F.lit(""))), F.lit(1)).cast("bigint")
+def _chars(size: str | Column) -> Column:
+    """At least one: the code points of a text column, or a number given as such."""
+    chars = F.char_length(F.col(f"`{size}`")) if isinstance(size, str) else size
+    return F.greatest(F.coalesce(chars, F.lit(0)), F.lit(1)).cast("bigint")
 
 
 def _schedule(spark: SparkSession, weights: Mapping[str, int], blocks: Mapping[str, int]) -> DataFrame:
@@ -73,22 +75,22 @@ def _schedule(spark: SparkSession, weights: Mapping[str, int], blocks: Mapping[s
 
 
 def mix(docs: DataFrame, weights: Mapping[str, int] | None = None, block_chars: int = BLOCK_CHARS,
-        source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
+        source: str = "source", size: str | Column = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``mix_block``, the source's block, and ``mix_slot``, the block's place in the mix.
 
-    ``weights`` gives integer slots per cycle; unnamed sources get one, and
+    ``size`` is the text column or an expression for a row's size. ``weights`` gives integer slots per cycle; unnamed sources get one, and
     without it weights are tempered sizes. Every row is kept once: when a source
     is used up, the others share its slots by their weights. A source's rows
     come in hashed order of ``key``. Null sources form one source; null and
     empty texts count one character. An empty table gives an empty mix.
     """
-    sizes = source_sizes(docs, source, text)
+    sizes = source_sizes(docs, source, size)
     weights = tempered_weights(sizes) if weights is None else {s: max(1, weights.get(s, 1)) for s in sizes}
     blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
     plan = _schedule(docs.sparkSession, weights, blocks)
 
     # Prefix sums in two steps, so that no task needs a whole source.
-    rows = packed(docs, _s=F.coalesce(F.col(source), F.lit("")), _n=_chars(text),
+    rows = packed(docs, _s=F.coalesce(F.col(source), F.lit("")), _n=_chars(size),
                   _o=F.xxhash64(F.lit("mix"), F.col(key).cast("string")))
     rows = rows.withColumn("_b", F.shiftrightunsigned("_o", 64 - BUCKET_BITS))
     before = (rows.groupBy("_s", "_b").agg(F.sum("_n").alias("n"))
@@ -112,5 +114,5 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Reading by ``mix_slot``, then ``mix_start``, gives the mix.
     """
-    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "source", "mix_block", "mix_slot", "mix_start")
+    docs = table(spark, folder, "documents").select("doc_id", "source", F.char_length("text").alias("chars"))
+    return mix(docs, size=F.col("chars")).select("doc_id", "source", "mix_block", "mix_slot", "mix_start")
