@@ -2,7 +2,7 @@
 
 The product of the document by n-gram incidence matrix with its transpose holds
 every overlap. Only blocks that can reach the similarity are multiplied: two
-sets that are alike enough share one of their first n-grams in any common
+sets that are alike enough share some of their first n-grams in any common
 order, so documents are first gathered by these. Rare n-grams of rare
 words come first: unrelated texts hardly ever share one. Inside a block overlaps are accumulated column by column, and a pair
 counts as linked when its overlap reaches the bound that follows from the two
@@ -111,17 +111,23 @@ def frequencies(docs: DataFrame, words: int, text: str = "text") -> tuple[np.nda
             np.concatenate([np.frombuffer(r["counts"][cut:], np.uint8) for r in rows]))
 
 
+def _least(percent: int) -> int:
+    """How many of their first n-grams similar sets share at least: four, or what the smallest such sets have."""
+    smallest = -(-percent // (100 - percent)) if percent < 100 else 4
+    return min(4, -(-smallest * percent // 100))
+
+
 def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, hash of the text, node (a digest of its set), a second digest, size n and first n-grams.
 
-    A set of size n can only be ``percent`` alike to one that shares one of its
-    first n - ceil(n * percent / 100) + 1 n-grams. Sets too small for any other
+    A set of size n can only be ``percent`` alike to one that shares k of its
+    first n - ceil(n * percent / 100) + k n-grams. Sets too small for any other
     set to be that close have none.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast(frequencies(docs, words, text))  # of fixed size
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = broadcast.value
+        counts, least = broadcast.value, _least(percent)
         for batch in batches:
             digests, sizes, first = [], [], []
             for grams, order in _gram_sets(batch.column(1), words, counts):
@@ -129,7 +135,7 @@ def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", te
                 digests.append(_digest(grams))
                 sizes.append(n)
                 if n * (100 - percent) >= percent:
-                    first.append(grams[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + 1]].view(np.int64))
+                    first.append(grams[np.argsort(order, kind="stable")[:n - -(-n * percent // 100) + least]].view(np.int64))
                 else:
                     first.append(np.empty(0, np.int64))
             node, other = np.array(digests, np.int64).reshape(-1, 2).T
@@ -240,6 +246,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
                     "shared-grams")
     size = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / min(percent, 99)) * (1 + 1e-9)))
     matched = matched.withColumn("size", F.explode(F.array(size, size - 1)))
+    shared = matched.groupBy("gram", "size").agg(*ends).where("b < top").select("gram", "size")
+    matched = matched.join(shared, ["gram", "size"])
+    enough = matched.groupBy("node", "size").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= _least(percent))
+    matched = saved(matched.join(enough, ["node", "size"]).select("gram", "size", "node"), "shared-grams")
     shared = matched.groupBy("gram", "size").agg(*ends).where("b < top")
     near = components(matched.join(shared, ["gram", "size"]).where("node != b").select(F.col("node").alias("a"), "b"))
     members = saved(sets.drop("first", "other").join(near, "node"), "members")
