@@ -66,7 +66,8 @@ def visit_detail(histories: DataFrame, codes: DataFrame) -> DataFrame:
     codes read ``Code N``. A visit without codes reads ``not scored`` when
     it has no score and ``no violations`` otherwise.
     """
-    cmap = code_map(codes).agg(
+    one_each = code_map(codes).groupBy("code").agg(F.min("explanation").alias("explanation"))  # 7 and 07 are one code
+    cmap = one_each.agg(
         F.map_from_entries(F.collect_list(F.struct("code", "explanation")))).scalar()
     counts = histories.groupBy(F.col("permit").alias("_p")).agg(F.max("seq").alias("_n"))
     joined = histories.join(counts, histories["permit"] == counts["_p"], "inner") \
