@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from inspectra.functions.urls import resolve_url
 from inspectra.operators import landing, links, reports
-from inspectra.sources import Tables
 
-from .compare import data_dir
 
 REPORT_SCHEMA = "source_file string, sheet_name string, row_no long, header array<string>, cells array<string>"
 
