@@ -75,7 +75,7 @@ def url_fields(page_url: Column, href: Column, run_ts: Column) -> Column:
     archive = F.when(after != "", F.concat(year, F.lit("-"), month, F.lit("_"), name)).otherwise(name)
     stem = F.regexp_extract(name, r"^(.+?)(\.[^.]*)?$", 1)
     ext = F.regexp_extract(name, r"^(.+?)(\.[^.]*)?$", 2)
-    version = F.concat(stem, F.lit("_"), F.date_format(run_ts, "yyyyMMddHHmmss"), ext)
+    version = F.concat(stem, F.lit("_"), F.date_format(run_ts, "yyyyMMdd_HHmmss"), ext)
     period = F.regexp_extract(name, PERIOD_PATTERN, 1)
     return F.struct(url.alias("url"), name.alias("name"), archive.alias("archive_key"),
                     version.alias("version_name"),

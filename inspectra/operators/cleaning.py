@@ -15,8 +15,6 @@ from .. import schemas
 from ..functions import clean_text, codes_lenient, is_header_permit, mixed_date, row_order, valid_permit
 from ..functions.dates import parse_date
 from ..functions.inspection import digits_only, number, type_name
-from ..sources.tables import spread_narrow_input
-from .joins import bounded_broadcast
 
 # Reject reasons in the order they are tested.
 REASON_HEADER = "header"
@@ -73,26 +71,29 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     """Typed lines that pass validation (all-digit permit, parseable date), with ``_ord``.
 
     Typing happens in the scan stage, before any shuffle; the first shuffle
-    is the deduplication's, after its map-side combine. An input read in
-    fewer splits than there are cores is spread first.
+    is the deduplication's, after its map-side combine. Rows may carry an
+    ``arrival`` column, which settles ties in report order.
     """
-    keyed = (spread_narrow_input(raw).withColumn("permit", clean_text("permit"))
+    keyed = (raw.withColumn("permit", clean_text("permit"))
              .withColumn("inspection_date", mixed_date("inspection_date")))
     valid = keyed.filter(digits_only(F.col("permit")) & F.col("inspection_date").isNotNull())
+    arrival = [c for c in raw.columns if c == "arrival"]
     rest = ["establishment_name", "address", "food_or_retail", "violations", "page",
             "table_no", "source_file", "feed"]
     cleaned = valid.select("permit", "inspection_date", *[clean_text(c).alias(c) for c in rest],
                            clean_text("inspection_type").alias("inspection_type"),
                            clean_text("score").alias("score"),
-                           clean_text("scrape_date").alias("scrape_date"), "row_no")
+                           clean_text("scrape_date").alias("scrape_date"), "row_no", *arrival)
     typed = cleaned.select(
         "permit", "establishment_name", "address", "inspection_date",
         type_name(F.col("inspection_type")).alias("inspection_type"), "food_or_retail",
         number(F.col("score")).alias("score"), "violations",
         parse_date(F.col("scrape_date")).alias("scrape_date"), "page", "table_no",
-        "source_file", "feed", "row_no")
-    return typed.withColumn(
-        "_ord", row_order(F.col("feed"), F.col("scrape_date"), F.col("source_file"), F.col("row_no")))
+        "source_file", "feed", "row_no", *arrival)
+    order = row_order(F.col("feed"), F.col("scrape_date"), F.col("source_file"), F.col("row_no"))
+    for c in arrival:
+        order = order.withField(c, F.col(c))
+    return typed.withColumn("_ord", order)
 
 
 def latest_valid_date(raw: DataFrame):
@@ -143,7 +144,7 @@ def canonical_names(rows: DataFrame, establishments: DataFrame) -> DataFrame:
 
 def describe_violations(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach category and explanation by exact code text; unknown codes get NULLs."""
-    cat = bounded_broadcast(codes.select(F.col("code").alias("_code"), "category", "explanation"))
+    cat = codes.select(F.col("code").alias("_code"), "category", "explanation")
     return rows.join(cat, rows["cited_code"] == cat["_code"], "left").drop("_code")
 
 

@@ -80,3 +80,29 @@ def visit_detail(histories: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.select("permit", (F.col("_n") - F.col("seq") + 1).cast("int").alias("newest"),
                          "inspection_date", "inspection_type", "score",
                          score_band("score").alias("band"), details.alias("details"))
+
+
+def followup_outcomes(histories: DataFrame) -> DataFrame:
+    """For each regular inspection day with violations, what the next follow-up found.
+
+    The follow-up is the permit's first one after that day and before its next
+    regular inspection. Its codes split the day's codes into repeated and
+    corrected ones; without a follow-up all these columns are NULL.
+    """
+    def codes_of(kind: str):
+        return F.max(F.when(F.col("inspection_type") == kind, F.col("codes")))
+    days = histories.groupBy("permit", "inspection_date").agg(codes_of("REGULAR").alias("codes"),
+                                                              codes_of("FOLLOWUP").alias("_found"))
+    later = Window.partitionBy("permit").orderBy(F.desc("inspection_date")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    regular = F.min(F.when(F.col("codes").isNotNull(), F.col("inspection_date"))).over(later)
+    followup = F.min(F.when(F.col("_found").isNotNull(), F.struct("inspection_date", "_found"))).over(later)
+    ahead = (days.withColumn("_regular", regular).withColumn("_followup", followup)
+             .filter(F.size("codes") > 0))
+    in_time = F.col("_regular").isNull() | (F.col("_followup.inspection_date") < F.col("_regular"))
+    outcome = F.when(in_time, F.col("_followup"))
+    return ahead.withColumn("_outcome", outcome).select(
+        "permit", "inspection_date", "codes", F.col("_outcome.inspection_date").alias("followup_date"),
+        F.datediff("_outcome.inspection_date", "inspection_date").alias("days"),
+        F.array_except("codes", "_outcome._found").alias("corrected"),
+        F.array_intersect("codes", "_outcome._found").alias("repeated"))

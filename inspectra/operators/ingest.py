@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions import clean_text, codes_lenient, codes_strict, feed_rank, mixed_date
 from ..functions.inspection import digits_only
 from .cleaning import reject_reason
-from .joins import bounded_broadcast
 
 TOP_REJECTED = 10
 
@@ -45,7 +44,7 @@ def history_code_tokens(raw: DataFrame) -> DataFrame:
 
 def top_rejected_codes(raw: DataFrame, codes: DataFrame, k: int = TOP_REJECTED) -> DataFrame:
     """The ``k`` commonest history codes absent from the catalogue, with the total of all rejects."""
-    cat = bounded_broadcast(codes.select(F.col("code").alias("_code")))
+    cat = codes.select(F.col("code").alias("_code"))
     tokens = history_code_tokens(raw)
     rejected = tokens.join(cat, tokens["code"] == cat["_code"], "left_anti")
     return rank_codes(rejected, k)

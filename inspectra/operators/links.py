@@ -2,7 +2,7 @@
 
 Pages are parsed with regular expressions evaluated in the JVM: comments and
 script elements are removed first (their anchors are not links), then each
-``<a ... href=...>...</a>`` element is pulled out with its position. Only
+``a`` element with an href is pulled out with its position. Only
 entity decoding of the short link texts runs in Python, batched through Arrow.
 """
 
@@ -25,18 +25,23 @@ REPORT_EXTENSIONS = [".xlsx", ".xls", ".csv"]
 REPORT_TEXT_PATTERN = r"(?iU)inspection\s+scores"
 REPORT_HREF_PATTERN = r"(?i)Report_\d+.*establishments"
 
-# Media-catalogue URLs: a spreadsheet suffix, a word that marks inspection
-# data, and none of the words that mark guidance documents (case ignored).
-SPREADSHEET_URL = r"(?i)\.(xlsx|xls|csv)$"
-LOOKS_LIKE_DATA = r"(?i)(inspection|establishments|premise|foodservice|food[_-]?scores|scores)"
-NOT_DATA = r"(?i)(codes|poster|guideline|form|sheet-|template)"
+# Words of media URLs, in any case, that mark inspection data and guidance documents.
+DATA_WORDS = ["inspection", "establishments", "premise", "foodservice", "scores"]
+GUIDANCE_WORDS = ["codes", "poster", "guideline", "form", "sheet-", "template"]
 
 COMMENT = r"(?s)<!--.*?-->"
 SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
-ANCHOR = r"(?is)<a\s[^>]*>.*?</a\s*>"
-HREF_VALUE = r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
-INNER = r"(?is)^<a\s[^>]*>(.*)</a\s*>$"
-TAG = r"<[^>]*>"
+# The rest of a tag: quoted attribute values may hold ">".
+TAG_REST = r"""(?:[^'">]++|"[^"]*+"|'[^']*+')*+>"""
+TAG = r"(?i)</?[a-z!]" + TAG_REST + r"|</?[a-zA-Z!][^>]*>"
+# A link ends at its end tag; where that is missing, at the next link or the end of the page.
+ANCHOR = r"(?is)<a(?=\s)" + TAG_REST + r".*?(?=</a\s*>|<a\s|\z)"
+INNER = r"(?is)^<a(?=\s)" + TAG_REST + r"(.*)$"
+VALUE = r"""("[^"]*"|'[^']*'|[^\s"'>]+)"""
+OTHER_ATTRIBUTE = r"""[\s/]*+(?!href\s*=)[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
+HREF_VALUE = rf"(?is)^<a(?=\s)(?:{OTHER_ATTRIBUTE})*+[\s/]*+href\s*=\s*{VALUE}"
+# Stands for a removed comment or script, which parts words like any other tag.
+REMOVED = "<!>"
 
 
 @F.pandas_udf(T.StringType())
@@ -46,7 +51,7 @@ def decode_entities(text: pd.Series) -> pd.Series:
 
 
 def _has_href(tag: Column) -> Column:
-    return tag.rlike(r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=""")
+    return tag.rlike(HREF_VALUE)
 
 
 def is_report_file(href: Column) -> Column:
@@ -58,24 +63,28 @@ def is_report_file(href: Column) -> Column:
     return cond
 
 
-def _anchor(tag: Column) -> Column:
+def _mentions(url: Column, words: list[str]) -> Column:
+    return F.exists(F.array(*map(F.lit, words)), lambda w: F.lower(url).contains(w))
+
+
+def _anchor(tag: Column, tag_text: str) -> Column:
     quoted = F.regexp_extract(tag, HREF_VALUE, 1)
     href = F.regexp_replace(quoted, r"""^["']|["']$""", "")
-    raw_text = F.regexp_replace(F.regexp_extract(tag, INNER, 1), TAG, "")
+    raw_text = F.regexp_replace(F.regexp_extract(tag, INNER, 1), TAG, tag_text)
     return F.struct(href.alias("href"), raw_text.alias("raw_text"))
 
 
-def page_anchors(pages: DataFrame, spreadsheets_only: bool = True) -> DataFrame:
+def page_anchors(pages: DataFrame, spreadsheets_only: bool = True, tag_text: str = "") -> DataFrame:
     """Anchors with an href outside comments and scripts: (page_id, url, pos, href, text).
 
     Each page is handled within its own row with array functions, so no
     shuffle is needed. ``pos`` numbers the kept anchors of a page from 0 in
-    document order. ``text`` is the inner text without tags, entities
-    decoded, white space collapsed and trimmed.
+    document order. ``text`` is the inner text with ``tag_text`` in place of
+    each tag, entities decoded, white space collapsed and trimmed.
     """
-    visible = F.regexp_replace(F.regexp_replace(F.col("html"), COMMENT, ""), SCRIPT, "")
+    visible = F.regexp_replace(F.regexp_replace(F.col("html"), COMMENT, REMOVED), SCRIPT, REMOVED)
     tags = F.regexp_extract_all(visible, F.lit(ANCHOR), 0)
-    anchors = F.transform(F.filter(tags, _has_href), _anchor)
+    anchors = F.transform(F.filter(tags, _has_href), lambda t: _anchor(t, tag_text))
     if spreadsheets_only:
         anchors = F.filter(anchors, lambda a: is_report_file(a["href"]))
     exploded = pages.select("page_id", "url", F.posexplode(anchors).alias("pos", "a"))
@@ -85,8 +94,11 @@ def page_anchors(pages: DataFrame, spreadsheets_only: bool = True) -> DataFrame:
 
 
 def extract_report_links(pages: DataFrame) -> DataFrame:
-    """Every spreadsheet link of every page with its cleaned text: (page_id, pos, href, text)."""
-    return page_anchors(pages).select("page_id", "pos", "href", "text")
+    """Every spreadsheet link of every page with its cleaned text: (page_id, pos, href, text).
+
+    Tags part words here, so that labels set side by side stay readable.
+    """
+    return page_anchors(pages, tag_text=" ").select("page_id", "pos", "href", "text")
 
 
 def find_report_link(pages: DataFrame) -> DataFrame:
@@ -119,8 +131,8 @@ def discover_report_urls(media: DataFrame, fallback: DataFrame | None = None) ->
     (``source_url``) is given, its distinct URLs are used instead; the
     choice is a scalar count evaluated inside the plan.
     """
-    u = F.col("source_url")
-    keep = u.rlike(SPREADSHEET_URL) & u.rlike(LOOKS_LIKE_DATA) & ~u.rlike(NOT_DATA)
+    url = F.col("source_url")
+    keep = is_report_file(url) & _mentions(url, DATA_WORDS) & ~_mentions(url, GUIDANCE_WORDS)
     found = media.filter(keep).select("source_url").distinct()
     if fallback is None:
         return found

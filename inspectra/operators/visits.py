@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STATUS_SCORED = "scored"
@@ -41,3 +41,19 @@ def inspection_visits(facts: DataFrame) -> DataFrame:
 def scored_visits(visits: DataFrame) -> DataFrame:
     """Visits with a real score (above 0); only these feed score statistics."""
     return visits.filter(F.col("score") > 0)
+
+
+def score_revisions(lines: DataFrame) -> DataFrame:
+    """Scores the department changed after publishing them, from valid raw lines.
+
+    A visit's scores in one scrape are the set of its distinct scores above 0.
+    Each scrape is compared with the visit's previous one; a row says what the
+    set was before and after.
+    """
+    visit = ["permit", "inspection_date", "inspection_type"]
+    scrapes = (lines.filter((F.col("score") > 0) & F.col("scrape_date").isNotNull())
+               .groupBy(*visit, "scrape_date").agg(F.array_sort(F.collect_set("score")).alias("after")))
+    earlier = Window.partitionBy(*visit).orderBy("scrape_date")
+    return (scrapes.withColumn("previous_scrape", F.lag("scrape_date").over(earlier))
+            .withColumn("before", F.lag("after").over(earlier)).filter(F.col("before") != F.col("after"))
+            .select(*visit, "scrape_date", "previous_scrape", "before", "after"))

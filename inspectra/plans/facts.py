@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators import cleaning, entities, ingest, insights
+from ..operators import cleaning, entities, ingest, insights, visits
 from ..session import fresh_folder, scratch_dir
 from ..sources import Tables
 from .context import Inspections
@@ -39,11 +39,21 @@ def build_facts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     ctx = Inspections(spark, base)
     facts_path = fresh_folder(out_dir, "facts")
     rejects_path = fresh_folder(out_dir, "rejects")
-    (ctx.facts.withColumn("year", F.year("inspection_date"))
-     .write.mode("errorifexists").partitionBy("year").parquet(facts_path))
+    write_facts(ctx.facts, facts_path)
     (cleaning.rejected_lines(ctx.raw).write.mode("errorifexists").partitionBy("reason").parquet(rejects_path))
+    return read_facts(spark, facts_path)
+
+
+def write_facts(facts: DataFrame, path: str) -> None:
+    """Write facts to a new folder, partitioned by inspection year."""
+    (facts.withColumn("year", F.year("inspection_date"))
+     .write.mode("errorifexists").partitionBy("year").parquet(path))
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Facts written by ``write_facts``."""
     stored = T.StructType(schemas.FACTS.fields + [T.StructField("year", T.IntegerType())])
-    return spark.read.schema(stored).parquet(facts_path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(stored).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -88,6 +98,11 @@ def score_history(spark: SparkSession, base: str, permit: str = "9000001") -> Da
     return insights.score_history(Inspections(spark, base).facts, permit)
 
 
+def score_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Visits whose published score differs from one scrape to the next."""
+    return visits.score_revisions(cleaning.valid_lines(Tables(spark, base).inspection_log))
+
+
 def latest_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Each permit's address and food-or-retail flag from its latest fact row."""
     return entities.latest_attributes(Inspections(spark, base).facts_ord)

@@ -90,6 +90,11 @@ def visit_histories(spark: SparkSession, base: str) -> DataFrame:
     return histories.visit_histories(ctx.visits_ord, ctx.facts)
 
 
+def followup_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the follow-up of each regular inspection found its violations corrected."""
+    return histories.followup_outcomes(visit_histories(spark, base))
+
+
 def visit_detail(spark: SparkSession, base: str) -> DataFrame:
     """Readable visits newest first with decoded violations and a band."""
     ctx = Inspections(spark, base, materialise=True)

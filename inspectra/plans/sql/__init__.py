@@ -175,7 +175,7 @@ judged AS (
   UNION ALL SELECT file_id, name, modified, md5, 'empty' FROM f WHERE empty)
 SELECT file_id, name, md5, status, status IN ('new', 'changed') AS accepted,
        CASE WHEN status IN ('new', 'changed') THEN
-         regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 1) || '_' || strftime(modified, '%Y%m%d%H%M%S')
+         regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 1) || '_' || strftime(modified, '%Y%m%d_%H%M%S')
          || regexp_extract(name, '^(.+?)(\\.[^.]*)?$', 2) END AS version_name
 FROM judged"""
 
@@ -332,11 +332,15 @@ def normalised_address_sql(expr: str) -> str:
 
 def loosened_address_sql(expr: str) -> str:
     """A normalised address rewritten loosely; '' for PO boxes and text not starting with a digit."""
-    b = f"regexp_replace({expr}, ',?\\s+(LOT|SPACE|SP|RM|ROOM)\\s+\\S+$', '')"
-    b = f"regexp_replace({b}, '\\b([NSEW])\\.\\s*', '\\1 ', 'g')"
-    b = f"regexp_replace({b}, '\\s+[0-9]{{1,4}}[A-Z]?$', '')"
-    b = _strip_sql(f"regexp_replace(regexp_replace({b}, '\\s+', ' ', 'g'), '^ | $', '', 'g')")
-    return f"CASE WHEN ({expr}) IS NULL THEN NULL WHEN regexp_matches({expr}, '^[0-9]') THEN {b} ELSE '' END"
+    words = f"string_split({expr}, ' ')"
+    street = (f"CASE WHEN len({words}) > 2 AND {words}[-2] IN ('LOT', 'SPACE', 'SP', 'RM', 'ROOM') "
+              f"THEN rtrim(array_to_string({words}[:-3], ' '), ',') ELSE rtrim({expr}, ',') END")
+    undotted = (f"list_transform(string_split({street}, ' '), "
+                "lambda w: CASE WHEN w IN ('N.', 'S.', 'E.', 'W.') THEN w[1] ELSE w END)")
+    kept = (f"CASE WHEN len({undotted}) > 1 AND regexp_full_match({undotted}[-1], '[0-9]{{1,4}}[A-Z]?') "
+            f"THEN {undotted}[:-2] ELSE {undotted} END")
+    return (f"CASE WHEN ({expr}) IS NULL THEN NULL WHEN regexp_matches({expr}, '^[0-9]') "
+            f"THEN {_strip_sql(f'array_to_string({kept}, chr(32))')} ELSE '' END")
 
 
 NORMALISE_ADDRESSES_SQL = f"""

@@ -24,18 +24,18 @@ RAW_POSITIONAL = ["permit", "establishment_name", "address", "inspection_date",
 PUBLISHED = {
     "codes": [("Category", "category", "string"), ("Violation Code", "code", "string"),
               ("Violation Explanation", "explanation", "string")],
-    "facts": [("Permit #", "permit", "string"), ("Establishment Name", "establishment_name", "string"),
+    "facts": [("Permit #", "permit", "id"), ("Establishment Name", "establishment_name", "string"),
               ("Address", "address", "string"), ("Date", "inspection_date", "date"),
               ("Inspection Type", "inspection_type", "string"), ("Food or Retail", "food_or_retail", "string"),
               ("Score", "score", "double"), ("Violation Code", "cited_code", "string"),
               ("ScrapeDate", "scrape_date", "date"), ("SourceFile", "source_file", "string"),
               ("Category", "category", "string"), ("Violation Explanation", "explanation", "string")],
-    "establishments": [("Permit #", "permit", "string"), ("Establishment Name", "establishment_name", "string"),
+    "establishments": [("Permit #", "permit", "id"), ("Establishment Name", "establishment_name", "string"),
                        ("Address", "address", "string"), ("Zip", "zip", "string"),
                        ("Est Type", "est_type", "string"), ("First Seen", "first_seen", "date"),
                        ("Last Seen", "last_seen", "date"), ("Inspections", "inspections", "bigint"),
                        ("lat", "lat", "double"), ("lon", "lon", "double")],
-    "cache": [("Permit #", "permit", "string"), ("query", "query", "string"), ("status", "status", "string"),
+    "cache": [("Permit #", "permit", "id"), ("query", "query", "string"), ("status", "status", "string"),
               ("matched_address", "matched_address", "string"), ("lat", "lat", "double"),
               ("lon", "lon", "double")],
 }
@@ -43,6 +43,16 @@ PUBLISHED = {
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "inferSchema": "false"}
 
 
+def _header_widths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Columns named by the first line of each file: one more than its commas outside quotes."""
+    starts = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line")).filter("start = 0")
+    first = starts.groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    bare = F.regexp_replace("header", '"[^"]*"', "")
+    return first.select("path", (F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1).alias("width"))
+
+
 def read_raw_csv(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
     """Raw report CSVs as raw log rows of ``feed`` (``live`` or ``history``).
 
@@ -50,9 +60,11 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], feed: str) -> Data
     rows of a file as they appear in it (an increasing id assigned at the
     scan, before any shuffle).
     """
+    narrowest = _header_widths(spark, paths).orderBy("width", "path").first()
+    if narrowest and narrowest.width < len(RAW_POSITIONAL):
+        raise MissingColumnsError(
+            f"expected at least {len(RAW_POSITIONAL)} columns, found {narrowest.width} in {narrowest.path}")
     df = spark.read.options(**CSV_OPTIONS).csv(paths)
-    if len(df.columns) < len(RAW_POSITIONAL):
-        raise MissingColumnsError(f"expected at least {len(RAW_POSITIONAL)} columns, found {len(df.columns)}")
     named = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, RAW_POSITIONAL)],
                       F.col("_metadata.file_path").alias("_path"),
                       F.monotonically_increasing_id().alias("row_no"))
@@ -61,7 +73,13 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], feed: str) -> Data
                         F.lit(feed).alias("feed"), "row_no")
 
 
+def _sql_type(kind: str) -> str:
+    return "string" if kind == "id" else kind
+
+
 def _typed(c: Column, kind: str) -> Column:
+    if kind == "id":  # a spreadsheet may have written 123 as 123.0
+        return F.regexp_replace(c, r"^([0-9]+)[.]0+$", "$1")
     if kind == "date":
         return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), c.try_cast("date"))
     if kind == "bigint":
@@ -70,7 +88,10 @@ def _typed(c: Column, kind: str) -> Column:
 
 
 def read_published(spark: SparkSession, path: str, kind: str, fmt: str = "csv") -> DataFrame:
-    """A published table by its headers, typed; absent columns are NULL. An absent path is empty."""
+    """A published table by its headers, typed; absent columns are NULL. An absent path is empty.
+
+    Facts without a date are left out.
+    """
     spec = PUBLISHED[kind]
     reader = spark.read.options(**CSV_OPTIONS) if fmt == "csv" else spark.read
     try:
@@ -78,15 +99,16 @@ def read_published(spark: SparkSession, path: str, kind: str, fmt: str = "csv")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        schema = ", ".join(f"`{col}` {t}" for _, col, t in spec)
+        schema = ", ".join(f"`{col}` {_sql_type(t)}" for _, col, t in spec)
         return spark.createDataFrame([], schema)
     present = set(df.columns)
     cols = []
     for header, col, t in spec:
         src = header if header in present else (col if col in present else None)
-        value = _typed(F.col(f"`{src}`").cast("string"), t) if src else F.lit(None).cast(t)
+        value = _typed(F.col(f"`{src}`").cast("string"), t) if src else F.lit(None).cast(_sql_type(t))
         cols.append(value.alias(col))
-    return df.select(*cols)
+    rows = df.select(*cols)
+    return rows.filter(F.col("inspection_date").isNotNull()) if kind == "facts" else rows
 
 
 def write_published(df: DataFrame, path: str, kind: str, fmt: str = "csv") -> None:

@@ -34,10 +34,14 @@ def read_inspection_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw scrape log with its all-string schema.
 
     The file schema is checked first (a metadata read), so a log missing a
-    required column fails rather than silently reading NULLs.
+    required column fails rather than silently reading NULLs. Where the
+    session sets ``inspectra.log.partitions``, rows are dealt to that many
+    partitions right after the scan, for a log kept in one small file.
     """
     require_columns(spark.read.parquet(path), schemas.RAW_REQUIRED, "inspection log")
-    return spark.read.schema(schemas.RAW_LOG).parquet(path)
+    log = spark.read.schema(schemas.RAW_LOG).parquet(path)
+    partitions = spark.conf.get("inspectra.log.partitions", None)
+    return log.repartition(int(partitions)) if partitions else log
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -130,20 +134,3 @@ def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer splits than there are cores.
-
-    A table stored as one large file (or one row group) is read by a single
-    task, which would then also do all the per-row parsing before the first
-    shuffle. Large inputs already arrive in many splits and are returned
-    unchanged, so this adds no shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) keep the input as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)

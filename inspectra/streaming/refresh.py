@@ -28,7 +28,7 @@ The manifest is written last and is complete once Spark has written its
 ``_SUCCESS`` marker; readers take the newest complete one. A batch
 replayed after a failure reads the newest manifest *before* its own id and
 overwrites its own folders, so restarts neither lose nor repeat a batch.
-Empty batches write nothing. Earlier snapshots' folders are left in place
+Batches without a valid row write nothing. Earlier snapshots' folders are left in place
 for readers still using them.
 """
 
@@ -203,10 +203,13 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFram
     if batch.isEmpty():
         return
     spark = batch.sparkSession
-    rows = batch_rows(batch)
+    rows = batch_rows(batch).persist()  # parsed once for all the steps below
     touched = rows.select("permit").distinct()
     # Distinct inspection years and permit buckets: bounded by the calendar and the bucket count.
     years = sorted(r[0] for r in rows.select(F.year("inspection_date")).distinct().collect())
+    if not years:  # page headers and rejected rows only
+        rows.unpersist()
+        return
     touched_buckets = sorted(r[0] for r in touched.select(bucket_of(F.col("permit"), buckets)).distinct().collect())
     manifest = _manifest(spark, out_dir, before=batch_id)
 
@@ -226,9 +229,11 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFram
     new_partials = _write_parts(fresh_partials, snapshot_path(os.path.join(out_dir, "partials"), batch_id),
                                 F.col("year"))
 
-    all_partials = [p for (t, y), p in manifest.items() if t == "partials" and y not in new_partials]
+    all_partials = [p for (t, y), p in manifest.items() if t == "partials" and y not in years]
+    # Without any scored visit so far there are no partials to read.
     partials = _read(spark, all_partials + list(new_partials.values()))
-    fresh = rollup_from_partials(partials.join(touched, "permit", "left_semi"))
+    fresh = rollup_from_partials((fresh_partials if partials is None else partials)
+                                 .join(touched, "permit", "left_semi"))
     prev_rollup = previous("rollup", touched_buckets)
     if prev_rollup is not None:
         fresh = prev_rollup.join(touched, "permit", "left_anti").select(*scoring.ROLLUP_COLUMNS).unionByName(fresh)
@@ -244,6 +249,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFram
     spark.createDataFrame([(t, x, p) for (t, x), p in sorted(entries.items())],
                           "table string, part int, path string") \
         .coalesce(1).write.mode("overwrite").parquet(snapshot_path(manifest_root(out_dir), batch_id))
+    rows.unpersist()
 
 
 def start_refresh(source: DataFrame, out_dir: str, codes: DataFrame, establishments: DataFrame,

@@ -38,6 +38,23 @@ def test_read_raw_csv_too_narrow(spark):
         published.read_raw_csv(spark, folder, "live")
 
 
+def test_read_raw_csv_checks_every_file(spark):
+    folder = tempfile.mkdtemp(prefix="raw-narrow-")
+    for name, text in [("a.csv", RAW_HEADER + "1,2\n"), ("b.csv", '"a,b",c,d\n1,2,3\n')]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    with pytest.raises(MissingColumnsError, match="found 3 in .*b.csv"):
+        published.read_raw_csv(spark, folder, "live")
+
+
+def test_published_facts_have_dates_and_whole_permits(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="facts-csv-"), "facts")
+    rows = [("123.0", "2024-01-02"), ("124", None), ("125", "soon")]
+    spark.createDataFrame(rows, "`Permit #` string, Date string").write.option("header", "true").csv(path)
+    got = published.read_published(spark, path, "facts").collect()
+    assert [(r.permit, r.inspection_date.isoformat()) for r in got] == [("123", "2024-01-02")]
+
+
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_published_round_trip(spark, fmt):
     base = data_dir("odd")
@@ -49,7 +66,7 @@ def test_published_round_trip(spark, fmt):
         published.write_published(df, path, kind, fmt)
         back = published.read_published(spark, path, kind, fmt)
         cols = [c for _, c, _ in published.PUBLISHED[kind]]
-        want = df.select(*[F.col(c).cast(t).alias(c) for _, c, t in published.PUBLISHED[kind]])
+        want = df.select(*[F.col(c).cast("string" if t == "id" else t).alias(c) for _, c, t in published.PUBLISHED[kind]])
         assert back.columns == cols
         got_rows = sorted(map(tuple, back.collect()), key=str)
         want_rows = sorted(map(tuple, want.select(*cols).collect()), key=str)

@@ -144,6 +144,15 @@ def test_find_report_link(spark):
     assert got[3].distinct_hrefs == 2
 
 
+def test_links_with_odd_markup(spark):
+    page = """<a href="/news.html">Unclosed <a title="a > b" href="one.csv"><span>Food</span>Scores</a>
+      <a data-href="no.csv" href='two.xls'>Sco<b>res</b><!-- old --></a><a HREF=three.xlsx></a><a href="last.csv">Last"""
+    pages = spark.createDataFrame([(1, "https://h.test/", page)], "page_id long, url string, html string")
+    got = [(r.pos, r.href, r.text) for r in links.extract_report_links(pages).orderBy("pos").collect()]
+    assert got == [(0, "one.csv", "Food Scores"), (1, "two.xls", "Sco res"), (2, "three.xlsx", ""),
+                   (3, "last.csv", "Last")]
+
+
 URL_CASES = [
     ("https://h.test/a/b/page.html", "c.xlsx"), ("https://h.test/a/b/page.html", "../c.xlsx"),
     ("https://h.test/a/b/page.html", "../../../c.xlsx"), ("https://h.test/a/b/page.html", "/c/./d.xlsx"),
@@ -175,8 +184,8 @@ def test_version_names(spark):
     df = spark.createDataFrame([("report.xlsx",), ("a.b.csv",), (".env",), ("plain",)], "name string")
     ts = F.lit(dt.datetime(2024, 3, 5, 7, 8, 9))
     got = [r.v for r in df.select(landing.version_name(F.col("name"), ts).alias("v")).collect()]
-    assert got == ["report_20240305070809.xlsx", "a.b_20240305070809.csv", ".env_20240305070809",
-                   "plain_20240305070809"]
+    assert got == ["report_20240305_070809.xlsx", "a.b_20240305_070809.csv", ".env_20240305_070809",
+                   "plain_20240305_070809"]
 
 
 
@@ -202,7 +211,7 @@ def test_url_fields(spark):
     ts = F.lit(dt.datetime(2025, 1, 2, 3, 4, 5))
     got = [r.f.asDict() for r in df.select(url_fields(F.col("page"), F.col("href"), ts).alias("f")).collect()]
     assert got[0] == {"url": "https://m.test/wp-content/uploads/2019/04/Scores.xlsx", "name": "Scores.xlsx",
-                      "archive_key": "2019-04_Scores.xlsx", "version_name": "Scores_20250102030405.xlsx",
+                      "archive_key": "2019-04_Scores.xlsx", "version_name": "Scores_20250102_030405.xlsx",
                       "period": "2025-01-02"}
     assert got[1]["archive_key"] == "Inspections_06.2024-06.2025.pdf"
     assert got[1]["period"] == "06.2024-06.2025"
@@ -229,21 +238,6 @@ def test_forced_landing_accepts_unchanged(spark):
     assert forced == {1: ("new", True), 2: ("unchanged", True), 3: ("empty", False)}
 
 
-def test_rank_results_nulls_last_and_collation(spark):
-    from inspectra.operators.places import rank_results
-    m = spark.createDataFrame([
-        (1, "3", "éclair", None, 5, 90.0, 91.0, None), (1, "1", "Zebra", "46107", 5, 92.0, 90.0, None),
-        (1, "2", "apple", "46101", 7, None, 95.0, None),
-    ], "request_id long, permit string, establishment_name string, zip string, n long, latest double, "
-       "weighted double, last_date date")
-    by_name = [r.permit for r in rank_results(m, "name").orderBy("rank").collect()]
-    assert by_name == ["2", "3", "1"]
-    by_latest = [r.permit for r in rank_results(m, "latest", descending=True).orderBy("rank").collect()]
-    assert by_latest == ["1", "3", "2"]
-    by_zip = rank_results(m, "zip", limit=2).orderBy("rank").collect()
-    assert [r.permit for r in by_zip] == ["2", "1"] and by_zip[0].total == 3
-
-
 def test_backfill_summary(spark):
     until = F.lit("2025-12-31").cast("date")
     s = reports.backfill_summary(_rows(spark), _codes(spark), until).collect()[0]
@@ -323,3 +317,37 @@ def test_backfill_rows_flow_into_facts(spark):
     got = sorted((r.permit, r.inspection_date.isoformat(), r.cited_code) for r in facts.collect())
     assert got == [("101", "2009-04-02", "21"), ("101", "2009-04-02", "7"), ("101", "2012-07-06", None),
                    ("103", "2024-03-05", "10"), ("103", "2024-03-05", "9")]
+
+
+REPORT_FILE = "file_id long, name string, modified timestamp_ntz, content binary"
+
+
+def test_csv_reports_keep_wide_rows_and_quoted_line_breaks(spark):
+    wide = ",".join(f"c{i}" for i in range(70))
+    body = wide + "\n\n" + ",".join(str(i) for i in range(70)) + '\r\n"two\nlines, ""quoted""",x\n'
+    files = spark.createDataFrame([("a.csv", bytearray(body.encode()))], "source_file string, content binary")
+    rows = landing.csv_report_rows(files).orderBy("row_no").collect()
+    assert [r.row_no for r in rows] == [1, 2]
+    assert rows[0].header == wide.split(",") and rows[0].cells == [str(i) for i in range(70)]
+    assert rows[1].cells == ['two\nlines, "quoted"', "x"]
+
+
+def test_landed_raw_rows(spark):
+    # Made-up report: a repeated row, a bad permit, a bad date, a name in the first name column only.
+    body = ("Permit Number (No.),Name,Type,Name.1,City Zip,Inspection Type,Inspection Date,Score,Violations\n"
+            "101,BLUE  FIG,605,,TOWN 46107,1,2025-04-18,84,29/1 0 7\n"
+            "101,BLUE  FIG,605,,TOWN 46107,1,2025-04-18,84,29/1 0 7\n"
+            "x,RED,605,RED HEN,TOWN 46107,1,2025-04-18,84,\n102,RED,605,RED HEN,TOWN 46107,2,soon,84,\n"
+            " 103 ,RED,605, RED HEN ,TOWN 46107, 2 ,05-Mar-2025,,\n")
+    files = spark.createDataFrame([
+        (7, "r.csv", dt.datetime(2025, 5, 1, 23, 0), bytearray(body.encode())),
+        (8, "other.csv", dt.datetime(2025, 5, 1), bytearray(b"Permit,Score\n101,90\n"))], REPORT_FILE)
+    prior = spark.createDataFrame([("101", "12 OAK ST", None)], "permit string, address string, food_or_retail string")
+    rows = landing.landed_raw_rows(files, prior).orderBy("row_no").collect()
+    first = {"file_id": 7, "row_no": 1, "permit": "101", "establishment_name": "BLUE FIG 605", "address": "12 OAK ST",
+             "inspection_date": "2025-04-18", "inspection_type": "1", "food_or_retail": "", "score": "84",
+             "violations": "29 7", "scrape_date": "2025-05-01", "page": "", "table_no": "", "source_file": "r.csv",
+             "feed": "live"}
+    last = first | {"row_no": 5, "permit": "103", "establishment_name": "RED HEN", "address": "",
+                    "inspection_date": "2025-03-05", "inspection_type": "2", "score": "", "violations": ""}
+    assert [r.asDict() for r in rows] == [first, first | {"row_no": 2}, last]

@@ -147,34 +147,64 @@ def test_landing_stream_in_time_order_equals_batch(spark):
     want = landing_ops.landed_report_status(t.landed_files)
     assert not diff(rows_of(got.toPandas(), got.columns), rows_of(want.toPandas(), got.columns))
     for row in landing.read_manifest(spark, out_dir).collect():
-        with open(os.path.join(out_dir, "files", row.version_name), "rb") as fh:
+        with open(os.path.join(out_dir, "files", str(row.file_id), row.version_name), "rb") as fh:
             assert hashlib.md5(fh.read()).hexdigest() == row.md5
 
 
-def test_landing_stream_extracts_accepted_reports(spark):
-    from inspectra.operators import reports
+def test_landed_reports_refresh_the_published_facts(spark):
+    from inspectra.plans import landing as jobs
     base = data_dir("odd")
-    t = Tables(spark, base)
-    work = tempfile.mkdtemp(prefix="landing-extract-")
-    land = os.path.join(work, "land")
-    os.makedirs(land)
-    table = pq.read_table(t.path("landed_files")).sort_by([("modified", "ascending"), ("file_id", "ascending")])
-    for i, idx in enumerate(np.array_split(np.arange(table.num_rows), 2)):
-        pq.write_table(table.take(pa.array(idx)), os.path.join(land, f"part-{i:03d}.parquet"))
-        os.utime(os.path.join(land, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    prior = spark.createDataFrame([], "permit string, address string, food_or_retail string")
-    out_dir = os.path.join(work, "out")
-    q = landing.ingest_landed_stream(landing.landed_table_stream(spark, land, files_per_batch=1), out_dir,
-                                     os.path.join(out_dir, "_checkpoint"),
-                                     extract=lambda rows: reports.extract_current(rows, prior))
-    q.awaitTermination()
-    got = landing.read_raw(spark, out_dir)
-    status = landing_ops.landed_report_status(t.landed_files).filter("accepted")
-    files = status.join(t.landed_files.select("file_id", "content"), "file_id").select(
-        F.col("version_name").alias("source_file"), "content")
-    want = reports.extract_current(landing_ops.csv_report_rows(files), prior)
-    assert got.count() > 0
-    assert not diff(rows_of(got.toPandas(), got.columns), rows_of(want.toPandas(), got.columns))
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="published-"), "out")
+    first = jobs.refresh_published_facts(spark, base, out_dir)
+    keys = ["permit", "inspection_date", "inspection_type", "cited_code"]
+    assert first.count() == first.select(*keys).distinct().count()
+    log_only = Inspections(spark, base).facts.select(*keys)
+    assert log_only.exceptAll(first.select(*keys)).count() == 0
+    folders = sorted(os.listdir(out_dir))
+    again = jobs.refresh_published_facts(spark, base, out_dir)
+    assert sorted(os.listdir(out_dir)) == folders  # nothing new, nothing published
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+    accepted = landing_ops.landed_report_status(Tables(spark, base).landed_files).filter("accepted")
+    raw = landing.read_raw(spark, out_dir)
+    assert raw.count() > 0 and raw.join(accepted, "file_id", "left_anti").count() == 0
+
+
+def test_refresh_takes_any_batch(spark):
+    """Header-only and unscored first batches, and a score withdrawn later, equal a full rebuild."""
+    from inspectra import schemas
+    from inspectra.operators import cleaning, scoring, visits
+    codes = spark.createDataFrame([("9", "A", "Nine")], "code string, category string, explanation string")
+    dims = spark.createDataFrame([], schemas.ESTABLISHMENTS)
+
+    def row(permit, day, score, feed, n):
+        return (permit, "HEN", "1 OAK", day, "1", "FOOD", score, "9", "2025-01-01", "", "", "a.csv", feed, n)
+
+    batches = [[row("Permit #", "Date", "Score", "live", 1)], [row("101", "2024-03-05", None, "history", 2)],
+               [row("102", "2024-03-05", "92", "history", 3), row("102", "2023-03-05", "88", "history", 4)],
+               [row("102", "2024-03-05", None, "live", 5)]]
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="refresh-odd-"), "out")
+    seen = []
+    for i, rows in enumerate(batches):
+        seen += rows
+        refresh.refresh_batch(spark.createDataFrame(rows, schemas.RAW_LOG), i, out_dir, codes, dims)
+        facts = cleaning.facts_with_order(spark.createDataFrame(seen, schemas.RAW_LOG), codes, dims)
+        want = scoring.score_rollup(visits.inspection_visits_with_order(facts), scoring.HALF_LIFE_DAYS,
+                                    as_of=F.lit("2024-03-05").cast("date"))
+        got = refresh.current_rollup(spark, out_dir)
+        assert not diff(rows_of(got.toPandas(), got.columns), rows_of(want.toPandas(), got.columns), 1e-9)
+        kept = refresh.current_facts(spark, out_dir)
+        assert not diff(rows_of(kept.toPandas(), kept.columns), rows_of(facts.toPandas(), kept.columns))
+
+
+def test_accepted_files_of_one_name_and_second_are_both_kept(spark):
+    import datetime as dt
+    at = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([(1, "p", "r.csv", at, bytearray(b"a")), (2, "q", "r.csv", at, bytearray(b"b"))],
+                                  landing.LANDED_FILES)
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="landing-clash-"), "out")
+    landing.ingest_batch(files, 0, out_dir)
+    stored = [open(os.path.join(out_dir, "files", str(i), "r_20240101_000000.csv"), "rb").read() for i in (1, 2)]
+    assert stored == [b"a", b"b"]
 
 
 def test_landing_folder_stream(spark):
@@ -193,14 +223,13 @@ def test_landing_folder_stream(spark):
             fh.write(body)
         os.utime(path, (1_700_000_000 + i * 86_400, 1_700_000_000 + i * 86_400))
     out_dir = os.path.join(work, "out")
-    from inspectra.operators import reports
     prior = spark.createDataFrame([("101", "12 OAK ST", "FOOD")], "permit string, address string, "
                                                                   "food_or_retail string")
     q = landing.ingest_landed_stream(landing.landed_folder_stream(spark, land, files_per_batch=1), out_dir,
                                      os.path.join(out_dir, "_checkpoint"),
-                                     extract=lambda rows: reports.extract_current(rows, prior))
+                                     extract=lambda files: landing_ops.landed_raw_rows(files, prior))
     q.awaitTermination()
     log = landing.read_log(spark, out_dir).orderBy("modified").collect()
     assert [r.status for r in log] == ["new", "unchanged", "changed"]
     raw = sorted((r.permit, r.establishment_name, r.address) for r in landing.read_raw(spark, out_dir).collect())
-    assert raw == [("101", "BLUE FIG 605", "12 OAK ST"), ("102", "RED HEN CAFE", None)]
+    assert raw == [("101", "BLUE FIG 605", "12 OAK ST"), ("102", "RED HEN CAFE", "")]
