@@ -63,7 +63,7 @@ def url_fields(page_url: Column, href: Column, run_ts: Column) -> Column:
     * ``archive_key``: ``<year>-<month>_<name>`` from the two path segments
       after ``/uploads/`` (media-library URLs reuse names across months),
       else the name;
-    * ``version_name``: the name with ``_YYYYMMDDHHMMSS`` of ``run_ts``
+    * ``version_name``: the name with ``_YYYYMMDD_HHMMSS`` of ``run_ts``
       before its extension;
     * ``period``: a ``MM.YYYY-MM.YYYY`` period in the name, else the run date.
     """
