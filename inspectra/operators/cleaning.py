@@ -96,13 +96,6 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return typed.withColumn("_ord", order)
 
 
-def latest_valid_date(raw: DataFrame):
-    """The latest inspection date among valid raw lines, as a scalar subquery."""
-    permit = clean_text("permit")
-    date = mixed_date("inspection_date")
-    return raw.select(F.when(digits_only(permit), date).alias("_d")).agg(F.max("_d")).scalar()
-
-
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Raw lines that cleaning drops, each with its reason."""
     return raw.withColumn("reason", reject_reason(raw)).filter(F.col("reason") != REASON_VALID)

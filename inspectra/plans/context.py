@@ -4,8 +4,8 @@
 hands the same lazy DataFrames to every output that needs them, so Spark can
 reuse exchanges within a plan. Jobs that derive many outputs from the facts
 (publishing, audits) ask for ``materialise=True``: the facts are then
-written once to the session's checkpoint folder and every output reads that
-copy instead of recomputing the cleaning, which also cuts the lineage.
+written once as Parquet to the session's checkpoint folder and every output reads its
+columns of that copy, instead of recomputing the cleaning, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,11 +13,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, scoring, visits
-from ..session import checkpoint_root
+from ..session import scratch_dir
 from ..sources import Tables
 
+# Weights of visits count from this day. Another day would scale all weights of a permit alike,
+# so the weighted score does not depend on it.
+WEIGHT_DATE = "2020-01-01"
+
 
 class Inspections:
     """Lazy facts, visits and score rollups over the tables in ``base``."""
@@ -46,8 +51,9 @@ class Inspections:
         """Facts with the report-order column ``_ord``."""
         facts = cleaning.facts_with_order(self.raw, self.codes, self.establishments)
         if self.materialise:
-            checkpoint_root(self.spark)
-            facts = facts.checkpoint(eager=True)
+            path = scratch_dir(self.spark, "facts")
+            facts.write.parquet(path)
+            return self.spark.read.schema(facts.schema).parquet(path)
         return facts
 
     @cached_property
@@ -66,19 +72,9 @@ class Inspections:
     def scored(self) -> DataFrame:
         return visits.scored_visits(self.visits)
 
-    @cached_property
-    def as_of(self):
-        """The latest inspection date of all visits, as a scalar subquery.
-
-        Every valid raw line yields at least one fact and so one visit, so
-        this is the latest date of the valid lines: a scan of two columns
-        with a map-side max, instead of a second run of the cleaning.
-        """
-        return cleaning.latest_valid_date(self.raw)
-
     @cached_property
     def rollup(self) -> DataFrame:
-        return scoring.score_rollup(self.visits_ord, self.half_life_days, as_of=self.as_of)
+        return scoring.score_rollup(self.visits_ord, self.half_life_days, as_of=F.lit(WEIGHT_DATE).cast("date"))
 
     @cached_property
     def eligible(self) -> DataFrame:
