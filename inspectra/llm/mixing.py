@@ -19,7 +19,7 @@ from .common import packed, table, unpacked
 
 BLOCK_CHARS = 65_536
 CYCLE = 256
-BUCKET_BITS = 8
+BUCKET_CHARS = 1 << 26  # of one source, in about which running totals are taken together
 BROADCAST_ROWS = 500_000  # a longer plan is joined by a shuffle
 
 
@@ -78,8 +78,10 @@ def mix(docs: DataFrame, weights: Mapping[str, int] | None = None, block_chars:
         source: str = "source", size: str | Column = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``mix_block``, the source's block, and ``mix_slot``, the block's place in the mix.
 
-    ``size`` is the text column or an expression for a row's size. ``weights`` gives integer slots per cycle; unnamed sources get one, and
-    without it weights are tempered sizes. Every row is kept once: when a source
+    ``size`` is the text column or an expression for a row's size. ``weights``
+    gives integer slots per cycle; unnamed sources get one, and without it
+    weights are tempered sizes. Sources are collections, not hosts: the plan
+    grows with the square of their number, never with that of the rows. Every row is kept once: when a source
     is used up, the others share its slots by their weights. A source's rows
     come in hashed order of ``key``. Null sources form one source; null and
     empty texts count one character. An empty table gives an empty mix.
@@ -90,9 +92,10 @@ def mix(docs: DataFrame, weights: Mapping[str, int] | None = None, block_chars:
     plan = _schedule(docs.sparkSession, weights, blocks)
 
     # Prefix sums in two steps, so that no task needs a whole source.
+    bits = 8 + (max(sizes.values(), default=0) // BUCKET_CHARS).bit_length()
     rows = packed(docs, _s=F.coalesce(F.col(source), F.lit("")), _n=_chars(size),
                   _o=F.xxhash64(F.lit("mix"), F.col(key).cast("string")))
-    rows = rows.withColumn("_b", F.shiftrightunsigned("_o", 64 - BUCKET_BITS))
+    rows = rows.withColumn("_b", F.shiftrightunsigned("_o", 64 - bits))
     before = (rows.groupBy("_s", "_b").agg(F.sum("_n").alias("n"))
               .select(F.col("_s").alias("o_s"), F.col("_b").alias("o_b"),
                       (F.sum("n").over(Window.partitionBy("_s").orderBy("_b")) - F.col("n")).alias("_before")))

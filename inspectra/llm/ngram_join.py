@@ -4,10 +4,11 @@ The product of the document by n-gram incidence matrix with its transpose holds
 every overlap. Only blocks that can reach the similarity are multiplied: two
 sets that are alike enough share some of their first n-grams in any common
 order, so documents are first gathered by these. Rare n-grams of rare
-words come first: unrelated texts hardly ever share one. Inside a block overlaps are accumulated column by column, and a pair
-counts as linked when its overlap reaches the bound that follows from the two
-sizes. Equal sets are one row of the matrix, and blocks return a spanning
-forest and link counts rather than pairs.
+words come first: unrelated texts hardly ever share one. Inside a block
+overlaps are accumulated column by column, and a pair counts as linked when its
+overlap reaches the bound that follows from the two sizes. Equal sets are one
+row of the matrix, and blocks return a spanning forest and link counts rather
+than pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ GRAM_COUNTERS = 1 << 24
 MEMBER_BITS = 1 << 25  # of the bitmap that picks the texts to multiply
 BLOCK_ROWS = 1024
 BLOCK_GRAMS = 1 << 20
+CELLS = 256  # in which equally large sets of a component are counted
 DENSE = 64  # documents holding an n-gram, from which its column is multiplied as a dense one
 
 
@@ -204,6 +206,25 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _blocked(members: DataFrame) -> DataFrame:
+    """``members`` with ``block``, their place in runs of bounded size by ascending n within a component.
+
+    The running totals are taken over counts per size and hash bucket first, so
+    that no task orders all sets of a large component.
+    """
+    rows = members.withColumn("cell", F.pmod(F.xxhash64("node"), F.lit(CELLS)))
+    upto = Window.partitionBy("component").orderBy("n", "cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("component", "n", "cell").agg(F.count(F.lit(1)).alias("sets"))
+              .withColumns({"sets_before": F.coalesce(F.sum("sets").over(upto), F.lit(0)),
+                            "grams_before": F.coalesce(F.sum(F.col("sets") * F.col("n")).over(upto), F.lit(0))})
+              .drop("sets"))
+    place = F.row_number().over(Window.partitionBy("component", "n", "cell").orderBy("node"))
+    return (rows.withColumn("place", place).join(before, ["component", "n", "cell"])
+            .withColumn("block", F.floor((F.col("grams_before") + F.col("place") * F.col("n")) / BLOCK_GRAMS)
+                        + F.floor((F.col("sets_before") + F.col("place")) / BLOCK_ROWS))
+            .drop("cell", "place", "sets_before", "grams_before"))
+
+
 def _product(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links inside one block, or between two: each linked node with its tree's root and its number of links."""
     rows = rows.drop_duplicates("node")
@@ -255,9 +276,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     members = saved(sets.drop("first", "other").join(near, "node"), "members")
 
     # Blocks of bounded size; sizes within a component ascend, so far apart blocks cannot link.
-    order = Window.partitionBy("component").orderBy("n", "node").rowsBetween(Window.unboundedPreceding, 0)
-    placed = members.withColumn("block", F.floor(F.sum("n").over(order) / BLOCK_GRAMS)
-                                + F.floor(F.count(F.lit(1)).over(order) / BLOCK_ROWS))
+    placed = _blocked(members)
     blocks = saved(placed.groupBy("component", "block").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.sum("n").alias("grams"),
         F.count(F.lit(1)).alias("size")), "blocks")

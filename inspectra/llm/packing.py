@@ -20,7 +20,7 @@ from .tokens import encoder, vocabulary_path
 
 CAPACITY = 2048
 SEPARATOR = 0
-BUCKETS = 64
+BUCKET_ROWS = 20_000  # about so many pieces of one length are ranked together
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, key: str = "doc_id",
@@ -117,8 +117,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     places = _places(plan_sequences(counts, capacity))
 
     # The rank within a length, counted in buckets so that a common length fills no single task.
+    buckets = 64 + max(counts.values(), default=0) // BUCKET_ROWS
     rows = packed(pieces, _n=length, _o=F.xxhash64(*[F.col(f"`{c}`") for c, t in pieces.dtypes if t != "binary"]))
-    rows = rows.withColumn("_b", F.pmod("_o", F.lit(BUCKETS)))
+    rows = rows.withColumn("_b", F.pmod("_o", F.lit(buckets)))
     before = (rows.groupBy("_n", "_b").agg(F.count(F.lit(1)).alias("c"))
               .select(F.col("_n").alias("b_n"), F.col("_b").alias("b_b"),
                       (F.sum("c").over(Window.partitionBy("_n").orderBy("_b")) - F.col("c")).alias("_before")))
