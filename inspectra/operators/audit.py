@@ -8,6 +8,8 @@ run shows every problem at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,73 +21,72 @@ MIN_CODES = 40
 SCORE_CEILING = 101.0
 
 
-def _check(base: DataFrame, name: str, observed: Column, passed: Column, expected: str) -> DataFrame:
-    return base.select(F.lit(name).alias("check"), passed.alias("passed"),
-                       observed.cast("string").alias("observed"), F.lit(expected).alias("expected"))
+def _check(name: str, observed: Column, passed: Column, expected: str) -> Column:
+    return F.struct(F.lit(name).alias("check"), passed.alias("passed"), observed.cast("string").alias("observed"),
+                    F.lit(expected).alias("expected"))
 
 
-def _count(df: DataFrame) -> Column:
-    return df.agg(F.count(F.lit(1))).scalar()
+def _blank(c: str) -> Column:
+    return F.col(c).isNull() | (F.btrim(F.col(c)) == "")
 
 
 def reconcile(facts: DataFrame, visits_ord: DataFrame, rollup: DataFrame, establishments: DataFrame,
               codes: DataFrame) -> DataFrame:
-    """All checks over the facts and the outputs derived from them."""
-    spark = facts.sparkSession
-    one = spark.range(1)
+    """All checks over the facts and the outputs derived from them.
+
+    Each table gives one row with everything counted in it; these rows are
+    merged into one, from which every check is read.
+    """
     visits = visits_ord.drop("_ord")
     scored = visits.filter(F.col("score") > 0)
     eligible = scoring.eligible_permits(rollup)
     ranked = scoring.reputation_gap(eligible, establishments).unionByName(
         scoring.persistently_low(eligible, establishments))
-    profiles = scoring.establishment_profiles(rollup, establishments)
-    hist = histories.visit_histories(visits_ord, facts)
-    cmap = insights.code_map(codes)
-    top = insights.top_violations(facts)
-    dist = insights.score_distribution(scored)
-
-    def blank(c: str) -> Column:
-        return F.col(c).isNull() | (F.btrim(F.col(c)) == "")
-
-    n_ranked_unnamed = _count(ranked.filter(blank("establishment_name")))
-    n_ranked_no_permit = _count(ranked.filter(blank("permit")))
-    n_profiles = _count(profiles)
-    asof = visits.agg(F.max("inspection_date")).scalar()
     ranked_ids = ranked.select("permit").distinct()
-    n_no_profile = _count(ranked_ids.join(profiles.select("permit"), "permit", "left_anti"))
-    n_no_history = _count(ranked_ids.join(hist.select("permit").distinct(), "permit", "left_anti"))
-    n_codes = _count(cmap)
-    n_unresolved = _count(top.select("code").join(cmap.select("code"), "code", "left_anti"))
-    n_visits = _count(visits)
-    n_hist = _count(hist)
-    states = visits.agg(F.count_if(F.col("score") > 0).alias("s"), F.count_if(F.col("score").isNull()).alias("u"),
-                        F.count_if(F.col("score") == 0).alias("z"))
-    n_states = states.select(F.col("s") + F.col("u") + F.col("z")).scalar()
-    n_scored = _count(scored)
-    band_sum = dist.agg(F.sum("n")).scalar()
-    n_too_high = _count(scored.filter(F.col("score") >= SCORE_CEILING))
-    n_bad_facts = _count(facts.filter(~F.col("permit").rlike("^[0-9]+$") | F.col("inspection_date").isNull()))
-
-    checks = [
-        _check(one, "ranked_rows_have_names", n_ranked_unnamed, n_ranked_unnamed == 0, "0 unnamed"),
-        _check(one, "ranked_rows_have_permits", n_ranked_no_permit, n_ranked_no_permit == 0, "0 blank"),
-        _check(one, "profiles_present", n_profiles, n_profiles > 0, "> 0"),
-        _check(one, "as_of_date_present", asof, asof.isNotNull(), "a date"),
-        _check(one, "ranked_permits_have_profiles", n_no_profile, n_no_profile == 0, "0 missing"),
-        _check(one, "ranked_permits_have_histories", n_no_history, n_no_history == 0, "0 missing"),
-        _check(one, "code_map_loaded", n_codes, n_codes > MIN_CODES, f"> {MIN_CODES}"),
-        _check(one, "top_codes_resolve", n_unresolved, n_unresolved == 0, "0 unresolved"),
-        _check(one, "history_total_equals_headline", F.concat_ws(" vs ", n_hist.cast("string"),
-                                                                 n_visits.cast("string")),
-               n_hist == n_visits, "equal"),
-        _check(one, "score_states_add_up", F.concat_ws(" vs ", n_states.cast("string"), n_visits.cast("string")),
-               n_states == n_visits, "equal"),
-        _check(one, "bands_add_up", F.concat_ws(" vs ", band_sum.cast("string"), n_scored.cast("string")),
-               F.coalesce(band_sum, F.lit(0)) == n_scored, "equal"),
-        _check(one, "scores_below_ceiling", n_too_high, n_too_high == 0, f"0 at or above {SCORE_CEILING:g}"),
-        _check(one, "facts_have_permit_and_date", n_bad_facts, n_bad_facts == 0, "0 invalid"),
+    profiles = scoring.establishment_profiles(rollup, establishments)
+    histories_by_permit = histories.visit_histories(visits_ord, facts).groupBy("permit").agg(
+        F.count(F.lit(1)).alias("n"))
+    named = insights.code_map(codes).select("code")
+    rows = F.count(F.lit(1))
+    counts = [
+        visits.agg(rows.alias("visits"), F.max("inspection_date").cast("string").alias("as_of"),
+                   F.count_if(F.col("score") > 0).alias("scored"), F.count_if(F.col("score") == 0).alias("zero"),
+                   F.count_if(F.col("score").isNull()).alias("unscored"),
+                   F.count_if(F.col("score") >= SCORE_CEILING).alias("too_high")),
+        facts.agg(F.count_if(~F.col("permit").rlike("^[0-9]+$") | F.col("inspection_date").isNull()).alias("invalid")),
+        ranked.agg(F.count_if(_blank("establishment_name")).alias("unnamed"),
+                   F.count_if(_blank("permit")).alias("no_permit")),
+        profiles.agg(rows.alias("profiles")),
+        histories_by_permit.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("histories")),
+        named.agg(rows.alias("codes")),
+        insights.score_distribution(scored).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("in_bands")),
+        ranked_ids.join(profiles.select("permit"), "permit", "left_anti").agg(rows.alias("no_profile")),
+        ranked_ids.join(histories_by_permit, "permit", "left_anti").agg(rows.alias("no_history")),
+        insights.top_violations(facts).join(named, "code", "left_anti").agg(rows.alias("unresolved")),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    merged = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+
+    c = F.col
+    states = c("scored") + c("unscored") + c("zero")
+
+    def none(name: str, count: str, expected: str) -> Column:
+        return _check(name, c(count), c(count) == 0, expected)
+
+    def equal(name: str, a: Column, b: Column) -> Column:
+        return _check(name, F.concat_ws(" vs ", a.cast("string"), b.cast("string")), a == b, "equal")
+
+    return merged.select(F.inline(F.array(
+        none("ranked_rows_have_names", "unnamed", "0 unnamed"),
+        none("ranked_rows_have_permits", "no_permit", "0 blank"),
+        _check("profiles_present", c("profiles"), c("profiles") > 0, "> 0"),
+        _check("as_of_date_present", c("as_of"), c("as_of").isNotNull(), "a date"),
+        none("ranked_permits_have_profiles", "no_profile", "0 missing"),
+        none("ranked_permits_have_histories", "no_history", "0 missing"),
+        _check("code_map_loaded", c("codes"), c("codes") > MIN_CODES, f"> {MIN_CODES}"),
+        none("top_codes_resolve", "unresolved", "0 unresolved"),
+        equal("history_total_equals_headline", c("histories"), c("visits")),
+        equal("score_states_add_up", states, c("visits")),
+        equal("bands_add_up", c("in_bands"), c("scored")),
+        none("scores_below_ceiling", "too_high", f"0 at or above {SCORE_CEILING:g}"),
+        none("facts_have_permit_and_date", "invalid", "0 invalid"))))

@@ -6,6 +6,9 @@ reuse exchanges within a plan. Jobs that derive many outputs from the facts
 (publishing, audits) ask for ``materialise=True``: the facts are then
 written once as Parquet to the session's checkpoint folder and every output reads its
 columns of that copy, instead of recomputing the cleaning, which also cuts the lineage.
+
+Where the session names a folder of published facts or establishments, jobs
+read the newest table there instead of deriving it again.
 """
 
 from __future__ import annotations
@@ -15,14 +18,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import cleaning, scoring, visits
-from ..session import scratch_dir
+from ..session import newest_folder, scratch_dir
 from ..sources import Tables
 
 # Weights of visits count from this day. Another day would scale all weights of a permit alike,
 # so the weighted score does not depend on it.
 WEIGHT_DATE = "2020-01-01"
 
+# Session settings: the folders that facts and the establishment dimension are published into.
+PUBLISHED_FACTS = "inspectra.facts.dir"
+PUBLISHED_ESTABLISHMENTS = "inspectra.establishments.dir"
+
 
 class Inspections:
     """Lazy facts, visits and score rollups over the tables in ``base``."""
@@ -34,6 +42,21 @@ class Inspections:
         self.tables = Tables(spark, base)
         self.half_life_days = half_life_days
 
+    def _published(self, setting: str, name: str) -> str | None:
+        """The newest published folder of a table, if the session names where they are."""
+        root = self.spark.conf.get(setting, None)
+        return newest_folder(self.spark, root, name) if root else None
+
+    def _stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_dir(self.spark, purpose)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def store(self, *names: str) -> None:
+        """Write these tables once; what is derived from them afterwards reads the copies."""
+        for name in names:
+            setattr(self, name, self._stored(getattr(self, name), name))
+
     @cached_property
     def raw(self) -> DataFrame:
         return self.tables.inspection_log
@@ -44,17 +67,16 @@ class Inspections:
 
     @cached_property
     def establishments(self) -> DataFrame:
-        return self.tables.establishment_dim
+        path = self._published(PUBLISHED_ESTABLISHMENTS, "establishments")
+        return self.spark.read.schema(schemas.ESTABLISHMENTS).parquet(path) if path else self.tables.establishment_dim
 
     @cached_property
     def facts_ord(self) -> DataFrame:
         """Facts with the report-order column ``_ord``."""
+        if path := self._published(PUBLISHED_FACTS, "facts"):
+            return self.spark.read.parquet(path).select(*schemas.FACT_COLUMNS, "_ord")
         facts = cleaning.facts_with_order(self.raw, self.codes, self.establishments)
-        if self.materialise:
-            path = scratch_dir(self.spark, "facts")
-            facts.write.parquet(path)
-            return self.spark.read.schema(facts.schema).parquet(path)
-        return facts
+        return self._stored(facts, "facts") if self.materialise else facts
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -39,13 +39,13 @@ def build_facts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     ctx = Inspections(spark, base)
     facts_path = fresh_folder(out_dir, "facts")
     rejects_path = fresh_folder(out_dir, "rejects")
-    write_facts(ctx.facts, facts_path)
+    write_facts(cleaning.facts_with_order(ctx.raw, ctx.codes, ctx.establishments), facts_path)
     (cleaning.rejected_lines(ctx.raw).write.mode("errorifexists").partitionBy("reason").parquet(rejects_path))
     return read_facts(spark, facts_path)
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
-    """Write facts to a new folder, partitioned by inspection year."""
+    """Write facts with their report order ``_ord`` to a new folder, partitioned by inspection year."""
     (facts.withColumn("year", F.year("inspection_date"))
      .write.mode("errorifexists").partitionBy("year").parquet(path))
 

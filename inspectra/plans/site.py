@@ -15,6 +15,7 @@ from .context import Inspections
 def publish_site_data(spark: SparkSession, base: str) -> DataFrame:
     """Every published record (profiles, histories, insights, boundaries) as compact JSON."""
     ctx = Inspections(spark, base, materialise=True)
+    ctx.store("visits_ord", "rollup")
     return publish.site_records(ctx.visits_ord, ctx.facts, ctx.rollup, ctx.establishments, ctx.codes,
                                 ctx.tables.boundary_features, ctx.half_life_days)
 
@@ -43,4 +44,5 @@ def export_site_json(spark: SparkSession, base: str, out_dir: str | None = None)
 def reconcile_checks(spark: SparkSession, base: str) -> DataFrame:
     """Audit of the published outputs against each other and the facts."""
     ctx = Inspections(spark, base, materialise=True)
+    ctx.store("visits_ord", "rollup")
     return audit.reconcile(ctx.facts, ctx.visits_ord, ctx.rollup, ctx.establishments, ctx.codes)

@@ -95,7 +95,9 @@ def newest_folder(spark: SparkSession, root: str, name: str) -> str | None:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return None
-    done = [st.getPath().toString() for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(name + "-")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return sorted(done)[-1] if done else None
+    done = []
+    for st in fs.listStatus(p):
+        marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if st.isDirectory() and st.getPath().getName().startswith(name + "-") and fs.exists(marker):
+            done.append((fs.getFileStatus(marker).getModificationTime(), st.getPath().toString()))
+    return max(done)[1] if done else None

@@ -131,3 +131,22 @@ def test_dimension_job_publishes_new_folder(spark):
     a = facts.build_establishments(spark, data_dir("odd"), out).count()
     b = facts.build_establishments(spark, data_dir("odd"), out).count()
     assert a == b == spark.read.parquet(newest_folder(spark, out, "establishments")).count()
+
+
+def test_jobs_read_published_facts_where_the_session_names_them(spark):
+    from inspectra.plans import facts, scores
+    base, out = data_dir("odd"), tempfile.mkdtemp(prefix="facts-read-")
+
+    def rollup():
+        df = scores.score_rollup(spark, base)
+        rows = {r.permit: (r.n, round(r.mean, 6), r.latest, round(r.weighted, 6)) for r in df.collect()}
+        return rows, {"inspection_log" in f for f in df.inputFiles()}
+
+    cleaned, sources = rollup()
+    assert True in sources
+    facts.raw_to_facts(spark, base, out)
+    spark.conf.set("inspectra.facts.dir", out)
+    try:
+        assert rollup() == (cleaned, {False})
+    finally:
+        spark.conf.unset("inspectra.facts.dir")
