@@ -7,10 +7,12 @@ import re
 
 import numpy as np
 
-# Content that is no text: comments, declarations and the insides of these elements.
+# Content that is no text: comments, declarations and the insides of these elements. The name must end where it
+# does here, as in <video> but not <video-js>. An svg or math element that closes itself has no inside.
 _SKIPPED = "script|style|title|template|noscript|textarea|select|iframe|object|svg|math|canvas|audio|video"
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_SKIPPED})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"
+    rf"|<(?P<raw>{_SKIPPED})(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _ATTR = re.compile(r"\b(class|id|role|data-keep)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -25,6 +25,12 @@ def test_page_tree_reads_loose_markup():
     assert Page("").texts == [None] and Page("<script>never closed").texts == [None]
 
 
+@pytest.mark.parametrize("element", ["<video-js id=a></video-js>", "<select-box>", "<svg viewBox='0 0 1 1'/>", "<math/>",
+                                     "<SVG\n/>", "<svg a='/'><title>no</title></svg>", "<video>no</video>"])
+def test_text_after_elements_without_text(element):
+    assert [t for t in Page(f"<p>a</p>{element}<p>b</p>").texts if t] == ["a", "b"]
+
+
 def test_decoding_keeps_nothing_under_a_dropped_part():
     parent = [-1, 0, 1, 1, 0]
     assert decode(parent, np.array([1, -5.0, 2, -1, 3])) == [True, False, False, False, True]
