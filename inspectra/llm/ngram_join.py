@@ -153,9 +153,10 @@ def gram_rows(docs: DataFrame, words: int, percent: int, key: str = "doc_id", te
 
 
 def _gram_texts(docs: DataFrame, members: DataFrame, words: int, text: str) -> DataFrame:
-    """(node, grams) of at least the documents whose node is among ``members``.
+    """(node, grams) of at least the sets whose node is among ``members``, one row for each set.
 
-    A bitmap of fixed size tells which sets may be, so the texts stay where they are.
+    A bitmap of fixed size tells which sets may be, so the other texts stay where
+    they are. Copies of a text are dropped where they are read, then between tasks.
     """
     bit = F.pmod(F.col("node"), F.lit(MEMBER_BITS)) + 1  # bitmap positions count from 1
     parts = members.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
@@ -168,16 +169,17 @@ def _gram_texts(docs: DataFrame, members: DataFrame, words: int, text: str) -> D
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = []
+            made = {}
             for own, *_ in _gram_sets(batch.column(0), words):
                 node = _digest(own)[0]
                 at = node % MEMBER_BITS
-                if shared.value[at // 8] >> (at % 8) & 1:
-                    made.append((node, own.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in made], pa.int64()),
-                                              pa.array([x[1] for x in made], pa.binary())], ["node", "grams"])
+                if node not in made and shared.value[at // 8] >> (at % 8) & 1:
+                    made[node] = own.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(list(made), pa.int64()),
+                                              pa.array(list(made.values()), pa.binary())], ["node", "grams"])
 
-    return docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(grams, "node bigint, grams binary")
+    return (docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(grams, "node bigint, grams binary")
+            .groupBy("node").agg(F.first("grams").alias("grams")))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
