@@ -21,6 +21,8 @@ from .tokens import encoder, vocabulary_path
 CAPACITY = 2048
 SEPARATOR = 0
 BUCKET_ROWS = 20_000  # about so many pieces of one length are ranked together
+STRETCH = 1 << 22  # about so many tokens are packed together where the order counts
+BLOCK_DOCS = 256  # stored next to each other, which go to one stretch
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, key: str = "doc_id",
@@ -104,6 +106,14 @@ def _places(plan: list[tuple[list[int], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def _look_up(places: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces by their rank within their length."""
+    at = np.searchsorted(places[:, 0] * 2**44 + places[:, 1], length * 2**44 + rank, "right") - 1
+    _, first, copies, sequence, offset = places[at].T
+    turn = rank - first
+    return sequence + turn // copies, offset + turn % copies * length
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence without gaps.
 
@@ -129,10 +139,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(n: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(places[:, 0] * 2**44 + places[:, 1], n.to_numpy() * 2**44 + rank.to_numpy(), "right") - 1
-        _, first, copies, sequence, offset = places[at].T
-        turn = rank.to_numpy() - first
-        return pd.DataFrame({"sequence_id": sequence + turn // copies, "offset": offset + turn % copies * n.to_numpy()})
+        sequence, offset = _look_up(places, n.to_numpy(), rank.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     ranked = ranked.withColumn("_place", place("_n", "_rank"))
     return unpacked(ranked, sequence_id=F.col("_place.sequence_id"), offset=F.col("_place.offset"))
@@ -143,6 +151,56 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     return pack(saved(token_pieces(docs, vocabulary or vocabulary_path(), capacity), "token-pieces"), capacity)
 
 
+def pack_stored(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY,
+                stretch: int = STRETCH) -> DataFrame:
+    """Like ``pack_documents``, with sequences that follow the order in which ``docs`` is stored.
+
+    ``docs`` must be read from Parquet files; their numbers and row positions
+    give the order. Stretches of about ``stretch`` tokens are packed each on its
+    own, so a sequence holds documents that were stored near each other.
+    """
+    name = F.col("_metadata.file_name")
+    stored = docs.select(F.struct("doc_id", name.alias("file"), F.col("_metadata.row_index").alias("row")).alias("key"),
+                         "text")
+    pieces = saved(token_pieces(stored, vocabulary or vocabulary_path(), capacity, key="key")
+                   .select("doc_id.*", "piece", "start", "length", "ids")
+                   .withColumn("block", F.floor(F.col("row") / BLOCK_DOCS)), "token-pieces")
+
+    # Running totals over blocks within each file, then over files.
+    blocks = pieces.groupBy("file", "block").agg(F.sum("length").alias("n"))
+    number = F.regexp_extract("file", r"(\d+)", 1).try_cast("bigint")
+    files = blocks.groupBy("file").agg(F.sum("n").alias("size")).select(
+        "file", (F.sum("size").over(Window.orderBy(number, "file")) - F.col("size")).alias("before"))
+    at = F.col("before") + F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    blocks = saved(blocks.join(files, "file").select("file", "block", at.alias("at"))
+                   .withColumn("stretch", F.floor(F.col("at") / stretch)), "packing-blocks")
+
+    def plan(lengths: np.ndarray, counts: np.ndarray) -> list[tuple[list[int], int]]:
+        return plan_sequences(dict(zip(lengths.tolist(), counts.tolist())), capacity)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        sequences = sum(times for _, times in plan(rows["length"].to_numpy(), rows["n"].to_numpy()))
+        return pd.DataFrame({"stretch": rows["stretch"].iloc[:1], "sequences": [sequences]})
+
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("at", "ascending"), ("row", "ascending"), ("piece", "ascending")])
+        length = rows["length"].to_numpy()
+        rank = pd.Series(length).groupby(length).cumcount().to_numpy()
+        sequence, offset = _look_up(_places(plan(*np.unique(length, return_counts=True))), length, rank)
+        sequence = pd.factorize(sequence)[0] + rows["first"].to_numpy()  # numbered by their earliest document
+        return (rows.select(["doc_id", "piece", "start", "length", "ids"])
+                .append_column("sequence_id", pa.array(sequence, pa.int64()))
+                .append_column("offset", pa.array(offset, pa.int64())))
+
+    placed = pieces.join(blocks, ["file", "block"])
+    firsts = (placed.groupBy("stretch", "length").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("stretch").applyInPandas(count, "stretch bigint, sequences bigint")
+              .select("stretch", (F.sum("sequences").over(Window.orderBy("stretch")) - F.col("sequences")).alias("first")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return placed.join(firsts, "stretch").drop("file", "block").groupBy("stretch").applyInArrow(
+        place, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
