@@ -2,8 +2,8 @@
 
 Prefix sums of the turns' token counts cut a conversation into spans of whole
 turns. Every window after the first repeats the system turn and a limited
-history before its span. The loss mask covers the assistant texts of the span
-only, so no target is learnt twice.
+history before its span, as much as fits beside the first new turn. The loss
+mask covers the assistant texts of the span only, so no target is learnt twice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from .tokens import encoder, vocabulary_path
 BUDGET = 2048
 HISTORY = 512
 TURN = "<|im_start|>{}\n{}<|im_end|>\n"
-MARKS = 8  # tokens that the template adds to a turn, at most
 
 _TURNS = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 WINDOWS = "window int, text string, new_from int, loss array<struct<start: int, end: int>>, n_tokens int"
@@ -36,6 +35,10 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def format_turn(role: str, text: str) -> str:
+    return TURN.format(escape_role(role), escape(text))
+
+
 def escape_role(role: str) -> str:
     return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
 
@@ -63,6 +66,9 @@ class _Windows:
         room = self.budget - sum(t for *_, t in self._repeated())
         if self.span and self.seen + tokens - self.start > room:
             yield self.close()
+        if not self.span:
+            while self.past and sum(t for *_, t in self._repeated()) + tokens > self.budget:
+                self.past.popleft()
         if not self.number and not self.span and role == "system":
             self.system = (role, text, tokens)
         self.span.append((role, text, tokens))
@@ -74,7 +80,7 @@ class _Windows:
         for i, (role, text, _) in enumerate(repeated + self.span):
             if i == len(repeated):
                 new_from = at
-            turn = TURN.format(escape_role(role), body := escape(text))
+            turn, body = format_turn(role, text), escape(text)
             if i >= len(repeated) and role == "assistant":
                 end = at + len(turn) - len("<|im_end|>\n")
                 loss.append({"start": end - len(body), "end": end})
@@ -96,9 +102,9 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
     not seen before begin), ``loss`` (spans of ``text`` to learn) and
     ``n_tokens``. Positions count code points. Null roles and texts are empty;
     null ids form one conversation; equal turn numbers follow role and text. A
-    turn is never cut: one over the budget fills a window that exceeds it. The
-    windows of a conversation follow each other in one partition, which reads
-    its turns in order and holds one window at a time.
+    turn is never cut: one over the budget, alone or with the system turn, makes
+    a window that exceeds it. The windows of a conversation follow each other in
+    one partition, which reads its turns in order and holds one window at a time.
     """
     path = vocabulary or vocabulary_path()
 
@@ -120,7 +126,7 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
         for rows in batches:
             key_type = rows.schema.field(0).type
             for conv, role, text in zip(*(c.to_pylist() for c in rows.columns)):
-                tokens = len(encode(f"{role or ''}\n{text or ''}")) // 4 + MARKS
+                tokens = len(encode(format_turn(role or "", text or ""))) // 4
                 if open_one is None or conv != now:
                     if open_one is not None:
                         out.append((now, *open_one.close()))

@@ -9,6 +9,7 @@ import pytest
 from inspectra.llm import chat, page_text, search
 from inspectra.llm.dom import Page, decode
 from inspectra.llm.layouts import Layouts
+from inspectra.llm.tokens import encoder, vocabulary_path
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +96,17 @@ def test_chats_read_back(spark, budget, history):
     assert chat.chat_digests(chat.format_chats(turns.limit(0))).count() == 0
 
 
+def test_windows_keep_to_the_budget(spark):
+    # Made-up turns: long ones after short ones, and control strings.
+    words = [5, 30, 30, 130, 30, 30, 20, 125, 40, 10, 90, 90, 90]
+    rows = [(1, i, "system" if i == 0 else ("user", "assistant")[i % 2], "<|x|> " + "word " * n) for i, n in enumerate(words)]
+    got = chat.format_chats(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), 200, 100).collect()
+    encode = encoder(vocabulary_path())
+    assert [r["n_tokens"] for r in got] == [len(encode(r["text"])) // 4 for r in got]
+    assert max(r["n_tokens"] for r in got) <= 200 and any(r["new_from"] for r in got)
+    assert [t for r in got for t in chat.read_turns(r["text"], r["new_from"])] == [r[2:] for r in rows]
+
+
 def test_escaping_is_reversible():
     for text in ("<|", "<\\|", "<\\\\|x<|", "<<||>", "a|<b", "\\<|\\"):
         assert "<|" not in chat.escape(text) and chat.unescape(chat.escape(text)) == text
