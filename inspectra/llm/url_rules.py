@@ -1,7 +1,7 @@
 """URL filters by hashed host-suffix and path-prefix expressions.
 
 Each URL is expanded into the expressions a rule could be filed under: every
-suffix of its host with every folder prefix of its path. Expressions meet the
+suffix of its host, alone and with every folder prefix of its path. Expressions meet the
 rules in an equi-join on a short hash prefix; the full digest and the rule's
 exact path then confirm the match, and the longest rule decides.
 """
@@ -65,9 +65,10 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
     hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(max(labels, 1)))),
                         lambda n: F.array_join(F.slice(parts, -n, n), "."))
     steps = F.split("_path", "/")
-    paths = F.when(F.size(steps) > 1, F.transform(
+    folder_paths = F.when(F.size(steps) > 1, F.transform(
         F.sequence(F.lit(1), F.least(F.size(steps) - 1, F.lit(max(folders - 1, 1)))),
         lambda n: F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/"))))
+    paths = F.concat(F.array(F.lit("")), F.coalesce(folder_paths, F.array().cast("array<string>")))
     found = (pages.select(F.col(url).alias("_url")).where(F.col("_url").isNotNull()).distinct()
              .withColumns({"_host": host_of(F.col("_url")), "_path": path_of(F.col("_url"))})
              .where(F.col("_host") != "")
