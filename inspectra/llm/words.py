@@ -67,3 +67,14 @@ def hashed_words(texts: pa.Array, chunk: int = CHUNK) -> Iterator[tuple[int, np.
         np.cumsum(_BYTE[text] * up[:len(text)], out=total[1:])
         yield first, mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, bounds)
         first = last
+
+
+def pieces(texts: pa.Array, marks: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at every one of these ASCII characters, and the text that each piece comes from."""
+    data, at = _bytes(texts)
+    data, at = data[at[0]:at[-1]], at - at[0]
+    mark = np.isin(np.arange(256), [ord(c) for c in marks])[data]
+    ends = np.sort(np.r_[at, np.flatnonzero(mark) + 1])
+    data = np.where(mark, np.uint8(32), data)
+    of = np.minimum(np.searchsorted(at, ends[:-1], "right") - 1, len(texts) - 1)
+    return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)]), of
