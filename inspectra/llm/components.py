@@ -1,4 +1,4 @@
-"""Connected components of a link table."""
+"""Connected components, from links or from what nodes share."""
 
 from __future__ import annotations
 
@@ -26,3 +26,22 @@ def components(links: DataFrame) -> DataFrame:
             .select("node", F.least("via", "far").alias("label"), (F.least("via", "far") != F.col("label")).alias("moved")),
             "labels")
     return labels.select("node", F.col("label").alias("component"))
+
+
+def sharing_components(holders: DataFrame) -> DataFrame:
+    """(node, component) for rows (node, held): nodes that hold a same thing belong together.
+
+    Labels go from the nodes to what they hold and back, so a round costs one
+    row per node and thing held, however many nodes share it.
+    """
+    labels = saved(holders.select("node").distinct().select("node", F.col("node").alias("label"),
+                                                            F.lit(True).alias("moved")), "labels")
+    while not labels.where("moved").isEmpty():
+        least = (holders.join(labels.select("node", "label"), "node").groupBy("held").agg(F.min("label").alias("least")))
+        near = holders.join(least, "held").groupBy("node").agg(F.min("least").alias("via"))
+        jump = labels.select(F.col("node").alias("via"), F.col("label").alias("far"))
+        labels = saved(
+            labels.join(near, "node").join(jump, "via")
+            .select("node", F.least("via", "far").alias("label"), (F.least("via", "far") != F.col("label")).alias("moved")),
+            "labels")
+    return labels.select("node", F.col("label").alias("component"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .common import packed, saved, table, unpacked
-from .components import components
+from .components import components, sharing_components
 from .words import hashed_words, mix
 
 WORD_COUNTERS = 1 << 20  # of the frequencies that order the n-grams
@@ -272,9 +272,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     shared = matched.groupBy("gram", "size").agg(*ends).where("b < top").select("gram", "size")
     matched = matched.join(shared, ["gram", "size"])
     enough = matched.groupBy("node", "size").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= _least(percent))
-    matched = saved(matched.join(enough, ["node", "size"]).select("gram", "size", "node"), "shared-grams")
-    shared = matched.groupBy("gram", "size").agg(*ends).where("b < top")
-    near = components(matched.join(shared, ["gram", "size"]).where("node != b").select(F.col("node").alias("a"), "b"))
+    matched = matched.join(enough, ["node", "size"]).select("node", F.xxhash64("gram", "size").alias("held"))
+    shared = matched.groupBy("held").agg(*ends).where("b < top").select("held")
+    near = sharing_components(saved(matched.join(shared, "held"), "shared-grams"))
     members = saved(sets.drop("first", "other").join(near, "node"), "members")
 
     # Blocks of bounded size; sizes within a component ascend, so far apart blocks cannot link.
