@@ -159,7 +159,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int =
     trees = saved(vectors.withColumn("shard", F.col("row") % shards).groupBy("shard", "dim").applyInPandas(
         load, "shard bigint, dim int, n int, ids binary, rows binary, vectors binary, nodes binary, to_pivot binary"),
         "metric-trees")
-    blocks = (queries.withColumn("block", F.floor(F.col("row") / QUERIES)).groupBy("block", "dim")
+    counts = queries.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / QUERIES).alias("blocks"))
+    blocks = (queries.join(counts, "dim").groupBy("dim", F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block"))
               .agg(F.collect_list(F.struct("row", "id", "v")).alias("queries"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))))
 
