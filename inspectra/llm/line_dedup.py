@@ -1,10 +1,11 @@
 """Line deduplication against levelled sorted runs of line hashes.
 
-Every batch of documents leaves one run: the hashes of its lines in sorted
-order, each with the number of documents and the last document holding it. As
-in a log-structured store, runs of one level are merged into a run of the next
-once there are enough of them, so a long history stays a handful of runs. The
-lines of a batch are then anti-joined with the runs.
+Every batch of documents is merge-joined with the runs of earlier ones. Lines
+that no run holds become the batch's own run: their hashes in sorted order, each
+with the number of documents and the last document holding it. Runs never share
+a line, so merging them takes no counting: once a level has enough runs they
+become one of the next level, and a long history stays a handful of runs. Lines
+met again are few; they are kept apart and added to the counts at the end.
 """
 
 from __future__ import annotations
@@ -34,23 +35,33 @@ def _keyed_lines(rows: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, "_pos", F.xxhash64("_key").alias("k1"), F.xxhash64(F.lit(1), F.col("_key")).alias("k2"))
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("k1", "k2").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-
-
 @dataclass
 class LineRuns:
     """The runs seen so far, by level. Each run is a Parquet table in the shared checkpoint folder."""
 
     fanout: int = FANOUT
     levels: list[list[DataFrame]] = field(default_factory=list)
+    again: list[DataFrame] = field(default_factory=list)
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> None:
         """Store the line hashes of a batch; a document belongs to one batch only."""
-        lines = _keyed_lines(packed(docs, _id=key, _text=text), "_id")
-        run = (lines.groupBy("k1", "k2", "_id").agg(F.lit(1).alias("one"))
+        self.add_lines(_keyed_lines(packed(docs, _id=key, _text=text), "_id"))
+
+    def add_lines(self, lines: DataFrame) -> None:
+        """``add`` for lines that have been hashed already."""
+        own = (lines.groupBy("k1", "k2", "_id").agg(F.lit(1).alias("one"))
                .groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n_docs"), F.max("_id").alias("last_doc")))
-        self._store(run, 0)
+        runs = self._all()
+        if runs is None:
+            self._store(own, 0)
+            return
+        known = runs.select("k1", "k2")
+        self.again.append(saved(own.join(known, ["k1", "k2"], "left_semi"), "lines-again"))
+        self._store(own.join(known, ["k1", "k2"], "left_anti"), 0)
+
+    def _all(self) -> DataFrame | None:
+        runs = [run for level in self.levels for run in level]
+        return reduce(DataFrame.unionAll, runs) if runs else None
 
     def _store(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -58,34 +69,42 @@ class LineRuns:
         self.levels[level].append(saved(run.sortWithinPartitions("k1", "k2"), f"line-run-{level}"))
         if len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._store(_merged(reduce(DataFrame.unionAll, full)), level + 1)
+            self._store(reduce(DataFrame.unionAll, full), level + 1)
 
     def repeated(self, min_docs: int = MIN_DOCS) -> DataFrame | None:
         """Keys found in at least ``min_docs`` documents, with the largest document id holding each."""
-        runs = [run for level in self.levels for run in level]
-        if not runs:
-            return None
-        rows = runs[0] if len(runs) == 1 else _merged(reduce(DataFrame.unionAll, runs))
-        return rows.where(F.col("n_docs") >= min_docs)
+        runs = self._all()
+        if runs is None or not self.again:
+            return runs if runs is None else runs.where(F.col("n_docs") >= min_docs)
+        again = (reduce(DataFrame.unionAll, self.again).groupBy("k1", "k2")
+                 .agg(F.sum("n_docs").alias("more"), F.max("last_doc").alias("later")))
+        return (runs.join(again, ["k1", "k2"], "left")
+                .select("k1", "k2", (F.col("n_docs") + F.coalesce("more", F.lit(0))).alias("n_docs"),
+                        F.greatest("last_doc", "later").alias("last_doc")).where(F.col("n_docs") >= min_docs))
+
+
+def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return (packed(docs, _id=key, _text=F.coalesce(F.col(f"`{text}`"), F.lit("")))
+            .withColumn("_hash", F.xxhash64("_text")))
 
 
 def drop_repeated_lines(docs: DataFrame, runs: LineRuns, key: str = "doc_id", text: str = "text",
-                        min_docs: int = MIN_DOCS) -> DataFrame:
+                        min_docs: int = MIN_DOCS, hashed: DataFrame | None = None) -> DataFrame:
     """``docs`` without the lines that the runs hold for enough documents, but for the last of these.
 
     ``text`` keeps the other lines joined by a line feed; ``n_lines`` counts the
     lines before and ``n_dropped`` those removed. A null text is one empty line.
     Repeated rows are treated alike. A null id counts as one document that comes
-    before all others.
+    before all others. ``hashed`` may hold the documents' hashed lines.
     """
-    rows = packed(docs, _id=key, _text=F.coalesce(F.col(f"`{text}`"), F.lit("")))
-    rows = rows.withColumn("_hash", F.xxhash64("_text"))
+    rows = _rows(docs, key, text)
     repeated = runs.repeated(min_docs)
     lines = F.split("_text", "\n")
     if repeated is None:
         return unpacked(rows, **{text: F.col("_text")}, n_lines=F.size(lines).cast("bigint"),
                         n_dropped=F.lit(0).cast("bigint"))
-    gone = (_keyed_lines(rows, "_id", "_hash").join(repeated, ["k1", "k2"])
+    hashed = _keyed_lines(rows, "_id", "_hash") if hashed is None else hashed
+    gone = (hashed.join(repeated, ["k1", "k2"])
             .where(~F.col("_id").eqNullSafe(F.col("last_doc")))
             .groupBy(F.col("_id").alias("g_id"), F.col("_hash").alias("g_hash"))
             .agg(F.collect_set("_pos").alias("_gone")))
@@ -101,10 +120,11 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, key: str = "doc_id", te
 def dedup_lines(docs: DataFrame, batches: int = BATCHES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``drop_repeated_lines`` for a whole corpus, whose batches enter the runs one after the other."""
     runs = LineRuns()
-    batch = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(batches))
+    hashed = saved(_keyed_lines(_rows(docs, key, text), "_id", "_hash"), "hashed-lines")
+    batch = F.pmod(F.xxhash64("_id"), F.lit(batches))
     for i in range(batches):
-        runs.add(docs.where(batch == i), key, text)
-    return drop_repeated_lines(docs, runs, key, text)
+        runs.add_lines(hashed.where(batch == i))
+    return drop_repeated_lines(docs, runs, key, text, hashed=hashed)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
