@@ -25,7 +25,7 @@ GAPS = r"[.,;:!?\x09-\x0D ]+"
 TILE = 1 << 10
 RANKED = 1 << 14  # symbols of a step that have a place in the tiles
 FILLED = TILE * TILE // 16  # pairs from which a tile is counted in a dense array
-BUFFER = 4_000_000  # pairs counted together in a task
+BUFFER = 2_000_000  # pairs counted together in a task
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
