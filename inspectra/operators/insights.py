@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import code_number
+from ..functions import code_number, codes_strict
 
 TREND_SINCE = "2005-01-01"
 TREND_MORE_THAN = 200
@@ -205,3 +205,33 @@ def score_history(facts: DataFrame, permit: str) -> DataFrame:
     """Distinct (inspection date, scrape date, score) of one permit."""
     return (facts.filter(F.col("permit") == permit)
             .select("inspection_date", "scrape_date", "score").distinct())
+
+
+def violation_points(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """What each catalogue code costs, from the points printed behind it in valid report lines (``17/3``).
+
+    A citation is one permit, date, type and code, however often it is
+    reported; its points are the largest printed for it. ``priced`` counts the
+    citations with known points, ``total`` and ``mean`` add them up.
+    """
+    token = F.explode(F.regexp_extract_all("violations", F.lit(r"\S+"), 0))
+    printed = F.regexp_extract("token", r"^[^/]*/([0-9]{1,3})$", 1)
+    cited = (lines.select("permit", "inspection_date", "inspection_type", token.alias("token"))
+             .select("permit", "inspection_date", "inspection_type", F.get(codes_strict("token"), F.lit(0)).alias("code"),
+                     F.when(printed != "", printed).cast("bigint").alias("points"))
+             .join(codes.select(F.col("code").cast("string").alias("code")).distinct(), "code", "left_semi"))
+    citations = cited.groupBy("permit", "inspection_date", "inspection_type", "code").agg(F.max("points").alias("points"))
+    return citations.groupBy("code").agg(
+        F.count(F.lit(1)).alias("citations"), F.count("points").alias("priced"), F.sum("points").alias("total"),
+        F.avg("points").alias("mean"))
+
+
+def coverage_gaps(facts: DataFrame, min_days: int = 7) -> DataFrame:
+    """The longest runs of at least ``min_days`` days between two visits on which no establishment was visited."""
+    # One row per calendar day at most, so the ordering over all of them stays small.
+    days = facts.select("inspection_date").distinct()
+    following = F.lead("inspection_date").over(Window.orderBy("inspection_date"))
+    length = F.datediff("next", "inspection_date") - 1
+    return (days.withColumn("next", following).filter(length >= min_days)
+            .select(F.date_add("inspection_date", 1).alias("gap_start"), F.date_sub("next", 1).alias("gap_end"),
+                    length.cast("int").alias("days")))

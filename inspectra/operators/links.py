@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.urls import resolve_url
+from ..functions.urls import resolve_url, url_fields
 
 # Spreadsheet formats a report may be published in (lower-case suffixes).
 REPORT_EXTENSIONS = [".xlsx", ".xls", ".csv"]
@@ -124,6 +124,26 @@ def find_report_link(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("distinct_hrefs"), F.lit(0)).cast("long").alias("distinct_hrefs"))
 
 
+PDF_WORDS = r"(?i)food|retail|inspection"
+
+
+def find_pdf_report(pages: DataFrame) -> DataFrame:
+    """Per page, the first link to an inspection report in PDF form, with its period and archive name.
+
+    The period is the one named in the file, else the day the page was
+    fetched; the archive name carries the time of fetching. Pages without such a
+    link have NULLs.
+    """
+    links = page_anchors(pages, spreadsheets_only=False)
+    matching = links.filter(F.col("href").endswith(".pdf") & F.col("href").rlike(PDF_WORDS))
+    first = matching.groupBy("page_id").agg(F.min_by("href", "pos").alias("href"))
+    rows = pages.select("page_id", F.col("url").alias("page_url"), "fetched_at").join(first, "page_id", "left")
+    named = url_fields(F.col("page_url"), F.regexp_extract("href", r"^([^?#]*)", 1), F.col("fetched_at"))
+    found = rows.withColumn("named", F.when(F.col("href").isNotNull(), named))
+    return found.select("page_id", "href", F.when(F.col("href").isNotNull(), resolve_url(F.col("page_url"), F.col("href")))
+                        .alias("url"), F.col("named.name").alias("file_name"), "named.period", "named.version_name")
+
+
 def discover_report_urls(media: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
     """Distinct spreadsheet URLs of the media catalogue that look like inspection data.
 

@@ -54,6 +54,51 @@ def score_rollup(visits: DataFrame, half_life_days: float = HALF_LIFE_DAYS,
     ).select(*ROLLUP_COLUMNS))
 
 
+# Reference date of the additive weights: weights are 2 ** (days since it /
+# half-life), so sums from different years add up. The ratio of sums does not
+# depend on the reference date (it scales every weight of a permit alike).
+WEIGHT_EPOCH = "2000-01-01"
+
+PARTIAL_COLUMNS = ["permit", "year", "n", "sum_score", "worst", "first_date", "last_date", "latest_key",
+                   "sum_w", "sum_ws"]
+
+
+def yearly_partials(visits: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Additive score statistics per permit and inspection year, from visits with ``_ord``.
+
+    Visits never span years (the date is part of a visit), so a year's
+    partials depend on that year's visits only.
+    """
+    days = F.datediff(F.col("inspection_date"), F.lit(WEIGHT_EPOCH).cast("date")).cast("double")
+    w = F.pow(F.lit(2.0), days / F.lit(float(half_life_days)))
+    return scored_visits(visits).groupBy("permit", F.year("inspection_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum_score"), F.min("score").alias("worst"),
+        F.min("inspection_date").alias("first_date"), F.max("inspection_date").alias("last_date"),
+        F.max(F.struct("inspection_date", "_ord", "score")).alias("latest_key"),
+        F.sum(w).alias("sum_w"), F.sum(w * F.col("score")).alias("sum_ws")).select(*PARTIAL_COLUMNS)
+
+
+def reputation_backtest(visits: DataFrame, half_life_days: float = HALF_LIFE_DAYS,
+                        min_n: int = MIN_VISITS) -> DataFrame:
+    """What each permit's record and latest score said at a year's end, and how it scored the year after.
+
+    One row per permit and year with a scored visit, once it has ``min_n`` of
+    them. ``n``, ``latest`` and ``weighted`` are those of ``score_rollup`` over
+    the visits up to that year; ``next_n`` and ``next_mean`` describe the next
+    year. A permit has one row of sums per year, so the running sums take a few
+    dozen rows however many visits it has.
+    """
+    by_year = Window.partitionBy("permit").orderBy("year")
+    so_far = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows = F.lead("year").over(by_year) == F.col("year") + 1
+    return yearly_partials(visits, half_life_days).select(
+        "year", "permit", F.sum("n").over(so_far).alias("n"), F.col("latest_key.score").alias("latest"),
+        F.try_divide(F.sum("sum_ws").over(so_far), F.sum("sum_w").over(so_far)).alias("weighted"),
+        F.when(follows, F.lead("n").over(by_year)).otherwise(0).cast("bigint").alias("next_n"),
+        F.when(follows, F.lead("sum_score").over(by_year) / F.lead("n").over(by_year)).alias("next_mean"),
+    ).filter(F.col("n") >= min_n)
+
+
 def eligible_permits(rollup: DataFrame, min_n: int = MIN_VISITS, since: str = RECENT_SINCE) -> DataFrame:
     """Permits with at least ``min_n`` scored visits, the last on or after ``since``.
 

@@ -13,6 +13,7 @@ read the newest table there instead of deriving it again.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from .. import schemas
 from ..operators import cleaning, scoring, visits
 from ..session import newest_folder, scratch_dir
 from ..sources import Tables
+from ..sources.tables import require_columns
+from ..streaming import refresh
 
 # Weights of visits count from this day. Another day would scale all weights of a permit alike,
 # so the weighted score does not depend on it.
@@ -31,6 +34,9 @@ WEIGHT_DATE = "2020-01-01"
 PUBLISHED_FACTS = "inspectra.facts.dir"
 PUBLISHED_ESTABLISHMENTS = "inspectra.establishments.dir"
 
+# Subfolder in which the regular refresh keeps its snapshots.
+PUBLISHED = "snapshots"
+
 
 class Inspections:
     """Lazy facts, visits and score rollups over the tables in ``base``."""
@@ -67,14 +73,25 @@ class Inspections:
 
     @cached_property
     def establishments(self) -> DataFrame:
+        """The dimension, with the columns and values of the newest published one where there is any."""
         path = self._published(PUBLISHED_ESTABLISHMENTS, "establishments")
-        return self.spark.read.schema(schemas.ESTABLISHMENTS).parquet(path) if path else self.tables.establishment_dim
+        if not path:
+            return self.tables.establishment_dim
+        published = self.spark.read.parquet(path)
+        require_columns(published, ["permit", "establishment_name"], "published establishments")
+        old, new = self.tables.establishment_dim.alias("old"), published.alias("new")
+        return old.join(new, "permit", "full").select("permit", *[
+            (F.coalesce(f"new.{f.name}", f"old.{f.name}") if f.name in published.columns else F.col(f"old.{f.name}"))
+            .cast(f.dataType).alias(f.name) for f in schemas.ESTABLISHMENTS.fields if f.name != "permit"])
 
     @cached_property
     def facts_ord(self) -> DataFrame:
         """Facts with the report-order column ``_ord``."""
         if path := self._published(PUBLISHED_FACTS, "facts"):
             return self.spark.read.parquet(path).select(*schemas.FACT_COLUMNS, "_ord")
+        root = self.spark.conf.get(PUBLISHED_FACTS, None)
+        if root and (facts := refresh.stored_facts(self.spark, os.path.join(root, PUBLISHED))) is not None:
+            return facts
         facts = cleaning.facts_with_order(self.raw, self.codes, self.establishments)
         return self._stored(facts, "facts") if self.materialise else facts
 

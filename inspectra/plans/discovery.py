@@ -24,3 +24,8 @@ def find_report_link(spark: SparkSession, base: str) -> DataFrame:
 def discover_report_urls(spark: SparkSession, base: str) -> DataFrame:
     """Spreadsheet URLs of the media catalogue that look like inspection data."""
     return links.discover_report_urls(Tables(spark, base).media_urls)
+
+
+def find_pdf_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per portal page, the inspection report in its older PDF form and the name to archive it under."""
+    return links.find_pdf_report(Tables(spark, base).portal_pages)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import histories, insights, publish, scoring
+from ..operators import cleaning, histories, insights, publish, scoring
 from ..session import scratch_dir
+from ..sources import Tables
 from . import site
 from .context import Inspections
 
@@ -99,3 +100,14 @@ def visit_detail(spark: SparkSession, base: str) -> DataFrame:
     """Readable visits newest first with decoded violations and a band."""
     ctx = Inspections(spark, base, materialise=True)
     return histories.visit_detail(histories.visit_histories(ctx.visits_ord, ctx.facts), ctx.codes)
+
+
+def coverage_gaps(spark: SparkSession, base: str, min_days: int = 7) -> DataFrame:
+    """Periods that no published report covers."""
+    return insights.coverage_gaps(Inspections(spark, base).facts, min_days)
+
+
+def violation_points(spark: SparkSession, base: str) -> DataFrame:
+    """The points that each violation code costs, per citation and in total."""
+    t = Tables(spark, base)
+    return insights.violation_points(cleaning.valid_lines(t.inspection_log), t.violation_codes)

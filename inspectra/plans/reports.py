@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import entities, ingest, reports
-from ..sources import Tables
+from ..functions.inspection import feed_rank
+from ..operators import cleaning, entities, ingest, reports
+from ..session import fresh_folder, newest_folder, scratch_dir
+from ..sources import Tables, published
 from .context import Inspections
+from .facts import read_facts, write_facts
 
 
 def resolve_report_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -69,3 +72,22 @@ def backfill_by_year(spark: SparkSession, base: str) -> DataFrame:
 def report_layouts(spark: SparkSession, base: str) -> DataFrame:
     """Per workbook sheet, the reader that can use it and the fields each reader misses."""
     return reports.layout_report(Tables(spark, base).report_rows)
+
+
+def republish_history(spark: SparkSession, base: str, out_dir: str | None = None,
+                      scrape_date: str = "2026-03-01") -> DataFrame:
+    """Run the backfill anew: workbooks of all eras replace the log's history feed, and the facts are published.
+
+    The new feed and the facts are written under ``out_dir`` (a fresh folder
+    under the checkpoint folder by default), each as a whole; the live feed is
+    read where it is. Returns the written facts.
+    """
+    t = Tables(spark, base)
+    out_dir = out_dir or scratch_dir(spark, "republished")
+    published.replace_feed(reports.history_feed(t.report_rows, t.violation_codes, scrape_date), out_dir)
+    history = spark.read.parquet(newest_folder(spark, out_dir, "history"))
+    live = t.inspection_log.filter(feed_rank("feed") != 1)
+    facts_path = fresh_folder(out_dir, "facts")
+    write_facts(cleaning.facts_with_order(history.unionByName(live, allowMissingColumns=True), t.violation_codes,
+                                          t.establishment_dim), facts_path)
+    return read_facts(spark, facts_path)

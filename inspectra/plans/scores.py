@@ -38,3 +38,8 @@ def gap_table(spark: SparkSession, base: str) -> DataFrame:
     """Scatter points of every eligible establishment, reputation-gap members flagged."""
     ctx = Inspections(spark, base, materialise=True)
     return scoring.gap_table(ctx.eligible, ctx.reputation_gap)
+
+
+def reputation_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The reputation gap as known at each year's end, beside the scores of the following year."""
+    return scoring.reputation_backtest(Inspections(spark, base).visits_ord)

@@ -101,3 +101,16 @@ def newest_folder(spark: SparkSession, root: str, name: str) -> str | None:
         if st.isDirectory() and st.getPath().getName().startswith(name + "-") and fs.exists(marker):
             done.append((fs.getFileStatus(marker).getModificationTime(), st.getPath().toString()))
     return max(done)[1] if done else None
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system its path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def storage_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: the file system that Spark itself writes the path to."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return "file://" + full[len("file:"):] if full.startswith("file:/") and "://" not in full else full

@@ -11,9 +11,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
+from ..session import file_exists, fresh_folder, newest_folder
 from .tables import MissingColumnsError
 
 # Positional columns of a raw report CSV, in order.
@@ -132,12 +136,30 @@ def write_published(df: DataFrame, path: str, kind: str, fmt: str = "csv") -> No
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    """Add raw log rows (the raw log layout) under ``path``, partitioned by feed and scrape date.
+    """Add raw log rows of the live feed under ``path``, partitioned by scrape date.
 
     Rows are only ever appended, so history across reporting periods
-    accumulates and nothing under ``path`` is removed. A backfill run again
-    appends its rows again under its new scrape date; building the facts
-    keeps the first copy of every line in report order, so the facts do not
-    change.
+    accumulates. A backfill does not append; see ``replace_feed``.
+    """
+    rows.drop("feed").write.mode("append").partitionBy("scrape_date").parquet(os.path.join(path, "live"))
+
+
+def replace_feed(rows: DataFrame, path: str, feed: str = "history") -> None:
+    """Make ``rows`` (the raw log layout) the whole of a feed of the log under ``path``.
+
+    They go to a new folder, which readers take once it is complete: they see
+    the old feed or the new one, never half, and a backfill run twice leaves
+    the log as it was after the first run.
     """
-    rows.write.mode("append").partitionBy("feed", "scrape_date").parquet(path)
+    rows.write.mode("errorifexists").parquet(fresh_folder(path, feed))
+
+
+def read_raw_log(spark: SparkSession, path: str, replaced: tuple[str, ...] = ("history",)) -> DataFrame:
+    """The log under ``path``: all appended live rows and the newest complete version of every replaced feed."""
+    log = spark.createDataFrame([], schemas.RAW_LOG)
+    if newest := [f for f in (newest_folder(spark, path, feed) for feed in replaced) if f]:
+        log = spark.read.schema(schemas.RAW_LOG).parquet(*newest)
+    if file_exists(spark, os.path.join(path, "live")):
+        live = spark.read.schema(schemas.RAW_LOG).parquet(os.path.join(path, "live"))
+        log = log.unionByName(live.withColumn("feed", F.lit("live")))
+    return log

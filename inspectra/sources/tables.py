@@ -30,6 +30,14 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The log's files: (name, version), where the version changes with the file."""
+    m = F.col("_metadata")
+    return spark.read.schema(schemas.RAW_LOG).parquet(path).select(
+        m["file_path"].alias("name"), F.concat_ws(" ", m["file_size"], m["file_modification_time"]).alias("version")
+    ).distinct()
+
+
 def read_inspection_log(spark: SparkSession, path: str) -> DataFrame:
     """The raw scrape log with its all-string schema.
 

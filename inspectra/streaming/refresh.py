@@ -10,10 +10,11 @@ in report order. There is deliberately no watermark.
 
 Per batch, under ``out_dir``:
 
-* ``facts/v=<batch>/part=<year>``: the facts of the inspection years the
-  batch's rows fall in, with the report order ``_ord`` and the line's own
-  name ``_line_name`` kept so later batches can merge into them. A
-  deduplication key never spans years, so other years are untouched;
+* ``facts/v=<batch>/part=<year and bucket>``: the facts of the inspection
+  years and permit buckets the batch's rows fall in, with the report order
+  ``_ord`` and the line's own name ``_line_name`` kept so later batches can
+  merge into them. A deduplication key never spans years or permits, so other
+  parts are untouched: one late row rewrites one bucket of its year;
 * ``partials/v=<batch>/part=<year>``: additive score statistics per permit
   and year (counts, sums, extremes, latest, time-weighted sums with weights
   doubling every half-life from a fixed reference date, so sums from
@@ -28,8 +29,10 @@ The manifest is written last and is complete once Spark has written its
 ``_SUCCESS`` marker; readers take the newest complete one. A batch
 replayed after a failure reads the newest manifest *before* its own id and
 overwrites its own folders, so restarts neither lose nor repeat a batch.
-Batches without a valid row write nothing. Earlier snapshots' folders are left in place
-for readers still using them.
+Batches without a valid row write nothing. A running stream removes the folders
+it wrote itself once none of the newest snapshots names them, so disk use stays
+level and readers of those snapshots are not disturbed; folders of earlier runs
+are left in place.
 """
 
 from __future__ import annotations
@@ -72,6 +75,13 @@ def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def snapshot_folders(spark: SparkSession, out_dir: str, table: str) -> list[int]:
+    """Versions of every folder of a table under ``out_dir``, complete or not."""
+    _, p, fs = _fs(spark, os.path.join(out_dir, table))
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(name[2:]) for name in names if name.startswith("v=")]
+
+
 def snapshot_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version:012d}")
 
@@ -107,31 +117,6 @@ def merge_facts(previous: DataFrame | None, rows: DataFrame, codes: DataFrame,
     return (fresh if kept is None else kept.unionByName(fresh)), touched
 
 
-# Reference date of the additive weights: weights are 2 ** (days since it /
-# half-life), so sums from different years add up. The ratio of sums does not
-# depend on the reference date (it scales every weight of a permit alike).
-WEIGHT_EPOCH = "2000-01-01"
-
-PARTIAL_COLUMNS = ["permit", "year", "n", "sum_score", "worst", "first_date", "last_date", "latest_key",
-                   "sum_w", "sum_ws"]
-
-
-def score_partials(facts: DataFrame, half_life_days: float = scoring.HALF_LIFE_DAYS) -> DataFrame:
-    """Additive score statistics per permit and inspection year, from the facts of those years.
-
-    Visits never span years (the date is part of a visit), so a year's
-    partials depend on that year's facts only.
-    """
-    v = visits.inspection_visits_with_order(facts).filter(F.col("score") > 0)
-    days = F.datediff(F.col("inspection_date"), F.lit(WEIGHT_EPOCH).cast("date")).cast("double")
-    w = F.pow(F.lit(2.0), days / F.lit(float(half_life_days)))
-    return v.groupBy("permit", F.year("inspection_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum_score"), F.min("score").alias("worst"),
-        F.min("inspection_date").alias("first_date"), F.max("inspection_date").alias("last_date"),
-        F.max(F.struct("inspection_date", "_ord", "score")).alias("latest_key"),
-        F.sum(w).alias("sum_w"), F.sum(w * F.col("score")).alias("sum_ws")).select(*PARTIAL_COLUMNS)
-
-
 def rollup_from_partials(partials: DataFrame) -> DataFrame:
     """Per-permit score rollups combined from per-year partials."""
     return partials.groupBy("permit").agg(
@@ -143,14 +128,27 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
              "weighted")
 
 
-# Per-permit rollups are spread over this many buckets by a hash of the permit.
-BUCKETS = 64
+# Per-permit rollups are spread over this many buckets by a hash of the permit,
+# the facts of a year over fewer.
+BUCKETS = 16
+FACT_BUCKETS = 4
+
+# A part of the facts gets a further file for every so many rows of a batch.
+FILE_ROWS = 2_000_000
+
+# A running stream keeps what its newest snapshots name.
+KEPT_SNAPSHOTS = 3
 
 
 def bucket_of(permit: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(permit), F.lit(buckets)).cast("int")
 
 
+def fact_part(year: Column, permit: Column) -> Column:
+    """The part that holds a permit's facts of a year."""
+    return year * FACT_BUCKETS + bucket_of(permit, FACT_BUCKETS)
+
+
 def manifest_root(out_dir: str) -> str:
     return os.path.join(out_dir, "manifest")
 
@@ -165,18 +163,32 @@ def _manifest(spark: SparkSession, out_dir: str, before: int | None = None) -> d
     path = latest_snapshot(spark, manifest_root(out_dir), before)
     if path is None:
         return {}
-    # One row per table and part (a year or a bucket): bounded by those counts, not by the data.
+    # One row per table and part (of a year, or a bucket): bounded by those counts, not by the data.
     return {(r.table, r.part): r.path for r in spark.read.parquet(path).collect()}
 
 
 def _read(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    return spark.read.parquet(*paths) if paths else None
+    """The Parquet folders together. They are few, so the driver lists them itself rather than by a job."""
+    if not paths:
+        return None
+    setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(int(usual), len(paths))))
+    try:
+        return spark.read.parquet(*paths)
+    finally:
+        spark.conf.set(setting, usual)
+
 
+def _write_parts(df: DataFrame, path: str, part: Column, files: int = 1) -> dict[int, str]:
+    """Write ``df`` partitioned by ``part``, in up to ``files`` files each; returns {part value: folder}.
 
-def _write_parts(df: DataFrame, path: str, part: Column) -> dict[int, str]:
-    """Write ``df`` partitioned by ``part``; returns {part value: folder}."""
-    df.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+    Rows of a part are dealt by their hash, so no task writes all of a crowded one.
+    """
     spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.withColumn("part", part).repartition(tasks, "part", F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+     .write.mode("overwrite").partitionBy("part").parquet(path))
     jvm, p, fs = _fs(spark, path)
     out = {}
     if fs.exists(p):
@@ -188,50 +200,55 @@ def _write_parts(df: DataFrame, path: str, part: Column) -> dict[int, str]:
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFrame,
-                  establishments: DataFrame, buckets: int = BUCKETS) -> None:
+                  establishments: DataFrame, buckets: int = BUCKETS, anew: bool = False) -> list[str]:
     """Merge one micro-batch of raw rows and publish new facts and rollup snapshots.
 
-    Facts are stored by inspection year. A deduplication key never spans
-    years, so only the years the batch's rows fall in are read, merged and
-    rewritten (usually the current one; a late row rewrites its own year).
-    Per-(permit, year) score partials are recomputed for those years, and
-    the rollups of touched permits are combined from their partials of all
-    years, a table far smaller than the facts. The new manifest points
-    untouched years and buckets at earlier snapshots' folders and is written
-    last, so a snapshot is visible only once all its files exist.
+    Facts are stored by inspection year and permit bucket. A deduplication key
+    never spans these parts, so only those the batch's rows fall in are read,
+    merged and rewritten. Per-(permit, year) score partials are recomputed for
+    the same years, and the rollups of touched permits are combined from their
+    partials of all years, a table far smaller than the facts. The new manifest
+    points untouched parts at earlier snapshots' folders and is written last, so
+    a snapshot is visible only once all its files exist. With ``anew`` the batch
+    is the whole log and earlier snapshots are left out. Returns the folders written.
     """
     if batch.isEmpty():
-        return
+        return []
     spark = batch.sparkSession
     rows = batch_rows(batch).persist()  # parsed once for all the steps below
     touched = rows.select("permit").distinct()
-    # Distinct inspection years and permit buckets: bounded by the calendar and the bucket count.
-    years = sorted(r[0] for r in rows.select(F.year("inspection_date")).distinct().collect())
-    if not years:  # page headers and rejected rows only
+    of_facts = fact_part(F.year("inspection_date"), F.col("permit"))
+    # Distinct parts and permit buckets: bounded by the calendar and the bucket counts.
+    sizes = {r["part"]: r["count"] for r in rows.groupBy(of_facts.alias("part")).count().collect()}
+    parts = sorted(sizes)
+    if not parts:  # page headers and rejected rows only
         rows.unpersist()
-        return
+        return []
     touched_buckets = sorted(r[0] for r in touched.select(bucket_of(F.col("permit"), buckets)).distinct().collect())
-    manifest = _manifest(spark, out_dir, before=batch_id)
+    manifest = {} if anew else _manifest(spark, out_dir, before=batch_id)
 
     def previous(table, parts):
         return _read(spark, [manifest[(table, x)] for x in parts if (table, x) in manifest])
 
-    merged, _ = merge_facts(previous("facts", years), rows, codes, establishments)
-    new_facts = _write_parts(merged, snapshot_path(os.path.join(out_dir, "facts"), batch_id),
-                             F.year("inspection_date"))
+    merged, _ = merge_facts(previous("facts", parts), rows, codes, establishments)
+    new_facts = _write_parts(merged, snapshot_path(os.path.join(out_dir, "facts"), batch_id), of_facts,
+                             1 + max(sizes.values()) // FILE_ROWS)
 
-    year_facts = _read(spark, list(new_facts.values()))
-    fresh_partials = score_partials(year_facts.join(touched, "permit", "left_semi"))
+    part_facts = _read(spark, list(new_facts.values()))
+    fresh_partials = scoring.yearly_partials(
+        visits.inspection_visits_with_order(part_facts.join(touched, "permit", "left_semi")))
+    years = {part // FACT_BUCKETS for part in parts}
     old_partials = previous("partials", years)
     if old_partials is not None:
-        fresh_partials = old_partials.join(touched, "permit", "left_anti").select(*PARTIAL_COLUMNS) \
-            .unionByName(fresh_partials)
+        again = fact_part(F.col("year"), F.col("permit")).isin(parts)
+        kept = old_partials.filter(~again).unionByName(old_partials.filter(again).join(touched, "permit", "left_anti"))
+        fresh_partials = kept.select(*scoring.PARTIAL_COLUMNS).unionByName(fresh_partials)
     new_partials = _write_parts(fresh_partials, snapshot_path(os.path.join(out_dir, "partials"), batch_id),
                                 F.col("year"))
 
-    all_partials = [p for (t, y), p in manifest.items() if t == "partials" and y not in years]
+    other_partials = [p for (t, x), p in manifest.items() if t == "partials" and x not in years]
     # Without any scored visit so far there are no partials to read.
-    partials = _read(spark, all_partials + list(new_partials.values()))
+    partials = _read(spark, other_partials + list(new_partials.values()))
     fresh = rollup_from_partials((fresh_partials if partials is None else partials)
                                  .join(touched, "permit", "left_semi"))
     prev_rollup = previous("rollup", touched_buckets)
@@ -241,34 +258,56 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, codes: DataFram
                               bucket_of(F.col("permit"), buckets))
 
     entries = {k: v for k, v in manifest.items()
-               if not (k[0] in ("facts", "partials") and k[1] in years)
+               if not (k[0] == "facts" and k[1] in parts) and not (k[0] == "partials" and k[1] in years)
                and not (k[0] == "rollup" and k[1] in touched_buckets)}
-    entries.update({("facts", y): p for y, p in new_facts.items()})
-    entries.update({("partials", y): p for y, p in new_partials.items()})
-    entries.update({("rollup", b): p for b, p in new_rollup.items()})
+    written = {(t, x): p for t, new in (("facts", new_facts), ("partials", new_partials), ("rollup", new_rollup))
+               for x, p in new.items()}
+    entries.update(written)
     spark.createDataFrame([(t, x, p) for (t, x), p in sorted(entries.items())],
                           "table string, part int, path string") \
         .coalesce(1).write.mode("overwrite").parquet(snapshot_path(manifest_root(out_dir), batch_id))
     rows.unpersist()
+    return list(written.values())
+
+
+def remove_superseded(spark: SparkSession, out_dir: str, written: set[str], keep: int = KEPT_SNAPSHOTS) -> None:
+    """Delete those of the folders ``written`` in this run that none of the ``keep`` newest snapshots names."""
+    manifests = [snapshot_path(manifest_root(out_dir), v) for v in published_versions(spark, out_dir)[-keep:]]
+    named = {r.path for r in spark.read.parquet(*manifests).select("path").distinct().collect()} if manifests else written
+    for path in sorted(written - named):
+        _, p, fs = _fs(spark, path)
+        fs.delete(p, True)
+        written.discard(path)
 
 
 def start_refresh(source: DataFrame, out_dir: str, codes: DataFrame, establishments: DataFrame,
                   checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start keeping facts and rollups under ``out_dir`` current with ``source`` (raw log rows)."""
     checkpoint = checkpoint or os.path.join(out_dir, "_checkpoint")
-    writer = (source.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: refresh_batch(df, bid, out_dir, codes, establishments)))
+    written: set[str] = set()
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = refresh_batch(batch, batch_id, out_dir, codes, establishments)
+        if new:
+            written.update(new)
+            remove_superseded(batch.sparkSession, out_dir, written)
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def stored_facts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The newest complete facts snapshot with the report order ``_ord``, if there is one."""
+    facts = _read(spark, [p for (t, _), p in _manifest(spark, out_dir).items() if t == "facts"])
+    return None if facts is None else facts.select(*schemas.FACT_COLUMNS, "_ord")
+
+
 def current_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete facts snapshot, in the published columns."""
-    paths = [p for (t, _), p in _manifest(spark, out_dir).items() if t == "facts"]
-    if not paths:
-        return spark.createDataFrame([], schemas.FACTS)
-    return spark.read.parquet(*paths).select(*schemas.FACT_COLUMNS)
+    facts = stored_facts(spark, out_dir)
+    return spark.createDataFrame([], schemas.FACTS) if facts is None else facts.drop("_ord")
 
 
 def current_rollup(spark: SparkSession, out_dir: str) -> DataFrame:

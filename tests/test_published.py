@@ -83,8 +83,9 @@ def test_absent_cache_is_empty_and_missing_columns_are_null(spark):
     assert (r.permit, r.query, r.status, r.matched_address, r.lat) == ("101", "12 OAK ST", "Match", None, None)
 
 
-def test_append_raw_only_appends(spark):
+def test_live_rows_are_appended_and_a_backfill_replaces_its_feed(spark):
     from inspectra import schemas
+    from inspectra.operators import entities
     out = os.path.join(tempfile.mkdtemp(prefix="rawlog-"), "raw")
 
     def rows(feed, scrape, n):
@@ -92,12 +93,30 @@ def test_append_raw_only_appends(spark):
             [(str(i), "N", None, "2024-01-01", "1", None, "90", "", scrape, None, None, "f.csv", feed, i)
              for i in range(n)], schemas.RAW_LOG)
 
-    published.append_raw(rows("live", "2025-01-01", 2).unionByName(rows("history", "2025-01-01", 3)), out)
-    published.append_raw(rows("live", "2025-02-01", 2).unionByName(rows("history", "2025-02-01", 4)), out)
-    back = spark.read.parquet(out)
-    counts = {(r.feed, str(r.scrape_date)): r["count"] for r in back.groupBy("feed", "scrape_date").count().collect()}
-    assert counts == {("live", "2025-01-01"): 2, ("live", "2025-02-01"): 2, ("history", "2025-01-01"): 3,
-                      ("history", "2025-02-01"): 4}
+    assert published.read_raw_log(spark, out).count() == 0
+    for scrape, live, history in [("2025-01-01", 2, 3), ("2025-02-01", 2, 4), ("2025-02-02", 1, 4)]:
+        published.append_raw(rows("live", scrape, live), out)
+        published.replace_feed(rows("history", scrape, history), out)
+        log = published.read_raw_log(spark, out)
+        dims = entities.build_establishments(entities.history_rows(log))
+        assert dims.agg(F.sum("row_count")).first()[0] == history  # a repeated backfill adds nothing
+    counts = {(r.feed, r.scrape_date): r["count"] for r in log.groupBy("feed", "scrape_date").count().collect()}
+    assert counts == {("live", "2025-01-01"): 2, ("live", "2025-02-01"): 2, ("live", "2025-02-02"): 1,
+                      ("history", "2025-02-02"): 4}
+
+
+def test_history_is_republished_as_a_whole(spark):
+    from inspectra.plans import reports
+    base, out = data_dir("odd"), tempfile.mkdtemp(prefix="republished-")
+    keys = ["permit", "inspection_date", "inspection_type", "cited_code"]
+    first = reports.republish_history(spark, base, out)
+    second = reports.republish_history(spark, base, out)
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    assert first.count() == first.select(*keys).distinct().count()
+    log = spark.read.parquet(os.path.join(base, "inspection_log.parquet"))
+    old = log.filter("feed = 'history'").select("source_file").distinct()
+    assert first.filter("scrape_date = '2026-03-01'").join(old, "source_file", "left_semi").isEmpty()
+    assert not first.filter("source_file like 'reports/%'").isEmpty()
 
 
 def test_facts_job_writes_and_reruns_identically(spark):
