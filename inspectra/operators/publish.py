@@ -15,9 +15,8 @@ object:
   the result's name, ``item_no`` its order);
 * ``boundaries``: one record per simplified ring of the county or a ZIP.
 
-Records are built with ``to_json`` in the JVM. Writing the table
-partitioned by document gives sharded JSON-lines files a static site (or
-any reader) can load lazily.
+Records are built with ``to_json`` in the JVM. For an export they are dealt
+to shards of bounded size, each with a digest that tells whether it changed.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ RECORD_COLUMNS = ["document", "key", "item_no", "record"]
 # Start and end of the known gap in published reports, stated on the site.
 COVERAGE_GAP = ("2024-02-15", "2024-04-30")
 
+SHARD_RECORDS = 50_000  # on average, at most
+RUN = 1000  # successive items of one key that share a shard
+
 
 def _records(df: DataFrame, document: str, key: Column, item_no: Column | None, fields: list[Column]) -> DataFrame:
     item = item_no if item_no is not None else F.lit(None)
@@ -138,3 +140,27 @@ def site_records(visits_ord: DataFrame, facts: DataFrame, rollup: DataFrame, est
             .unionByName(history_records(visits_ord, facts))
             .unionByName(insight_records(visits, scored, facts, rollup, establishments, codes))
             .unionByName(boundary_records(features)))
+
+
+def sharded(records: DataFrame) -> DataFrame:
+    """``records`` with ``shard``; each named insight becomes a document of its own (``insights-yearly``).
+
+    The number of shards doubles with a document's size, so most exports leave
+    it alone. A record keeps its shard when its values change, and new visits
+    of an establishment go to the shard of its latest ones.
+    """
+    named = records.withColumn("document", F.when(F.col("document") == "insights", F.concat_ws("-", "document", "key"))
+                               .otherwise(F.col("document")))
+    sizes = named.groupBy("document").agg(F.count(F.lit(1)).alias("n"))
+    shards = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.col("n") / SHARD_RECORDS)), F.lit(0))).cast("long")
+    place = F.xxhash64("document", "key", F.floor(F.col("item_no") / RUN), F.get_json_object("record", "$.p"))
+    return (named.join(sizes.select("document", shards.alias("shards")), "document")
+            .withColumn("shard", F.pmod(place, F.col("shards"))).drop("shards"))
+
+
+def shard_digests(records: DataFrame) -> DataFrame:
+    """Per shard the number of records, their size as lines and a digest that does not depend on their order."""
+    sums = [F.sum(F.xxhash64(F.lit(salt), "key", "item_no", "record").cast("decimal(20,0)")) for salt in (1, 2)]
+    return records.groupBy("document", "shard").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("record") + 1).cast("long").alias("bytes"),
+        F.concat_ws(" ", *sums).alias("digest"))

@@ -58,7 +58,7 @@ def establishment_profiles(spark: SparkSession, base: str, out_dir: str | None =
     """
     ctx = Inspections(spark, base, materialise=True)
     records = publish.profile_records(ctx.rollup, ctx.establishments, ctx.visits, ctx.half_life_days)
-    site.write_site_json(records, out_dir or scratch_dir(spark, "profiles"))
+    site.write_site_json(records, out_dir or scratch_dir(spark, "profiles"), "profiles")
     return scoring.establishment_profiles(ctx.rollup, ctx.establishments)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inspectra import schemas
 from inspectra.operators import geocode, histories, insights, places, scoring
+from inspectra.plans import geocoding
 
 D = dt.date
 FACT = ("permit string, inspection_date date, inspection_type string, score double, cited_code string, "
@@ -185,3 +186,22 @@ def test_frame_is_the_county_or_else_the_places(spark, points):
     none = spark.createDataFrame([], ring)
     assert rows(places.places_in_frame(points, none), "permit") == [
         ("A", True), ("B", True), ("C", False), ("D", True), ("E", True)]
+
+
+def test_geocoding_asks_twice_and_keeps_every_row(spark, scratch):
+    """A failed address is found by its loosened rewrite; an address matched before is not asked again."""
+    dims = spark.createDataFrame([
+        ("A", "Blue Fig", "12 OAK ST", "46107", None, None, None, 1, 7.0, 7.0),
+        ("A", "Blue Fig", "9 Mill Rd Lot 4", "46107", None, None, None, 1, None, None),
+        ("B", "Red Hen", None, None, None, None, None, 1, 7.0, 7.0)], schemas.ESTABLISHMENTS)
+    known = spark.createDataFrame([(None, "12 OAK ST", "Match", "12 OAK ST", 1.0, 1.5)], schemas.GEOCODE_CACHE)
+    # The service's replies, made up for this test.
+    answer = '"{0}","{1}, CITY","Match","Exact","{1}","{2}","1","L"'
+    lines = [answer.format(1, "12 OAK ST", "9.0,9.0"), '"2","9 MILL RD LOT 4, CITY","No_Match"',
+             answer.format(3, "9 MILL RD", "2.5,2.0")]
+    replies = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)], "batch_id long, line_no long, line string")
+    for name, table in (("establishment_dim", dims), ("geocode_cache", known), ("geocode_replies", replies)):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    got = geocoding.geocode_establishments(spark, scratch)
+    assert got.columns == dims.columns
+    assert rows(got.select("permit", "lat", "lon"), "permit", "lat") == [("A", 1.0, 1.5), ("A", 2.0, 2.5), ("B", None, None)]

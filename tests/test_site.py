@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+from inspectra.operators import publish
 from inspectra.plans import site
 from inspectra.plans.context import Inspections
 
@@ -36,17 +37,59 @@ def test_site_records_cover_every_output(spark):
 def test_export_round_trip(spark):
     base = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="site-")
-    summary = {r.document: r for r in site.export_site_json(spark, base, out).collect()}
+    shards = site.export_site_json(spark, base, out).toPandas()
     records = site.publish_site_data(spark, base).toPandas()
+    insight = records.document == "insights"
+    records.loc[insight, "document"] = "insights-" + records.key[insight]
+    assert set(shards.document) == set(records.document)
     for doc, group in records.groupby("document"):
-        folder = summary[doc].path
-        lines = []
-        for name in sorted(os.listdir(folder)):
-            if name.startswith("part-"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    lines.extend(fh.read().splitlines())
+        lines, size = [], 0
+        for folder in shards[shards.document == doc].path:
+            for name in sorted(os.listdir(folder)):
+                if name.startswith("part-"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        content = fh.read()
+                    size += len(content)
+                    lines.extend(content.decode().splitlines())
         assert sorted(lines) == sorted(group.record)
-        assert summary[doc].records == len(group)
+        assert shards[shards.document == doc].records.sum() == len(group)
+        assert shards[shards.document == doc].bytes.sum() == size
+
+    # Exported again without a change, boundaries included, nothing is written.
+    before = sorted(os.listdir(out))
+    assert not site.export_site_json(spark, base, out).filter("written").count()
+    assert sorted(os.listdir(out)) == before
+
+
+RECORDS = "document string, key string, item_no long, record string"
+
+
+def test_only_changed_shards_are_written(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "SHARD_RECORDS", 10)
+    rows = [("histories", str(p), i, json.dumps({"p": str(p), "i": i})) for p in range(50) for i in (1, 2)]
+    rows += [("boundaries", "46107", 1, "{}"), ("insights", "yearly", 2024, '{"year":2024}')]
+
+    def export(changed):
+        index = site.write_site_json(spark.createDataFrame(changed, RECORDS), scratch).collect()
+        got = sorted(map(tuple, site.read_site_json(spark, scratch).collect()))
+        assert got == sorted(("insights-yearly" if d == "insights" else d, r) for d, _, _, r in changed)
+        return [r.document for r in index if r.written], len(index)
+
+    written, shards = export(rows)
+    assert len(written) == shards > 10
+    assert export(rows[::-1]) == ([], shards)                                       # the order of rows does not count
+    assert export([*rows, ("histories", "7", 3, '{"p":"7","i":3}')]) == (["histories"], shards)
+    assert export(rows[:-1]) == (["histories"], shards - 1)                         # a document without records goes
+    folders = sorted(os.listdir(scratch))
+    assert export(rows[:-1]) == ([], shards - 1) and sorted(os.listdir(scratch)) == folders
+    assert export([]) == ([], 0)
+
+
+def test_items_of_one_key_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(publish, "SHARD_RECORDS", 1000)
+    rows = spark.range(20000).selectExpr("'histories' document", "'1' key", "id item_no", "concat(id, '') record")
+    sizes = [r["count"] for r in publish.sharded(rows).groupBy("shard").count().collect()]
+    assert len(sizes) > 5 and max(sizes) <= 6000
 
 
 def test_reconcile_checks(spark):
