@@ -8,40 +8,28 @@ from .common import saved
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
-
-    Each round hands the smallest label to the neighbours and then follows the
-    label's own label, so the rounds grow with the logarithm of a chain's length.
-    """
-    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = saved(links.select(ways.alias("way")).select("way.*").distinct(), "links")
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label"))
-                   .withColumn("moved", F.lit(True)), "labels")
-    while not labels.where("moved").isEmpty():
-        near = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
-        jump = labels.select(F.col("node").alias("via"), F.col("label").alias("far"))
-        labels = saved(
-            labels.join(near, "node").withColumn("via", F.least("label", "near")).join(jump, "via")
-            .select("node", F.least("via", "far").alias("label"), (F.least("via", "far") != F.col("label")).alias("moved")),
-            "labels")
-    return labels.select("node", F.col("label").alias("component"))
+    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node."""
+    return sharing_components(links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("held")))
 
 
 def sharing_components(holders: DataFrame) -> DataFrame:
     """(node, component) for rows (node, held): nodes that hold a same thing belong together.
 
-    Labels go from the nodes to what they hold and back, so a round costs one
-    row per node and thing held, however many nodes share it.
+    In each round every node merges into the smallest one that it shares
+    something with, or into that one's own smallest. Merged nodes hold things as
+    one, and those that share nothing more are done, so the rows shrink from
+    round to round, also where chains are long. A component is named by its
+    smallest node.
     """
-    labels = saved(holders.select("node").distinct().select("node", F.col("node").alias("label"),
-                                                            F.lit(True).alias("moved")), "labels")
-    while not labels.where("moved").isEmpty():
-        least = (holders.join(labels.select("node", "label"), "node").groupBy("held").agg(F.min("label").alias("least")))
-        near = holders.join(least, "held").groupBy("node").agg(F.min("least").alias("via"))
-        jump = labels.select(F.col("node").alias("via"), F.col("label").alias("far"))
-        labels = saved(
-            labels.join(near, "node").join(jump, "via")
-            .select("node", F.least("via", "far").alias("label"), (F.least("via", "far") != F.col("label")).alias("moved")),
-            "labels")
-    return labels.select("node", F.col("label").alias("component"))
+    labels = saved(holders.select("node").distinct().select("node", F.col("node").alias("component")), "labels")
+    while True:
+        shared = (holders.groupBy("held").agg(F.min("node").alias("via"), F.max("node").alias("most"))
+                  .where("via < most").select("held", "via"))
+        near = saved(holders.join(shared, "held").groupBy("node").agg(F.min("via").alias("via")), "near")
+        if near.isEmpty():
+            return labels
+        merged = saved(near.join(near.select(F.col("node").alias("via"), F.col("via").alias("into")), "via")
+                       .select("node", "into"), "merged")
+        labels = saved(labels.join(merged.withColumnRenamed("node", "component"), "component", "left")
+                       .select("node", F.coalesce("into", "component").alias("component")), "labels")
+        holders = saved(holders.join(merged, "node").select(F.col("into").alias("node"), "held").distinct(), "holders")
