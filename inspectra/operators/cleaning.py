@@ -141,14 +141,20 @@ def describe_violations(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(cat, rows["cited_code"] == cat["_code"], "left").drop("_code")
 
 
-def facts_with_order(raw: DataFrame, codes: DataFrame, establishments: DataFrame) -> DataFrame:
-    """The facts table plus ``_ord`` (report order) for downstream first/latest picks."""
+def facts_with_order(raw: DataFrame, codes: DataFrame, establishments: DataFrame,
+                     kept: tuple[str, ...] = ()) -> DataFrame:
+    """The facts table plus ``_ord`` (report order) for downstream first/latest picks.
+
+    ``kept`` names columns of the report line to carry along, ``page`` or ``table_no``.
+    """
     lines = valid_lines(raw).select(*LINE_COLUMNS, "_ord")
-    rows = explode_codes(lines).drop("violations", "page", "table_no", "feed")
+    facts = [c for c in LINE_COLUMNS if c not in ("violations", "page", "table_no", "feed")]
+    # What is carried along comes last, so that it never decides which of equal lines is the first.
+    rows = explode_codes(lines).select(*facts, "_ord", "cited_code", *kept)
     deduped = dedup_citations(rows)
     named = canonical_names(deduped, establishments)
     described = describe_violations(named, codes)
-    return described.select(*schemas.FACT_COLUMNS, "_ord")
+    return described.select(*schemas.FACT_COLUMNS, "_ord", *kept)
 
 
 def raw_to_facts(raw: DataFrame, codes: DataFrame, establishments: DataFrame) -> DataFrame:

@@ -164,3 +164,16 @@ def shard_digests(records: DataFrame) -> DataFrame:
     return records.groupBy("document", "shard").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("record") + 1).cast("long").alias("bytes"),
         F.concat_ws(" ", *sums).alias("digest"))
+
+
+def open_dataset(facts: DataFrame) -> DataFrame:
+    """Facts with ``page`` and ``table_no`` as the text cells of the open dataset.
+
+    ``violations`` is the code as cited; ``violation_code`` repeats it where the catalogue has it.
+    """
+    day = {name: F.date_format(name, "yyyy-MM-dd") for name in ("inspection_date", "scrape_date")}
+    return facts.select(
+        "permit", "establishment_name", "address", day["inspection_date"].alias("date"), "inspection_type",
+        "food_or_retail", F.col("score").cast("string").alias("score"), F.col("cited_code").alias("violations"),
+        day["scrape_date"].alias("scrape_date"), "page", "table_no", "source_file", "category",
+        F.when(F.col("category").isNotNull(), F.col("cited_code")).alias("violation_code"), "explanation")

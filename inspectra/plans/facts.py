@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..operators import cleaning, entities, ingest, insights, visits
+from ..operators import cleaning, entities, ingest, insights, publish, visits
 from ..session import fresh_folder, scratch_dir
-from ..sources import Tables
+from ..sources import Tables, published
 from .context import Inspections
 
 
@@ -56,6 +56,21 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(stored).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
+def publish_dataset_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the facts as the open dataset, CSV files under its published headers, and read them back.
+
+    Each run writes a new ``dataset-<time>-<id>`` folder under ``out_dir`` (a
+    fresh folder under the checkpoint folder by default). The newest complete one
+    is the dataset, so a run replaces it as a whole. Dates are ISO text; NULL and
+    empty text are empty fields.
+    """
+    ctx = Inspections(spark, base)
+    facts = cleaning.facts_with_order(ctx.raw, ctx.codes, ctx.establishments, kept=("page", "table_no"))
+    path = fresh_folder(out_dir or scratch_dir(spark, "dataset"), "dataset")
+    published.write_published(publish.open_dataset(facts), path, "dataset")
+    return published.read_published(spark, path, "dataset")
+
+
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows per cleaning outcome: header, bad_permit, bad_date or valid."""
     return ingest.rejected_rows(Tables(spark, base).inspection_log)
@@ -139,4 +154,3 @@ def build_establishments(spark: SparkSession, base: str, out_path: str | None =
     path = fresh_folder(out_path or scratch_dir(spark, "establishments"), "establishments")
     establishment_dimension(spark, base).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-

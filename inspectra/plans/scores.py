@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import scoring
+from ..operators import forecasts, scoring
 from .context import Inspections
 
 
@@ -43,3 +43,8 @@ def gap_table(spark: SparkSession, base: str) -> DataFrame:
 def reputation_backtest(spark: SparkSession, base: str) -> DataFrame:
     """The reputation gap as known at each year's end, beside the scores of the following year."""
     return scoring.reputation_backtest(Inspections(spark, base).visits_ord)
+
+
+def forecast_scores(spark: SparkSession, base: str, cutoff: str = forecasts.CUTOFF) -> DataFrame:
+    """Every establishment's next score as forecast from visits before a day, beside its scores since."""
+    return forecasts.forecast_scores(Inspections(spark, base).scored, cutoff)

@@ -34,6 +34,13 @@ PUBLISHED = {
               ("Score", "score", "double"), ("Violation Code", "cited_code", "string"),
               ("ScrapeDate", "scrape_date", "date"), ("SourceFile", "source_file", "string"),
               ("Category", "category", "string"), ("Violation Explanation", "explanation", "string")],
+    # The open dataset: every cell as text, with the code as printed and as the catalogue has it.
+    "dataset": [(header, col, "string") for header, col in [
+        ("Permit #", "permit"), ("Establishment Name", "establishment_name"), ("Address", "address"),
+        ("Date", "date"), ("Inspection Type", "inspection_type"), ("Food or Retail", "food_or_retail"),
+        ("Score", "score"), ("Violations", "violations"), ("ScrapeDate", "scrape_date"), ("Page", "page"),
+        ("Table", "table_no"), ("SourceFile", "source_file"), ("Category", "category"),
+        ("Violation Code", "violation_code"), ("Violation Explanation", "explanation")]],
     "establishments": [("Permit #", "permit", "id"), ("Establishment Name", "establishment_name", "string"),
                        ("Address", "address", "string"), ("Zip", "zip", "string"),
                        ("Est Type", "est_type", "string"), ("First Seen", "first_seen", "date"),
