@@ -32,6 +32,7 @@ MEMBER_BITS = 1 << 25  # of the bitmap that picks the texts to multiply
 BLOCK_ROWS = 1024
 BLOCK_GRAMS = 1 << 20
 CELLS = 256  # in which equally large sets of a component are counted
+FEW_HOLDERS = 32  # sets holding an n-gram, up to which they are paired one by one in large components
 DENSE = 64  # documents holding an n-gram, from which its column is multiplied as a dense one
 
 
@@ -208,6 +209,29 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _candidates(holders: DataFrame, least: int) -> DataFrame:
+    """(node, component) from rows (node, size, held): similar sets are in one component.
+
+    The more texts there are, the more of them are chained together by n-grams
+    that they share by chance. Components too large for one block are therefore
+    taken apart: there, two sets belong together when they share ``least``
+    n-grams, or one that more than ``FEW_HOLDERS`` sets hold.
+    """
+    near = sharing_components(holders.select("node", "held"))
+    large = saved(near.groupBy("component").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > BLOCK_ROWS)
+                  .select("component"), "large-components")
+    if large.isEmpty():
+        return near
+    own = holders.join(near.join(large, "component").select("node"), "node")
+    own = saved(own.join(own.groupBy("held").agg((F.count(F.lit(1)) <= FEW_HOLDERS).alias("few")), "held"), "chained")
+    few = own.where("few").select("held", "size", F.col("node").alias("a"))
+    pairs = (few.join(few.select("held", F.col("a").alias("b")), "held").where("a < b")
+             .groupBy("a", "b", "size").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= least)
+             .select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("held")))
+    apart = sharing_components(saved(pairs.unionByName(own.where("not few").select("node", "held")), "paired"))
+    return near.join(large, "component", "left_anti").select("node", "component").unionByName(apart)
+
+
 def _blocked(members: DataFrame) -> DataFrame:
     """``members`` with ``block``, their place in runs of bounded size by ascending n within a component.
 
@@ -272,9 +296,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     shared = matched.groupBy("gram", "size").agg(*ends).where("b < top").select("gram", "size")
     matched = matched.join(shared, ["gram", "size"])
     enough = matched.groupBy("node", "size").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= _least(percent))
-    matched = matched.join(enough, ["node", "size"]).select("node", F.xxhash64("gram", "size").alias("held"))
+    matched = matched.join(enough, ["node", "size"]).select("node", "size", F.xxhash64("gram", "size").alias("held"))
     shared = matched.groupBy("held").agg(*ends).where("b < top").select("held")
-    near = sharing_components(saved(matched.join(shared, "held"), "shared-grams"))
+    near = _candidates(saved(matched.join(shared, "held"), "shared-grams"), _least(percent))
     members = saved(sets.drop("first", "other").join(near, "node"), "members")
 
     # Blocks of bounded size; sizes within a component ascend, so far apart blocks cannot link.
