@@ -346,10 +346,10 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc
     Of repeated rows one stays. Where a component has null ids only, each of its texts stays.
     """
     kept = near_copies(docs, words, percent, key, text).where(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("id").alias("k_id"), F.col("text_hash").alias("k_hash"))
-    rows = packed(docs, _id=key, _hash=F.xxhash64(F.col(f"`{text}`")))
-    same = F.col("_id").eqNullSafe(F.col("k_id")) & (F.col("_hash") == F.col("k_hash"))
-    return unpacked(rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]))
+    # One key, in which null ids are equal: the texts then move once, for the join and for dropping repeated rows.
+    kept = kept.select(F.struct(F.col("id").alias("id"), F.col("text_hash").alias("hash")).alias("_key"))
+    rows = packed(docs, _key=F.struct(F.col(f"`{key}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("hash")))
+    return unpacked(rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]))
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
