@@ -58,6 +58,13 @@ def test_raw_to_facts_small_case(spark):
     assert rollup["101"].latest == 100.0          # same day: later in report order wins
 
 
+def test_lines_move_once_before_their_codes_are_exploded(spark):
+    """Lines are dealt by visit, and no row per cited code is shuffled again to find the first ones."""
+    raw = spark.createDataFrame([], schemas.RAW_LOG)
+    plan = cleaning.facts_with_order(raw, _codes(spark), _dims(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate explode") < plan.index("REPARTITION_BY_COL")
+
+
 def test_dedup_survives_many_copies_and_repartitioning(spark):
     raw = _raw(spark, RAW * 50)
     facts = cleaning.facts_with_order(raw, _codes(spark), _dims(spark))
