@@ -148,7 +148,7 @@ def append_raw(rows: DataFrame, path: str) -> None:
     Rows are only ever appended, so history across reporting periods
     accumulates. A backfill does not append; see ``replace_feed``.
     """
-    rows.drop("feed").write.mode("append").partitionBy("scrape_date").parquet(os.path.join(path, "live"))
+    rows.write.mode("append").partitionBy("scrape_date").parquet(os.path.join(path, "live"))
 
 
 def replace_feed(rows: DataFrame, path: str, feed: str = "history") -> None:
