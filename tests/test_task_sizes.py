@@ -4,6 +4,7 @@ import pytest
 
 from inspectra import schemas
 from inspectra.operators import cleaning
+from inspectra.streaming import refresh
 
 
 @pytest.fixture()
@@ -22,3 +23,9 @@ def test_facts_take_more_tasks_for_more_lines(spark, log):
     facts = cleaning.facts_with_order(log, codes, names)
     assert facts.rdd.getNumPartitions() == 40
     assert facts.count() == 800
+
+
+def test_streamed_rows_take_more_tasks_for_more_lines(log):
+    rows = refresh.batch_rows(log)
+    assert rows.rdd.getNumPartitions() == 40
+    assert rows.count() == 800
