@@ -154,7 +154,8 @@ def sharded(records: DataFrame) -> DataFrame:
     sizes = named.groupBy("document").agg(F.count(F.lit(1)).alias("n"))
     shards = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.col("n") / SHARD_RECORDS)), F.lit(0))).cast("long")
     place = F.xxhash64("document", "key", F.floor(F.col("item_no") / RUN), F.get_json_object("record", "$.p"))
-    return (named.join(sizes.select("document", shards.alias("shards")), "document")
+    # One row per document, of which there are a few: no need to bring each document's records together.
+    return (named.join(F.broadcast(sizes.select("document", shards.alias("shards"))), "document")
             .withColumn("shard", F.pmod(place, F.col("shards"))).drop("shards"))
 
 

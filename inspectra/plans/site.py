@@ -20,6 +20,8 @@ def publish_site_data(spark: SparkSession, base: str) -> DataFrame:
                                 ctx.tables.boundary_features, ctx.half_life_days)
 
 
+SHARDS_PER_TASK = 4  # on average, in a large export
+
 INDEX = "document string, shard long, records long, bytes long, digest string, folder string"
 
 
@@ -39,16 +41,18 @@ def write_site_json(records: DataFrame, out_dir: str, name: str = "site") -> Dat
     old = spark.read.schema(INDEX).parquet(last) if last else spark.createDataFrame([], INDEX)
     folder = fresh_folder(out_dir, name)
     same = ["document", "shard", "records", "bytes", "digest"]
-    index = (publish.shard_digests(rows).join(old, same, "left")
+    index = (publish.shard_digests(rows).join(F.broadcast(old), same, "left")
              .select(*same, F.coalesce("folder", F.lit(os.path.basename(folder))).alias("folder"),
                      F.col("folder").isNull().alias("written"))).checkpoint()
 
     new = index.filter("written").select("document", "shard")
-    if not new.isEmpty():
-        (rows.join(new, ["document", "shard"], "left_semi").repartition("document", "shard")
+    changed = new.count()
+    if changed:
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), changed // SHARDS_PER_TASK)
+        (rows.join(F.broadcast(new), ["document", "shard"], "left_semi").repartition(tasks, "document", "shard")
          .sortWithinPartitions("document", "shard", "key", "item_no", "record")
          .select("document", "shard", "record").write.partitionBy("document", "shard").text(folder))
-    if last is None or not new.isEmpty() or index.count() != old.count():
+    if last is None or changed or index.count() != old.count():
         index.drop("written").write.parquet(fresh_folder(out_dir, f"index-{name}"))
     return index
 

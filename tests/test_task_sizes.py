@@ -3,7 +3,7 @@
 import pytest
 
 from inspectra import schemas
-from inspectra.operators import cleaning
+from inspectra.operators import cleaning, publish
 from inspectra.streaming import refresh
 
 
@@ -29,3 +29,13 @@ def test_streamed_rows_take_more_tasks_for_more_lines(log):
     rows = refresh.batch_rows(log)
     assert rows.rdd.getNumPartitions() == 40
     assert rows.count() == 800
+
+
+def test_records_of_a_document_stay_apart(spark):
+    records = spark.range(0, 900, 1, 9).selectExpr("'histories' document", "cast(id as string) key", "id item_no",
+                                                   "'{}' record")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert publish.sharded(records).rdd.getNumPartitions() == 9
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
