@@ -1,9 +1,10 @@
 """Free-text search over establishment profiles, ranked by presets or by a chosen column.
 
 Identical requests are answered once. A search with terms meets only the
-profiles that hold the rarest three-letter piece of its terms, found through an
-index of pieces; all terms are then checked. A search without terms takes all
-profiles, or those of its ZIP.
+profiles that hold the rarest three-letter piece of its terms; all terms are
+then checked on the spot. Profiles travel to the searches once per such piece,
+and pairs of a search and a profile never travel before they are ranked. A search
+without terms takes all profiles, or those of its ZIP.
 """
 
 from __future__ import annotations
@@ -44,13 +45,17 @@ def _with_terms(searches: DataFrame, profiles: DataFrame) -> DataFrame:
     asked = searches.select("_search", F.explode("_terms").alias("_term")).select(
         "_search", F.explode(_pieces(F.col("_term"), PIECE)).alias("_piece")).distinct()
     held = F.array_distinct(F.flatten(F.array(*[_pieces(F.col("_text"), size) for size in range(1, PIECE + 1)])))
-    index = (profiles.select("permit", F.explode(held).alias("_piece"))
-             .join(asked.select("_piece").distinct(), "_piece", "left_semi"))
-    counts = index.groupBy("_piece").agg(F.count(F.lit(1)).alias("_holders"))
+
+    def holding(pieces: DataFrame, *columns: str) -> DataFrame:
+        """Profiles once for each of ``pieces`` they hold. There are few pieces of three letters, so every task has them."""
+        return profiles.select(*columns, F.explode(held).alias("_piece")).join(
+            F.broadcast(pieces.select("_piece").distinct()), "_piece", "left_semi")
+
+    counts = holding(asked).groupBy("_piece").agg(F.count(F.lit(1)).alias("_holders"))
     # A piece that no profile holds is the rarest of all, and finds nothing.
     rarest = (asked.join(counts, "_piece", "left").groupBy("_search")
               .agg(F.min_by("_piece", F.struct(F.coalesce("_holders", F.lit(0)), "_piece")).alias("_piece")))
-    return (searches.join(rarest, "_search").join(index, "_piece").drop("_piece").join(profiles, "permit")
+    return (holding(rarest, *profiles.columns).join(searches.join(rarest, "_search"), "_piece").drop("_piece")
             .filter(F.forall("_terms", lambda t: F.col("_text").contains(t))
                     & (F.col("_zip").isNull() | (F.col("zip") == F.col("_zip")))))
 

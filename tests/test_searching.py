@@ -47,3 +47,17 @@ def test_sort_keys_and_reverse(spark):
     falling = _answers(spark, [(1, "", "all", None)], searching.sorted_search, reverse=True)
     assert falling[(1, "name")] == [4, "1", "3", "4", "2"]
     assert falling[(1, "latest")] == [4, "4", "1", "3", "2"]  # NULL stays last
+
+
+def test_pairs_of_searches_and_profiles_are_not_dealt_by_permit(spark):
+    asked = spark.createDataFrame([(1, "oak st", "all", None)], "request_id long, text string, preset string, zip string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with profiles too large for every task
+    try:
+        found = searching.matches(searching.distinct_searches(asked), spark.createDataFrame(PROFILES, SCHEMA))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(_piece" in plan and "hashpartitioning(permit" not in plan
+        assert {r.permit for r in found.collect()} == {"1", "2"}
+    finally:
+        spark.conf.set(setting, usual)
