@@ -35,10 +35,10 @@ def _pieces(text: Column, size: int) -> Column:
 
 
 def distinct_searches(requests: DataFrame) -> DataFrame:
-    """(request_id, _search, preset, _zip, _terms): equal searches share ``_search``."""
+    """(request_id, _search, preset, _zip, _terms): equal searches share the short key ``_search``."""
     read = requests.select("request_id", "preset", F.col("zip").alias("_zip"), _terms(F.col("text")).alias("_terms"))
     return read.filter(F.col("preset").isin(PRESETS)).withColumn(
-        "_search", F.to_json(F.struct("preset", "_zip", "_terms"))).distinct()
+        "_search", F.unhex(F.md5(F.to_json(F.struct("preset", "_zip", "_terms"))))).distinct()
 
 
 def _with_terms(searches: DataFrame, profiles: DataFrame) -> DataFrame:
