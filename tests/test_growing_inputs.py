@@ -81,6 +81,13 @@ def log_rows(spark, *rows):
                                   for n, (p, day) in enumerate(rows)], schemas.RAW_LOG)
 
 
+def test_a_refresh_derives_the_attributes_of_the_log_once(spark, monkeypatch):
+    derive, calls = jobs.entities.latest_attributes, []
+    monkeypatch.setattr(jobs.entities, "latest_attributes", lambda facts: calls.append(1) or derive(facts))
+    assert not jobs.refresh_published_facts(spark, data_dir("sf0.001")).isEmpty()
+    assert len(calls) == 1
+
+
 def test_a_late_row_rewrites_one_part_and_old_folders_go(spark):
     codes = spark.createDataFrame([("9", "A", "Nine")], schemas.VIOLATION_CODES)
     dims = spark.createDataFrame([], schemas.ESTABLISHMENTS)
