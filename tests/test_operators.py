@@ -1,6 +1,7 @@
 """Table operators on small hand-built rows: cleaning to facts, entities, scores, insights, boundaries."""
 
 import datetime as dt
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -65,6 +66,26 @@ def test_lines_move_once_before_their_codes_are_exploded(spark):
     assert plan.index("Generate explode") < plan.index("REPARTITION_BY_COL")
 
 
+def test_lines_are_shuffled_without_repeated_columns(spark):
+    raw = spark.createDataFrame([], schemas.RAW_LOG)
+    plan = cleaning.facts_with_order(raw, _codes(spark), _dims(spark))._jdf.queryExecution().analyzed().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert "source_file" in shuffled and not re.search(r"_ord#\d+[,\]]", shuffled)
+
+
+def test_equal_places_in_the_report_are_told_apart_by_name(spark):
+    """Two lines with the same file and line number, or none: the first by name gives the score."""
+    def line(name: str, score: str, row_no: int | None) -> tuple:
+        values = {"permit": "101", "establishment_name": name, "inspection_date": "2024-03-05", "score": score,
+                  "feed": "live", "source_file": "a.csv" if row_no else None, "row_no": row_no}
+        return tuple(values.get(f.name) for f in schemas.RAW_LOG.fields)
+    for row_no in (7, None):
+        raw = spark.createDataFrame([line("B", "80", row_no), line("A", "90", row_no), line("B", "70", row_no)], schemas.RAW_LOG)
+        facts = cleaning.facts_with_order(raw, _codes(spark), _dims(spark)).collect()
+        assert [(f.score, f.row_no, f.source_file, f.scrape_date) for f in facts] == [
+            (90.0, row_no, "a.csv" if row_no else None, None)]
+
+
 def test_dedup_survives_many_copies_and_repartitioning(spark):
     raw = _raw(spark, RAW * 50)
     facts = cleaning.facts_with_order(raw, _codes(spark), _dims(spark))
