@@ -96,6 +96,13 @@ def test_dedup_survives_many_copies_and_repartitioning(spark):
     assert facts.count() == 6
 
 
+def test_scores_need_no_join_with_establishments(spark):
+    facts = cleaning.facts_with_order(_raw(spark, RAW), _codes(spark), _dims(spark))
+    found = visits.inspection_visits_with_order(facts)
+    assert "Join" in found._jdf.queryExecution().optimizedPlan().toString()  # visits carry canonical names
+    assert "Join" not in scoring.score_rollup(found, as_of=F.lit(D(2025, 1, 1)))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_latest_attributes_and_dimension(spark):
     rows = spark.createDataFrame([
         ("101", "BLUE FIG & GRILL", "12 OAK ST", D(2020, 1, 1), 1),
