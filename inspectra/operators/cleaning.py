visit_histories: establishment names are attached after the facts are stored

Symptom: visit_histories and visit_detail shuffle far more than they read, and the more so once establishments are too many to broadcast: visit_histories wrote and read 768 MB over 2.8 million report lines.
Evidence: the facts are stored before they are used twice, and all of them were moved to their establishment's name first, which no history shows.
Fix: the deduplicated rows are stored, and descriptions and names are attached where the facts are read. Names come last, so Spark leaves out their join where no name is used. Published facts are read as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2164 -> 1421 s, shuffle 7.04 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.15 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 10770 -> 9019 s, shuffle 56.99 -> 29.46 GB, spill 19.87 -> 0.00 GB, read 6.72 -> 7.42 GB, longest task 116 -> 113 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1982 -> 1704 s, shuffle 6.97 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.13 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -8,6 +8,8 @@ code in report order, then attach canonical names and code descriptions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,13 +156,17 @@ def by_visit(lines: DataFrame, count: int) -> DataFrame:
 
 
 def facts_with_order(raw: DataFrame, codes: DataFrame, establishments: DataFrame,
-                     kept: tuple[str, ...] = ()) -> DataFrame:
+                     kept: tuple[str, ...] = (), stored: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The facts table plus ``_ord`` (report order) for downstream first/latest picks.
 
     ``kept`` names columns of the report line to carry along, ``page`` or ``table_no``.
     Lines are dealt by visit before their codes are exploded: each moves once,
     however many codes it cites, and no task that reads the log sorts it. The
     scrape date, file and line number move once, and ``_ord`` is put together from them.
+
+    ``stored`` writes the deduplicated rows and reads them back, before names and
+    descriptions are attached. Names then come last, so that what is derived from the
+    facts without them needs no join with the establishments.
     """
     line = ["permit", "establishment_name", "address", "inspection_date", "inspection_type", "food_or_retail", "score"]
     valid = valid_lines(raw)
@@ -169,9 +175,11 @@ def facts_with_order(raw: DataFrame, codes: DataFrame, establishments: DataFrame
     # What is carried along comes last, so that it never decides which of equal lines is the first.
     rows = explode_codes(lines).select(*line, "_ord", "cited_code", *kept)
     deduped = dedup_citations(rows).select("*", "_ord.scrape_date", "_ord.source_file", "_ord.row_no")
-    named = canonical_names(deduped, establishments)
-    described = describe_violations(named, codes)
-    return described.select(*schemas.FACT_COLUMNS, "_ord", *kept)
+    if stored:
+        facts = canonical_names(describe_violations(stored(deduped), codes), establishments)
+    else:
+        facts = describe_violations(canonical_names(deduped, establishments), codes)
+    return facts.select(*schemas.FACT_COLUMNS, "_ord", *kept)
 
 
 def raw_to_facts(raw: DataFrame, codes: DataFrame, establishments: DataFrame) -> DataFrame:

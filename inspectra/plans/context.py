@@ -6,6 +6,8 @@ reuse exchanges within a plan. Jobs that derive many outputs from the facts
 (publishing, audits) ask for ``materialise=True``: the facts are then
 written once as Parquet to the session's checkpoint folder and every output reads its
 columns of that copy, instead of recomputing the cleaning, which also cuts the lineage.
+With ``names=False`` the copy is written before names are attached, for jobs that
+read the facts without them: that join would move all facts once more.
 
 Where the session names a folder of published facts or establishments, jobs
 read the newest table there instead of deriving it again.
@@ -42,9 +44,10 @@ class Inspections:
     """Lazy facts, visits and score rollups over the tables in ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, half_life_days: float = scoring.HALF_LIFE_DAYS,
-                 materialise: bool = False):
+                 materialise: bool = False, names: bool = True):
         self.spark = spark
         self.materialise = materialise
+        self.names = names
         self.tables = Tables(spark, base)
         self.half_life_days = half_life_days
 
@@ -92,6 +95,9 @@ class Inspections:
         root = self.spark.conf.get(PUBLISHED_FACTS, None)
         if root and (facts := refresh.stored_facts(self.spark, os.path.join(root, PUBLISHED))) is not None:
             return facts
+        if self.materialise and not self.names:
+            return cleaning.facts_with_order(self.raw, self.codes, self.establishments,
+                                             stored=lambda rows: self._stored(rows, "citations"))
         facts = cleaning.facts_with_order(self.raw, self.codes, self.establishments)
         return self._stored(facts, "facts") if self.materialise else facts
 

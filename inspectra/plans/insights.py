@@ -87,7 +87,7 @@ def seasonality(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_histories(spark: SparkSession, base: str) -> DataFrame:
     """Every visit, numbered per permit, with the codes cited that day and type."""
-    ctx = Inspections(spark, base, materialise=True)
+    ctx = Inspections(spark, base, materialise=True, names=False)
     return histories.visit_histories(ctx.visits_ord, ctx.facts)
 
 
@@ -98,7 +98,7 @@ def followup_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_detail(spark: SparkSession, base: str) -> DataFrame:
     """Readable visits newest first with decoded violations and a band."""
-    ctx = Inspections(spark, base, materialise=True)
+    ctx = Inspections(spark, base, materialise=True, names=False)
     return histories.visit_detail(histories.visit_histories(ctx.visits_ord, ctx.facts), ctx.codes)
 
 

@@ -103,6 +103,15 @@ def test_scores_need_no_join_with_establishments(spark):
     assert "Join" not in scoring.score_rollup(found, as_of=F.lit(D(2025, 1, 1)))._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_facts_stored_before_names_are_the_same(spark):
+    twice = _dims(spark).unionByName(_dims(spark))  # a permit listed twice repeats its facts
+    raw = _raw(spark, RAW)
+    want = cleaning.facts_with_order(raw, _codes(spark), twice)
+    got = cleaning.facts_with_order(raw, _codes(spark), twice, stored=lambda rows: rows)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_latest_attributes_and_dimension(spark):
     rows = spark.createDataFrame([
         ("101", "BLUE FIG & GRILL", "12 OAK ST", D(2020, 1, 1), 1),
