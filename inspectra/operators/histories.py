visit_histories: visits are numbered within a year, from one shuffle

Symptom: numbering an establishment's visits took more than a third of what visit_histories shuffles; in all it wrote and read 571 MB over 2.8 million report lines.
Evidence: visits were ranked by day and then met a table of nearly as many days. Counting the days grouped and shuffled all visits a second time.
Fix: visits are ranked within a permit's year, so the table of offsets has a row per year instead of one per day, and the years are counted from the visits already shuffled for the ranking. A year's visits of one permit differ in day, type or score, so a busy permit is still spread over its years.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2164 -> 1421 s, shuffle 7.04 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.15 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 10770 -> 9019 s, shuffle 56.99 -> 29.46 GB, spill 19.87 -> 0.00 GB, read 6.72 -> 7.42 GB, longest task 116 -> 113 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1982 -> 1704 s, shuffle 6.97 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.13 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -2,10 +2,9 @@
 
 Numbering a permit's visits by date is a ranking over the whole permit, but
 a single permit can hold a large share of all visits. Instead of one window
-over each permit, visits are ranked within (permit, date) - the partitioning
-they already have - and a small per-(permit, date) count table supplies each
-day's offset. That table has at most one row per day per permit, whatever
-the number of visits.
+over each permit, visits are ranked within (permit, year), and a small count
+table with a row per permit and year supplies each year's offset. Visits of one
+year differ in day, type or score, which bounds how many of them a task ranks.
 """
 
 from __future__ import annotations
@@ -29,19 +28,22 @@ def code_sets(facts: DataFrame) -> DataFrame:
 
 
 def visit_sequence(visits: DataFrame) -> DataFrame:
-    """Adds ``seq``: a permit's visits numbered from 1 by date, then report order."""
-    within_day = Window.partitionBy("permit", "inspection_date").orderBy(
-        "_ord", "inspection_type", "score")
-    ranked = visits.withColumn("_local", F.row_number().over(within_day))
-    per_day = visits.groupBy("permit", "inspection_date").agg(F.count(F.lit(1)).alias("_day_n"))
-    before = Window.partitionBy("permit").orderBy("inspection_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_day.select(F.col("permit").alias("_op"), F.col("inspection_date").alias("_od"),
-                             F.coalesce(F.sum("_day_n").over(before), F.lit(0)).alias("_offset"))
-    joined = ranked.join(offsets, (ranked["permit"] == offsets["_op"])
-                         & (ranked["inspection_date"] == offsets["_od"]), "inner")
+    """Adds ``seq``: a permit's visits numbered from 1 by date, then report order.
+
+    Visits without a permit or date have no number and are left out.
+    """
+    dated = (visits.withColumn("_year", F.year("inspection_date"))
+             .filter(F.col("permit").isNotNull() & F.col("_year").isNotNull()))
+    within_year = Window.partitionBy("permit", "_year").orderBy("inspection_date", "_ord", "inspection_type", "score")
+    ranked = dated.withColumn("_local", F.row_number().over(within_year))
+    # Counted by their last number, so that this reads the same shuffled visits as the ranking.
+    per_year = ranked.groupBy("permit", "_year").agg(F.max("_local").alias("_year_n"))
+    before = Window.partitionBy("permit").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_year.select(F.col("permit").alias("_op"), F.col("_year").alias("_oy"),
+                              F.coalesce(F.sum("_year_n").over(before), F.lit(0)).alias("_offset"))
+    joined = ranked.join(offsets, (ranked["permit"] == offsets["_op"]) & (ranked["_year"] == offsets["_oy"]), "inner")
     return joined.withColumn("seq", (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_local", "_op", "_od", "_offset")
+        .drop("_year", "_local", "_op", "_oy", "_offset")
 
 
 def visit_histories(visits: DataFrame, facts: DataFrame) -> DataFrame:

@@ -2,9 +2,40 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from inspectra.operators import histories, visits
 
 
+@pytest.fixture()
+def many_years(spark):
+    """Visits of two permits over several years, two of them on one day, and some without a permit or date."""
+    days = [("1", "2019-12-31"), ("1", "2020-01-01"), ("1", "2020-01-01"), ("1", "2020-06-01"), ("1", "2023-01-01"),
+            ("2", "2020-12-31"), ("2", "2021-01-01"), (None, "2020-01-01"), ("1", None)]
+    rows = [(p, d, "REGULAR" if i % 2 else None, float(90 + i), 100 - i) for i, (p, d) in enumerate(days)]
+    return spark.createDataFrame(rows, "permit string, day string, inspection_type string, score double, _ord int").select(
+        "permit", F.to_date("day").alias("inspection_date"), "inspection_type", "score", "_ord")
+
+
+def test_visits_are_numbered_across_years(many_years):
+    by_date = Window.partitionBy("permit").orderBy("inspection_date", "_ord")
+    want = many_years.dropna(subset=["permit", "inspection_date"]).select(
+        "permit", "score", F.row_number().over(by_date).alias("seq"))
+    got = histories.visit_sequence(many_years).select("permit", "score", "seq")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_visits_are_shuffled_once_to_be_numbered(spark, many_years):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused before it runs
+    try:
+        plan = histories.visit_sequence(many_years)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
+
+
 def test_followup_outcomes(spark):
     d = [dt.date(2024, 1, i) for i in range(1, 10)]
     rows = [("1", d[0], "REGULAR", ["2", "10"]), ("1", d[0], "FOLLOWUP", ["2"]), ("1", d[2], "FOLLOWUP", ["10", "3"]),
