visit_detail: visits are numbered from the latest without another shuffle

Symptom: visit_detail wrote 75 MB and read 85 MB of shuffle over a log of 4.9 MB.
Evidence: to number visits from the latest it grouped the finished histories by permit and joined them with the counts, so all histories moved once more, a busy permit's to one task, and their numbering was planned twice.
Fix: the numbering already holds each permit's counts per year, so it gives both numbers. Histories without the new column are counted as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2748 -> 1997 s, shuffle 7.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.15 GB, longest task 86 -> 82 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 10990 -> 10165 s, shuffle 62.44 -> 29.60 GB, spill 21.49 -> 0.00 GB, read 6.72 -> 7.42 GB, longest task 139 -> 121 s, peak JVM execution memory of a task 974 -> 906 MB; with hot keys, at 1 GB of input CPU 2291 -> 2076 s, shuffle 7.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.13 GB, longest task 84 -> 85 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -28,7 +28,7 @@ def code_sets(facts: DataFrame) -> DataFrame:
 
 
 def visit_sequence(visits: DataFrame) -> DataFrame:
-    """Adds ``seq``: a permit's visits numbered from 1 by date, then report order.
+    """Adds ``seq``, a permit's visits numbered from 1 by date, then report order, and ``newest``, the same from the last.
 
     Visits without a permit or date have no number and are left out.
     """
@@ -38,26 +38,37 @@ def visit_sequence(visits: DataFrame) -> DataFrame:
     ranked = dated.withColumn("_local", F.row_number().over(within_year))
     # Counted by their last number, so that this reads the same shuffled visits as the ranking.
     per_year = ranked.groupBy("permit", "_year").agg(F.max("_local").alias("_year_n"))
-    before = Window.partitionBy("permit").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    permit = Window.partitionBy("permit")
+    before = permit.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_year.select(F.col("permit").alias("_op"), F.col("_year").alias("_oy"),
-                              F.coalesce(F.sum("_year_n").over(before), F.lit(0)).alias("_offset"))
+                              F.coalesce(F.sum("_year_n").over(before), F.lit(0)).alias("_offset"),
+                              F.sum("_year_n").over(permit).alias("_n"))
     joined = ranked.join(offsets, (ranked["permit"] == offsets["_op"]) & (ranked["_year"] == offsets["_oy"]), "inner")
-    return joined.withColumn("seq", (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_year", "_local", "_op", "_oy", "_offset")
+    seq = F.col("_offset") + F.col("_local")
+    return joined.withColumns({"seq": seq.cast("int"), "newest": (F.col("_n") - seq + 1).cast("int")}) \
+        .drop("_year", "_local", "_op", "_oy", "_offset", "_n")
 
 
-def visit_histories(visits: DataFrame, facts: DataFrame) -> DataFrame:
+def visit_histories(visits: DataFrame, facts: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
     """Every visit with its sequence number and the catalogue codes cited that day and type.
 
     Codes ignore the score, so same-day visits of one type share them; a
-    visit with NULL type never matches and gets an empty list.
+    visit with NULL type never matches and gets an empty list. ``kept`` names
+    columns of ``visit_sequence`` to carry along.
     """
     seq = visit_sequence(visits)
     codes = code_sets(facts)
     joined = seq.join(codes, (seq["permit"] == codes["_p"]) & (seq["inspection_date"] == codes["_d"])
                       & (seq["inspection_type"] == codes["_t"]), "left")
     return joined.select("permit", "seq", "inspection_date", "inspection_type", "score",
-                         F.coalesce(F.col("codes"), F.array().cast("array<string>")).alias("codes"))
+                         F.coalesce(F.col("codes"), F.array().cast("array<string>")).alias("codes"), *kept)
+
+
+def counted_from_newest(histories: DataFrame) -> DataFrame:
+    """Adds ``newest``, a permit's visits numbered from 1 for the latest, to histories without it."""
+    counts = histories.groupBy(F.col("permit").alias("_p")).agg(F.max("seq").alias("_n"))
+    return histories.join(counts, histories["permit"] == counts["_p"], "inner") \
+        .withColumn("newest", (F.col("_n") - F.col("seq") + 1).cast("int"))
 
 
 def visit_detail(histories: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,22 +77,21 @@ def visit_detail(histories: DataFrame, codes: DataFrame) -> DataFrame:
     Codes are looked up by integer-normalised code in a map built from the
     catalogue (a scalar subquery, bounded by the catalogue size); unknown
     codes read ``Code N``. A visit without codes reads ``not scored`` when
-    it has no score and ``no violations`` otherwise.
+    it has no score and ``no violations`` otherwise. Histories that carry
+    ``newest`` are not counted again.
     """
     one_each = code_map(codes).groupBy("code").agg(F.min("explanation").alias("explanation"))  # 7 and 07 are one code
     cmap = one_each.agg(
         F.map_from_entries(F.collect_list(F.struct("code", "explanation")))).scalar()
-    counts = histories.groupBy(F.col("permit").alias("_p")).agg(F.max("seq").alias("_n"))
-    joined = histories.join(counts, histories["permit"] == counts["_p"], "inner") \
-        .withColumn("_cmap", cmap)
+    numbered = histories if "newest" in histories.columns else counted_from_newest(histories)
     decoded = F.transform("codes", lambda c: F.coalesce(F.try_element_at(F.col("_cmap"), code_number(c)),
                                                         F.concat(F.lit("Code "), c)))
     details = (F.when(F.size("codes") > 0, decoded)
                .when(F.col("score").isNull(), F.array(F.lit("not scored")))
                .otherwise(F.array(F.lit("no violations"))))
-    return joined.select("permit", (F.col("_n") - F.col("seq") + 1).cast("int").alias("newest"),
-                         "inspection_date", "inspection_type", "score",
-                         score_band("score").alias("band"), details.alias("details"))
+    return numbered.withColumn("_cmap", cmap).select(
+        "permit", "newest", "inspection_date", "inspection_type", "score", score_band("score").alias("band"),
+        details.alias("details"))
 
 
 def followup_outcomes(histories: DataFrame) -> DataFrame:

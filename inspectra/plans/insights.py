@@ -99,7 +99,7 @@ def followup_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def visit_detail(spark: SparkSession, base: str) -> DataFrame:
     """Readable visits newest first with decoded violations and a band."""
     ctx = Inspections(spark, base, materialise=True, names=False)
-    return histories.visit_detail(histories.visit_histories(ctx.visits_ord, ctx.facts), ctx.codes)
+    return histories.visit_detail(histories.visit_histories(ctx.visits_ord, ctx.facts, kept=("newest",)), ctx.codes)
 
 
 def coverage_gaps(spark: SparkSession, base: str, min_days: int = 7) -> DataFrame:

@@ -22,8 +22,8 @@ def many_years(spark):
 def test_visits_are_numbered_across_years(many_years):
     by_date = Window.partitionBy("permit").orderBy("inspection_date", "_ord")
     want = many_years.dropna(subset=["permit", "inspection_date"]).select(
-        "permit", "score", F.row_number().over(by_date).alias("seq"))
-    got = histories.visit_sequence(many_years).select("permit", "score", "seq")
+        "permit", "score", F.row_number().over(by_date).alias("seq"), F.count("*").over(Window.partitionBy("permit")).alias("n"))
+    got = histories.visit_sequence(many_years).select("permit", "score", "seq", (F.col("newest") + F.col("seq") - 1).alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
@@ -36,6 +36,18 @@ def test_visits_are_shuffled_once_to_be_numbered(spark, many_years):
     assert "ReusedExchange" in plan
 
 
+def test_detail_counts_no_visits_again(spark, many_years):
+    facts = spark.createDataFrame([("1", "2020-06-01", "REGULAR", "7", "Food")],
+                                  "permit string, day string, inspection_type string, cited_code string, category string")
+    facts = facts.withColumn("inspection_date", F.to_date("day"))
+    codes = spark.createDataFrame([("7", "Food", "Cold food")], "code string, category string, explanation string")
+    plain = histories.visit_detail(histories.visit_histories(many_years, facts), codes)
+    numbered = histories.visit_detail(histories.visit_histories(many_years, facts, kept=("newest",)), codes)
+    assert sorted(map(str, numbered.collect())) == sorted(map(str, plain.collect()))
+    joins = [d._jdf.queryExecution().optimizedPlan().toString().count("Join ") for d in (plain, numbered)]
+    assert joins[1] == 2 < joins[0]
+
+
 def test_followup_outcomes(spark):
     d = [dt.date(2024, 1, i) for i in range(1, 10)]
     rows = [("1", d[0], "REGULAR", ["2", "10"]), ("1", d[0], "FOLLOWUP", ["2"]), ("1", d[2], "FOLLOWUP", ["10", "3"]),
